@@ -1,0 +1,20 @@
+"""Join helpers that keep dimension joins shuffle-free only when that is safe."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimensions up to this many rows are broadcast; larger ones use a shuffle join,
+# where adaptive execution can still split a skewed key.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``dim`` for broadcast after checking its row count.
+
+    A broadcast join sends every fact row to its dimension row without a
+    shuffle, which also sidesteps skew on busy stations.  The count is one
+    cheap job over a dimension; beyond the limit the hint is left off.
+    """
+    return F.broadcast(dim) if dim.limit(max_rows + 1).count() <= max_rows else dim
