@@ -44,6 +44,11 @@ def mean_half_up(values: Column, places: int = 2) -> Column:
     return ratio_half_up(F.sum(values), F.count(values), places)
 
 
+def n_rows() -> Column:
+    """Number of rows in the group."""
+    return F.count(F.lit(1))
+
+
 def count_if(cond: Column) -> Column:
     """Rows where ``cond`` is true (NULL counts as false)."""
     return F.count(F.when(cond, 1))

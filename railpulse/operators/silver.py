@@ -149,9 +149,9 @@ def silver_stations(bronze: DataFrame, at: datetime | None = None) -> DataFrame:
     return typed.select(SILVER_STATION_COLUMNS)
 
 
-# Reference SQL of the silver stop rules over the raw ``train_stops`` table.
-SILVER_STOPS_SQL = f"""
-SELECT service_rdt_id AS service_id, service_type, service_company, service_train_number,
+# Reference SQL: the silver typing rules as a select list over raw stop rows.
+PARSED_STOPS_SELECT = f"""
+service_rdt_id AS service_id, service_type, service_company, service_train_number,
   service_date, stop_rdt_id AS stop_id, stop_actual_platform, stop_planned_platform,
   {sq.instant('stop_arrival_time')} AS stop_arrival_time,
   {sq.instant('stop_departure_time')} AS stop_departure_time,
@@ -173,6 +173,11 @@ SELECT service_rdt_id AS service_id, service_type, service_company, service_trai
     AS is_on_time_departure,
   CAST(year(service_date) AS INTEGER) AS service_year,
   CAST(month(service_date) AS INTEGER) AS service_month
+"""
+
+# Reference SQL of the silver stop table over the raw ``train_stops`` table.
+SILVER_STOPS_SQL = f"""
+SELECT {PARSED_STOPS_SELECT}
 FROM train_stops
 WHERE stop_actual_platform IS NOT NULL AND stop_arrival_time IS NOT NULL
   AND stop_departure_time IS NOT NULL
