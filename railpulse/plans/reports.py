@@ -216,3 +216,33 @@ def hops_from_hub(spark: SparkSession, source_dir: str) -> DataFrame:
 def station_centrality(spark: SparkSession, source_dir: str) -> DataFrame:
     moves = services.station_moves(_current(spark, source_dir))
     return network.page_rank(network.weighted_moves(moves))
+
+
+# station deliveries over time
+def station_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    from railpulse.operators import snapshots
+    from railpulse.sources import tables
+    return snapshots.station_changes(tables.station_snapshots(spark, source_dir))
+
+
+def station_history(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """History table maintained by merging each delivery in date order.
+
+    Each merge result is written as a new version of the table, so a stopped
+    run keeps the history of the deliveries merged so far.
+    """
+    from railpulse.operators import snapshots
+    from railpulse.plans.storage import publish_table, read_parquet
+    from railpulse.session import scratch_path
+    from railpulse.sources import tables
+    snaps = tables.station_snapshots(spark, source_dir)
+    table_dir = target or scratch_path(spark, "station_history")
+    dates = [r.snapshot_date for r in
+             snaps.select("snapshot_date").distinct().orderBy("snapshot_date").collect()]
+    history = None
+    for day in dates:
+        merged = snapshots.merge_delivery(history, snaps.where(F.col("snapshot_date") == F.lit(day)), day)
+        history = read_parquet(spark, publish_table(merged, table_dir))
+    if history is None:
+        return snapshots.station_history_runs(snaps)
+    return history.select(*snapshots.HISTORY_COLUMNS)
