@@ -131,5 +131,10 @@ DAILY_PERFORMANCE_COLUMNS = [
     "_processed_at",
 ]
 
+RAW_STOPS_SCHEMA = StructType(
+    [StructField(name, RAW_STOP_TYPES.get(name, StringType())) for name in RAW_STOP_COLUMNS]
+    + [StructField("file_name", StringType()), StructField("ingest_datetime", TimestampType())]
+)
+
 TIMESTAMP = TimestampType()
 BOOLEAN = BooleanType()
