@@ -76,11 +76,16 @@ def refresh(spark: SparkSession, source_dir: str, warehouse: str, at: datetime |
     counts: list[tuple[str, int]] = []
     done = 0
 
+    opened: dict[str, DataFrame] = {}
+
     def stored(name: str) -> DataFrame:
-        version = current_version(spark, f"{warehouse}/{name}")
-        if version is None:
-            raise FileNotFoundError(f"{name} has not been written")
-        return read_parquet(spark, version)
+        # one DataFrame per stored table, so its files are listed once per refresh
+        if name not in opened:
+            version = current_version(spark, f"{warehouse}/{name}")
+            if version is None:
+                raise FileNotFoundError(f"{name} has not been written")
+            opened[name] = read_parquet(spark, version)
+        return opened[name]
 
     for name, partition_by, cluster_by in REFRESH_ORDER:
         table_dir = f"{warehouse}/{name}"
@@ -99,7 +104,7 @@ def refresh(spark: SparkSession, source_dir: str, warehouse: str, at: datetime |
                 log.info("silver stop rules on output: %s", rules.get)
             done += 1
         else:
-            counts.append((name, read_parquet(spark, version).count()))
+            counts.append((name, stored(name).count()))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 

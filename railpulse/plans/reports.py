@@ -246,3 +246,17 @@ def station_history(spark: SparkSession, source_dir: str, target: str | None = N
     if history is None:
         return snapshots.station_history_runs(snaps)
     return history.select(*snapshots.HISTORY_COLUMNS)
+
+
+# learning from history
+def delay_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    from railpulse.operators import models
+    return models.delay_risk_model(_star(spark, source_dir).silver_stops)
+
+
+def daily_on_time_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seven-day on-time forecast per Dutch station from its daily history in the calendar."""
+    from railpulse.operators import models
+    star = _star(spark, source_dir)
+    facts = performance.domestic_station_facts(star.fact_stops, star.dim_date, star.dim_station)
+    return models.on_time_forecast(models.daily_station_pct(facts))

@@ -9,19 +9,30 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", app_name: str = "railpulse",
-                  shuffle_partitions: int = 8) -> SparkSession:
-    """Create (or reuse) a session with adaptive execution and no web UI."""
-    return (
+                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+    """Create (or reuse) a session with adaptive execution and no web UI.
+
+    Adaptive execution sizes shuffles at run time and splits skewed join and
+    rebalance partitions.  A small minimum coalesced partition size keeps
+    writes of many small partitions (one folder per day) spread over tasks
+    instead of merged into one; on large data the advisory size governs.
+    Partition listing uses as many tasks as shuffle partitions.
+    """
+    builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "16384")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", str(shuffle_partitions))
         .config("spark.ui.enabled", "false")
-        .getOrCreate()
+        .config("spark.ui.showConsoleProgress", "false")
     )
+    for key, value in (extra or {}).items():
+        builder = builder.config(key, value)
+    return builder.getOrCreate()
 
 
 def session_time_zone(spark: SparkSession | None = None) -> str:
