@@ -326,6 +326,9 @@ def stratified_stop_sample(silver: DataFrame, fraction: float = 0.01, seed: int
     return silver.where(F.rand(seed) < F.lit(fraction))
 
 
+FLOAT_NOISE = 1e-9
+
+
 def delay_anomaly_station_days(silver: DataFrame, min_days: int = 20,
                                sigmas: float = 3.0) -> DataFrame:
     """Station-days whose on-time share falls far below that station's usual level."""
@@ -341,8 +344,10 @@ def delay_anomaly_station_days(silver: DataFrame, min_days: int = 20,
     stats = daily.select("*", F.count(F.lit(1)).over(w).alias("_days"),
                          F.avg("arrival_on_time_pct").over(w).alias("station_mean"),
                          F.stddev_pop("arrival_on_time_pct").over(w).alias("station_std"))
-    return stats.where((c("_days") >= min_days) & (c("station_std") > 0)
-                       & (c("arrival_on_time_pct") < c("station_mean") - sigmas * c("station_std"))) \
+    # a spread below FLOAT_NOISE is rounding error of identical days, not variation
+    return stats.where((c("_days") >= min_days) & (c("station_std") > FLOAT_NOISE)
+                       & (c("arrival_on_time_pct")
+                          < c("station_mean") - sigmas * c("station_std") - FLOAT_NOISE)) \
         .select("stop_station_code", "service_date", "arrival_on_time_pct", "station_mean",
                 "station_std")
 
@@ -534,5 +539,5 @@ v AS (SELECT *, count(*) OVER w AS days, avg(arrival_on_time_pct) OVER w AS stat
         stddev_pop(arrival_on_time_pct) OVER w AS station_std
       FROM d WHERE arrival_on_time_pct IS NOT NULL WINDOW w AS (PARTITION BY stop_station_code))
 SELECT stop_station_code, service_date, arrival_on_time_pct, station_mean, station_std
-FROM v WHERE days >= 20 AND station_std > 0 AND arrival_on_time_pct < station_mean - 3 * station_std
+FROM v WHERE days >= 20 AND station_std > 1e-9 AND arrival_on_time_pct < station_mean - 3 * station_std - 1e-9
 """
