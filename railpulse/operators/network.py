@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from railpulse.operators.services import STATION_NETWORK_EDGES_SQL
+from railpulse.operators.silver import SILVER_STOPS_SQL
 from railpulse.session import shared_dir
 
 c = F.col
@@ -132,3 +134,33 @@ def busiest_station(silver: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"))
     return counts.orderBy(c("n").desc(), c("stop_station_code")).limit(1) \
         .select(c("stop_station_code").alias("hub"))
+
+
+_ADJ_SQL = f"""
+SELECT station_a AS src, station_b AS dst FROM ({STATION_NETWORK_EDGES_SQL}) e0
+UNION SELECT station_b, station_a FROM ({STATION_NETWORK_EDGES_SQL}) e1
+"""
+
+# Reference SQL: reachability closure over the undirected network.
+NETWORK_COMPONENTS_SQL = f"""
+WITH RECURSIVE adj AS ({_ADJ_SQL}),
+reach(v, w) AS (SELECT DISTINCT src, src FROM adj
+                UNION SELECT r.v, a.dst FROM reach r JOIN adj a ON r.w = a.src),
+comp AS (SELECT v, min(w) AS component_id FROM reach GROUP BY v)
+SELECT v AS station_code, component_id, count(*) OVER (PARTITION BY component_id) AS component_size
+FROM comp
+"""
+
+# Reference SQL: breadth-first levels from the station with most silver rows.
+HOPS_FROM_HUB_SQL = f"""
+WITH RECURSIVE adj AS ({_ADJ_SQL}),
+hub AS (SELECT stop_station_code AS hub FROM ({SILVER_STOPS_SQL}) s WHERE stop_station_code IS NOT NULL
+        GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1),
+verts AS (SELECT DISTINCT src AS v FROM adj),
+bfs(v, d) AS (SELECT hub, 0 FROM hub WHERE hub IN (SELECT v FROM verts)
+              UNION SELECT a.dst, b.d + 1 FROM bfs b JOIN adj a ON b.v = a.src
+              WHERE b.d < (SELECT count(*) FROM verts)),
+best AS (SELECT v, min(d) AS hops FROM bfs GROUP BY v)
+SELECT verts.v AS station_code, (SELECT hub FROM hub) AS hub_code, CAST(best.hops AS INTEGER) AS hops
+FROM verts LEFT JOIN best USING (v)
+"""

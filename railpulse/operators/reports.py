@@ -541,3 +541,11 @@ v AS (SELECT *, count(*) OVER w AS days, avg(arrival_on_time_pct) OVER w AS stat
 SELECT stop_station_code, service_date, arrival_on_time_pct, station_mean, station_std
 FROM v WHERE days >= 20 AND station_std > 1e-9 AND arrival_on_time_pct < station_mean - 3 * station_std - 1e-9
 """
+
+HEAVY_HITTER_DELAY_STATIONS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY est_minutes DESC, stop_station_code) AS INTEGER) AS rank,
+  stop_station_code, est_minutes
+FROM (SELECT stop_station_code, CAST(sum(greatest(stop_arrival_delay, 0)) AS BIGINT) AS est_minutes
+      FROM {_ARRIVALS} a WHERE stop_station_code IS NOT NULL GROUP BY 1) t
+QUALIFY rank <= 10
+"""

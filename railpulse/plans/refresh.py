@@ -24,6 +24,23 @@ from railpulse.sources import tables
 
 log = logging.getLogger(__name__)
 
+
+def _refresh_counts_sql() -> str:
+    from railpulse.operators.dimensions import DIM_DATE_SQL, DIM_STATION_SQL
+    from railpulse.operators.facts import (
+        FACT_STOPS_NS_SQL, FACT_STOPS_SQL, STOPS_ARRIVA_SQL, STOPS_BLAUWNET_SQL, STOPS_RNET_SQL,
+    )
+    from railpulse.operators.performance import DAILY_STATION_PERFORMANCE_SQL
+    from railpulse.operators.silver import SILVER_STATIONS_SQL, SILVER_STOPS_SQL
+    parts = [("silver_stops", SILVER_STOPS_SQL), ("silver_stations", SILVER_STATIONS_SQL),
+             ("dim_date", DIM_DATE_SQL), ("dim_station", DIM_STATION_SQL),
+             ("fact_stops", FACT_STOPS_SQL), ("fact_stops_ns", FACT_STOPS_NS_SQL),
+             ("stops_arriva", STOPS_ARRIVA_SQL), ("stops_blauwnet", STOPS_BLAUWNET_SQL),
+             ("stops_rnet", STOPS_RNET_SQL), ("daily_station_performance", DAILY_STATION_PERFORMANCE_SQL)]
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS table_name, count(*) AS row_count FROM ({sql}) t{i}"
+        for i, (name, sql) in enumerate(parts))
+
 # The refreshed tables in dependency order, with their storage layout.
 REFRESH_ORDER = [
     ("silver_stops", SILVER_STOP_PARTITIONS, []),
@@ -220,3 +237,24 @@ def compact_table(spark: SparkSession, source: str, target: str, partition_by: l
         .drop("_buckets", "_bucket")
     out.write.mode("errorifexists").partitionBy(*partition_by).parquet(target)
     return partition_file_counts(spark, target, partition_by)
+
+
+# Reference SQL: the row count of every refreshed table.
+FULL_REFRESH_SQL = _refresh_counts_sql()
+
+
+def _backfill_sql(first: str, last: str) -> str:
+    from railpulse.operators.facts import FACT_STOPS_SQL
+    from railpulse.operators.performance import DAILY_STATION_PERFORMANCE_SQL
+    lo, hi = first.replace("-", ""), last.replace("-", "")
+    return f"""
+WITH f AS (SELECT date_key, count(*) AS fact_rows FROM ({FACT_STOPS_SQL}) a
+           WHERE date_key BETWEEN {lo} AND {hi} GROUP BY 1),
+d AS (SELECT date_key, count(*) AS daily_rows FROM ({DAILY_STATION_PERFORMANCE_SQL}) b
+      WHERE date_key BETWEEN {lo} AND {hi} GROUP BY 1)
+SELECT f.date_key, f.fact_rows, coalesce(d.daily_rows, 0) AS daily_rows FROM f LEFT JOIN d USING (date_key)
+"""
+
+
+# Reference SQL: per day of the default backfill range, rows of the fact and daily tables.
+PARTITION_BACKFILL_SQL = _backfill_sql("2024-01-01", "2024-01-31")

@@ -156,3 +156,11 @@ def test_stratified_sample_is_repeatable_and_sized(spark, sf001):
     for company, n in totals.items():
         k = sizes.get(company, 0)
         assert abs(k - 0.01 * n) <= 4 * math.sqrt(0.01 * n) + 2
+
+
+def test_graph_queries_match_recursive_sql(spark, odd):
+    from tests.compare import assert_same
+    assert_same(jobs.network_components(spark, odd), odd, network.NETWORK_COMPONENTS_SQL)
+    assert_same(jobs.hops_from_hub(spark, odd), odd, network.HOPS_FROM_HUB_SQL)
+    assert_same(jobs.heavy_hitter_delay_stations(spark, odd), odd,
+                reports.HEAVY_HITTER_DELAY_STATIONS_SQL)

@@ -28,6 +28,8 @@ def test_full_refresh_writes_ten_tables_twice_alike(spark, odd):
     assert counts["silver_stops"] == star.silver_stops.count()
     assert counts["fact_stops"] == star.fact_stops.count()
     assert counts["dim_date"] == 1461
+    from tests.compare import rows_of_sql
+    assert counts == dict(rows_of_sql(odd, refresh.FULL_REFRESH_SQL, ["table_name", "row_count"]))
     first_fact = refresh.stored_table(spark, warehouse, "fact_stops")
     again = scratch_path(spark, "warehouse-test")
     refresh.full_refresh(spark, odd, again)
@@ -72,3 +74,8 @@ def test_backfill_replaces_only_the_range(spark, sf0001):
     daily_now = spark.read.parquet(daily_dir)
     daily_full = performance.daily_station_performance(star.fact_stops, star.dim_date, star.dim_station)
     assert _same_rows(daily_now.select(*daily_full.columns), daily_full)
+
+
+def test_backfill_job_matches_sql(spark, sf0001):
+    from tests.compare import assert_same
+    assert_same(refresh.partition_backfill(spark, sf0001), sf0001, refresh.PARTITION_BACKFILL_SQL)
