@@ -31,8 +31,12 @@ def domestic_station_facts(fact: DataFrame, dim_date: DataFrame,
     """Fact rows on calendar dates at Dutch stations, with calendar and station attributes.
 
     Both dimensions are broadcast after a size check; a fact row counts once
-    per matching station row.
+    per matching station row.  The calendar's key range is also applied to
+    the fact directly, which prunes day partitions of a stored fact table.
     """
+    low, high = dim_date.agg(F.min("date_key"), F.max("date_key")).first()
+    if low is not None:
+        fact = fact.where(F.col("date_key").between(low, high))
     dates = broadcast_if_small(dim_date.select(
         "date_key", "year_month", "full_date", "year", "month", "day_name", "is_weekend"))
     dutch = broadcast_if_small(dim_station.where(F.col("is_dutch")).select(

@@ -70,8 +70,12 @@ def drop_incomplete_stops(raw: DataFrame, required: list[str] | None = None) ->
     """Keep stops whose actual platform and both scheduled times are present.
 
     Origins (no arrival) and terminals (no departure) are therefore dropped.
+    Written as IS NOT NULL conjuncts so the filter reaches the Parquet scan.
     """
-    return raw.dropna(subset=required or REQUIRED_STOP_COLUMNS)
+    cond = None
+    for column in required or REQUIRED_STOP_COLUMNS:
+        cond = F.col(column).isNotNull() if cond is None else cond & F.col(column).isNotNull()
+    return raw.where(cond)
 
 
 def silver_stops(raw: DataFrame, at: datetime | None = None) -> DataFrame:
