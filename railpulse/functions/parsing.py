@@ -33,8 +33,15 @@ def parse_delay(text: Column) -> Column:
 
 
 def parse_time(text: Column) -> Column:
-    """The instant an RFC 3339 text denotes; malformed text gives NULL."""
-    return F.try_to_timestamp(text.cast("string"), F.lit(RFC3339_PATTERN))
+    """The instant an RFC 3339 text denotes; malformed text gives NULL.
+
+    The text is checked against the RFC 3339 shape (so an offset or 'Z' is
+    always present and the session time zone never applies), then converted
+    by Spark's ISO 8601 cast, which is faster than a pattern-based parse and
+    rejects impossible dates and times.
+    """
+    t = text.cast("string")
+    return F.when(t.rlike(RFC3339_REGEX), t.try_cast("timestamp"))
 
 
 def is_decimal_text(text: Column) -> Column:
