@@ -99,9 +99,12 @@ def page_rank(weights: DataFrame, damping: float = DAMPING, tol: float = 1e-12)
     """Stationary scores of the damped random walk over weighted directed edges.
 
     score(v) = (1-d)/N + d * (sum of score(u) w(u,v) / W(u) over in-edges
-    + dangling mass / N).  Iterates until the L1 change is below ``tol``.
+    + dangling mass / N).  Each round is one join and aggregation, and is
+    checkpointed: a round reads the previous scores twice, so without cutting
+    lineage the plan would double every round.  One small action per round
+    returns the L1 change and the next dangling mass.  Iterates until the
+    L1 change is below ``tol``.
     """
-    spark = weights.sparkSession
     out_w = weights.groupBy("src").agg(F.sum("w").alias("out_weight"))
     edges = _materialize(weights.join(out_w, "src").select(
         "src", "dst", (c("w") / c("out_weight")).alias("p")))
@@ -109,19 +112,21 @@ def page_rank(weights: DataFrame, damping: float = DAMPING, tol: float = 1e-12)
         weights.select(c("dst").alias("v"))).distinct()
         .join(out_w.select(c("src").alias("v"), F.lit(False).alias("dangling")), "v", "left")
         .select("v", F.coalesce("dangling", F.lit(True)).alias("dangling")))
-    n = verts.count()
-    scores = _materialize(verts.select("v", "dangling", F.lit(1.0 / n).alias("score")))
+    n, dangling_count = verts.agg(F.count(F.lit(1)), F.count(F.when(c("dangling"), 1))).first()
+    scores = verts.select("v", "dangling", F.lit(1.0 / n).alias("score"))
+    dangling_mass = dangling_count / n
     for _ in range(MAX_ROUNDS):
-        dangling_mass = scores.where(c("dangling")).agg(F.sum("score")).first()[0] or 0.0
         base = (1.0 - damping) / n + damping * dangling_mass / n
         inflow = scores.join(edges, scores["v"] == edges["src"]) \
             .groupBy(c("dst").alias("v")).agg(F.sum(c("score") * c("p")).alias("inflow"))
-        new = _materialize(scores.select("v", "dangling", c("score").alias("old"))
-                           .join(inflow, "v", "left")
-                           .select("v", "dangling", "old",
-                                   (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0)))
-                                   .alias("score")))
-        delta = new.agg(F.sum(F.abs(c("score") - c("old")))).first()[0]
+        new = scores.select("v", "dangling", c("score").alias("old")) \
+            .join(inflow, "v", "left") \
+            .select("v", "dangling", "old",
+                    (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("score"))
+        new = _materialize(new)
+        delta, dangling_mass = new.agg(F.sum(F.abs(c("score") - c("old"))),
+                                       F.sum(F.when(c("dangling"), c("score")))).first()
+        dangling_mass = dangling_mass or 0.0
         scores = new.drop("old")
         if delta < tol:
             break

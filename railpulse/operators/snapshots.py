@@ -69,6 +69,33 @@ def station_changes(snapshots: DataFrame) -> DataFrame:
         .select("snapshot_date", "rdt_id", "i.*")
 
 
+def table_changes(old: DataFrame, new: DataFrame, keys: list[str],
+                  ignore: list[str] | None = None) -> DataFrame:
+    """Change feed between two snapshots of a table, matched on ``keys``.
+
+    Emits ``insert`` (new values), ``delete`` (old values) and, for keys
+    whose compared columns differ (NULL equal to NULL), ``update_preimage``
+    and ``update_postimage``.  Columns in ``ignore`` (audit stamps) are
+    carried but not compared.  One full outer join; identical rows vanish.
+    """
+    ignore = ignore or []
+    columns = [x for x in new.columns if x not in keys]
+    compared = [x for x in columns if x not in ignore]
+    joined = new.alias("n").join(old.alias("o"), [c(f"n.{k}") == c(f"o.{k}") for k in keys], "full_outer")
+    present_new = reduce(lambda a, b: a & b, [c(f"n.{k}").isNotNull() for k in keys])
+    present_old = reduce(lambda a, b: a & b, [c(f"o.{k}").isNotNull() for k in keys])
+
+    def image(kind: str, side: str) -> Column:
+        return F.struct(*[c(f"{side}.{k}").alias(k) for k in keys], F.lit(kind).alias("change_type"),
+                        *[c(f"{side}.{x}").alias(x) for x in columns])
+
+    images = (F.when(~present_old, F.array(image("insert", "n")))
+              .when(~present_new, F.array(image("delete", "o")))
+              .when(~_same("n", "o", compared) if compared else F.lit(False),
+                    F.array(image("update_preimage", "o"), image("update_postimage", "n"))))
+    return joined.select(F.explode(images).alias("i")).select("i.*")
+
+
 HISTORY_COLUMNS = STATION_COLUMNS + ["valid_from", "valid_to", "is_current"]
 
 

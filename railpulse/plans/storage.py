@@ -126,3 +126,20 @@ def partition_file_counts(spark: SparkSession, path: str,
         .agg(F.count(F.lit(1)).alias("row_count"),
              F.count_distinct("_file").cast("int").alias("file_count"))
     )
+
+
+def register_table(spark: SparkSession, name: str, path: str, comment: str | None = None,
+                   properties: dict[str, str] | None = None) -> DataFrame:
+    """Name a stored Parquet table in the session catalog, with a comment and tags
+    (for example ``layer``, ``quality`` or ``source_format``), and return it."""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    clauses = [f"CREATE TABLE {name} USING parquet LOCATION '{path}'"]
+    if comment:
+        clauses.append("COMMENT '" + comment.replace("'", "\\'") + "'")
+    if properties:
+        props = ", ".join(f"'{k}' = '{v}'" for k, v in properties.items())
+        clauses.append(f"TBLPROPERTIES ({props})")
+    spark.sql(" ".join(clauses))
+    if spark.catalog.listColumns(name) and any(col.isPartition for col in spark.catalog.listColumns(name)):
+        spark.sql(f"MSCK REPAIR TABLE {name}")
+    return spark.table(name)
