@@ -44,15 +44,15 @@ def fact_stops(silver: DataFrame, dim_station: DataFrame, at: datetime | None =
     """Silver stops with date and station keys, local hour, part of day, total delay
     and delay bands."""
     c = F.col
-    hour = bands.hour_of_day(c("stop_arrival_time"), c("stop_departure_time"), zone)
-    keyed = lookup_station_key(silver, dim_station)
+    keyed = lookup_station_key(silver, dim_station).withColumn(
+        "hour_of_day", bands.hour_of_day(c("stop_arrival_time"), c("stop_departure_time"), zone))
     return keyed.select(
         cal.date_key(c("service_date")).alias("date_key"),
         "station_key", "service_id", "stop_id", "service_type", "service_company",
         "service_train_number", "service_day_name", "stop_arrival_time",
         "stop_departure_time",
-        hour.alias("hour_of_day"),
-        bands.time_period(hour).alias("time_period"),
+        "hour_of_day",
+        bands.time_period(c("hour_of_day")).alias("time_period"),
         "stop_arrival_delay", "stop_departure_delay", "service_maximum_delay",
         bands.total_delay(c("stop_arrival_delay"), c("stop_departure_delay"))
         .alias("total_delay_min"),

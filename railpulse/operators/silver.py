@@ -28,12 +28,13 @@ def run_stamp(at: datetime | None = None) -> Column:
 
 
 def parse_stops(raw: DataFrame, at: datetime | None = None) -> DataFrame:
-    """Type every raw stop row by the silver rules, without dropping any row."""
+    """Type every raw stop row by the silver rules, without dropping any row.
+
+    Parsing happens in one projection and the derived flags in the next, so
+    each text field is parsed once (Catalyst keeps the two projections apart
+    because the parse expressions are not cheap and are used twice).
+    """
     c = F.col
-    arr_cancelled = parse_flag(c("stop_arrival_cancelled"))
-    dep_cancelled = parse_flag(c("stop_departure_cancelled"))
-    arr_delay = parse_delay(c("stop_arrival_delay"))
-    dep_delay = parse_delay(c("stop_departure_delay"))
     typed = raw.select(
         c("service_rdt_id").alias("service_id"),
         "service_type",
@@ -49,21 +50,24 @@ def parse_stops(raw: DataFrame, at: datetime | None = None) -> DataFrame:
         parse_flag(c("service_completely_cancelled")).alias("service_completely_cancelled"),
         parse_flag(c("service_partly_cancelled")).alias("service_partly_cancelled"),
         parse_delay(c("service_maximum_delay")).alias("service_maximum_delay"),
-        arr_delay.alias("stop_arrival_delay"),
-        dep_delay.alias("stop_departure_delay"),
+        parse_delay(c("stop_arrival_delay")).alias("stop_arrival_delay"),
+        parse_delay(c("stop_departure_delay")).alias("stop_departure_delay"),
         "stop_station_code",
         "stop_station_name",
-        arr_cancelled.alias("stop_arrival_cancelled"),
-        dep_cancelled.alias("stop_departure_cancelled"),
+        parse_flag(c("stop_arrival_cancelled")).alias("stop_arrival_cancelled"),
+        parse_flag(c("stop_departure_cancelled")).alias("stop_departure_cancelled"),
         parse_flag(c("stop_platform_change")).alias("stop_platform_changed"),
+    )
+    return typed.select(
+        "*",
         run_stamp(at).alias("silver_processed_timestamp"),
         calendar.day_name(c("service_date")).alias("service_day_name"),
-        bands.on_time(arr_delay, arr_cancelled).alias("is_on_time_arrival"),
-        bands.on_time(dep_delay, dep_cancelled).alias("is_on_time_departure"),
+        bands.on_time(c("stop_arrival_delay"), c("stop_arrival_cancelled")).alias("is_on_time_arrival"),
+        bands.on_time(c("stop_departure_delay"), c("stop_departure_cancelled"))
+        .alias("is_on_time_departure"),
         F.year("service_date").alias("service_year"),
         F.month("service_date").alias("service_month"),
-    )
-    return typed.select(SILVER_STOP_COLUMNS)
+    ).select(SILVER_STOP_COLUMNS)
 
 
 def drop_incomplete_stops(raw: DataFrame, required: list[str] | None = None) -> DataFrame:
