@@ -37,7 +37,8 @@ def domestic_station_facts(fact: DataFrame, dim_date: DataFrame,
     low, high = dim_date.agg(F.min("date_key"), F.max("date_key")).first()
     if low is not None:
         fact = fact.where(F.col("date_key").between(low, high))
-    dates = broadcast_if_small(dim_date.select(
+    # one row per calendar day: its size is bounded by the calendar span
+    dates = F.broadcast(dim_date.select(
         "date_key", "year_month", "full_date", "year", "month", "day_name", "is_weekend"))
     dutch = broadcast_if_small(dim_station.where(F.col("is_dutch")).select(
         "station_key", "station_code", "station_name", "station_category", "is_major_hub"))

@@ -139,7 +139,7 @@ def weekday_profile(fact: DataFrame) -> DataFrame:
 
 def holiday_performance(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Volume and punctuality on Dutch public holidays against other days, per year."""
-    dates = broadcast_if_small(dim_date.select("date_key", "year", "is_dutch_holiday"))
+    dates = F.broadcast(dim_date.select("date_key", "year", "is_dutch_holiday"))
     return fact.join(dates, "date_key").groupBy("year", "is_dutch_holiday").agg(
         F.count_distinct("date_key").alias("days"),
         n_rows().alias("total_stops"),

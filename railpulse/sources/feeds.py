@@ -97,7 +97,8 @@ def read_evolving_csv(spark: SparkSession, path: str | Sequence[str],
     order plus the corrupt-record column), sanitized, stamped with lineage
     and cast; the scans are then unioned by name, with NULL for columns a
     layout lacks.  Type casts use ``try_cast`` so a bad value never fails
-    the load.
+    the load.  Malformed lines keep their text in ``_corrupt_record`` and
+    NULL in every feed column.
     """
     types = RAW_STOP_TYPES if types is None else types
     stamp = run_stamp(at)
@@ -118,7 +119,10 @@ def read_evolving_csv(spark: SparkSession, path: str | Sequence[str],
     for name in columns:
         if name not in combined.columns:
             combined = combined.withColumn(name, F.lit(None).cast("string"))
-    typed = [F.col(n).try_cast(types[n]).alias(n) if n in types else F.col(n) for n in columns]
+    # a malformed line's fields cannot be trusted, so it keeps only its raw text
+    ok = F.col(CORRUPT_COLUMN).isNull()
+    typed = [F.when(ok, F.col(n).try_cast(types[n]) if n in types else F.col(n)).alias(n)
+             for n in columns]
     return combined.select(*typed, CORRUPT_COLUMN, "file_name", "ingest_datetime")
 
 
