@@ -26,13 +26,11 @@ def fact_service_date() -> Column:
     return F.to_date(F.col("date_key").cast("string"), "yyyyMMdd")
 
 
-def domestic_station_facts(fact: DataFrame, dim_date: DataFrame,
-                           dim_station: DataFrame) -> DataFrame:
-    """Fact rows on calendar dates at Dutch stations, with calendar and station attributes.
+def join_calendar(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Fact rows on calendar days, with the calendar attributes of the daily table.
 
-    Both dimensions are broadcast after a size check; a fact row counts once
-    per matching station row.  The calendar's key range is also applied to
-    the fact directly, which prunes day partitions of a stored fact table.
+    The calendar's key range is also applied to the fact directly, which
+    prunes day partitions of a stored fact table.
     """
     low, high = dim_date.agg(F.min("date_key"), F.max("date_key")).first()
     if low is not None:
@@ -40,9 +38,22 @@ def domestic_station_facts(fact: DataFrame, dim_date: DataFrame,
     # one row per calendar day: its size is bounded by the calendar span
     dates = F.broadcast(dim_date.select(
         "date_key", "year_month", "full_date", "year", "month", "day_name", "is_weekend"))
-    dutch = broadcast_if_small(dim_station.where(F.col("is_dutch")).select(
+    return fact.join(dates, "date_key")
+
+
+def join_stations(fact: DataFrame, dim_station: DataFrame, dutch_only: bool = True) -> DataFrame:
+    """Fact rows with their station's code, name, category and hub flag (Dutch stations
+    only by default); a row counts once per matching station row."""
+    stations = dim_station.where(F.col("is_dutch")) if dutch_only else dim_station
+    stations = broadcast_if_small(stations.select(
         "station_key", "station_code", "station_name", "station_category", "is_major_hub"))
-    return fact.join(dates, "date_key").join(dutch, "station_key")
+    return fact.join(stations, "station_key")
+
+
+def domestic_station_facts(fact: DataFrame, dim_date: DataFrame,
+                           dim_station: DataFrame) -> DataFrame:
+    """Fact rows on calendar dates at Dutch stations, with calendar and station attributes."""
+    return join_stations(join_calendar(fact, dim_date), dim_station)
 
 
 def _either_cancelled() -> Column:

@@ -87,27 +87,28 @@ def silver_stops(raw: DataFrame, at: datetime | None = None) -> DataFrame:
     return parse_stops(drop_incomplete_stops(raw), at)
 
 
-def stop_rule_counts(raw: DataFrame) -> DataFrame:
-    """Passes and failures of the silver rules before ('input') and after ('output') cleaning.
-
-    One scan and one global aggregate compute all six counts.
-    """
-    kept = F.col("stop_actual_platform").isNotNull() & F.col("stop_arrival_time").isNotNull() \
-        & F.col("stop_departure_time").isNotNull()
-    aggs = [F.count(F.lit(1)).alias("input_rows"), count_if(kept).alias("output_rows")]
-    for rule, column in STOP_RULES:
-        aggs.append(count_if(F.col(column).isNotNull()).alias(f"input_{rule}"))
-    totals = raw.agg(*aggs)
-    rows = []
-    for rule, _ in STOP_RULES:
-        rows.append(F.struct(F.lit(rule).alias("rule"), F.lit("input").alias("stage"),
-                             F.col(f"input_{rule}").alias("passed"),
-                             (F.col("input_rows") - F.col(f"input_{rule}")).alias("failed")))
-        rows.append(F.struct(F.lit(rule).alias("rule"), F.lit("output").alias("stage"),
-                             F.col("output_rows").alias("passed"), F.lit(0).cast("long").alias("failed")))
+def check_expectations(df: DataFrame, rules: dict[str, Column], stage: str) -> DataFrame:
+    """Passes and failures of named row rules, counted in one aggregate; drops nothing."""
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    for i, cond in enumerate(rules.values()):
+        aggs.append(count_if(cond).alias(f"_r{i}"))
+    totals = df.agg(*aggs)
+    rows = [F.struct(F.lit(name).alias("rule"), F.lit(stage).alias("stage"),
+                     F.col(f"_r{i}").alias("passed"), (F.col("_rows") - F.col(f"_r{i}")).alias("failed"))
+            for i, name in enumerate(rules)]
     return totals.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
+def stop_rules() -> dict[str, Column]:
+    return {rule: F.col(column).isNotNull() for rule, column in STOP_RULES}
+
+
+def stop_rule_counts(raw: DataFrame) -> DataFrame:
+    """Passes and failures of the silver rules before ('input') and after ('output') cleaning."""
+    return check_expectations(raw, stop_rules(), "input").unionByName(
+        check_expectations(drop_incomplete_stops(raw), stop_rules(), "output"))
+
+
 def silver_drop_report(raw: DataFrame) -> DataFrame:
     """Why cleaning drops rows: the list of missing parts, with origin and terminal counts."""
     missing = F.filter(

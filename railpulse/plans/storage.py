@@ -143,3 +143,11 @@ def register_table(spark: SparkSession, name: str, path: str, comment: str | Non
     if spark.catalog.listColumns(name) and any(col.isPartition for col in spark.catalog.listColumns(name)):
         spark.sql(f"MSCK REPAIR TABLE {name}")
     return spark.table(name)
+
+
+def materialize_table(df: DataFrame, name: str, path: str, comment: str | None = None,
+                      properties: dict[str, str] | None = None, partition_by: Sequence[str] = (),
+                      cluster_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` as a new version under ``path`` and name it ``name`` in the catalog."""
+    version = publish_table(df, path, partition_by, cluster_by)
+    return register_table(df.sparkSession, name, version, comment, properties)

@@ -103,3 +103,11 @@ def test_register_table_with_tags(spark):
     assert t.count() == 1
     props = {r.key: r.value for r in spark.sql("SHOW TBLPROPERTIES registered_test").collect()}
     assert props.get("layer") == "gold"
+
+
+def test_materialize_partitioned_table(spark):
+    from railpulse.plans.storage import materialize_table
+    df = spark.createDataFrame([(1, "a", 2024), (2, "b", 2025)], "k int, v string, y int")
+    t = materialize_table(df, "materialized_test", scratch_path(spark, "materialized"),
+                          "partitioned test table", {"layer": "silver"}, partition_by=["y"])
+    assert sorted((r.k, r.y) for r in t.collect()) == [(1, 2024), (2, 2025)]
