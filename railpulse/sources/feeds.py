@@ -67,15 +67,20 @@ def capture_corrupt_records(spark: SparkSession, path: str | Sequence[str],
 def header_layouts(spark: SparkSession, path: str | Sequence[str]) -> list[tuple[str, list[str]]]:
     """Distinct header lines and the files carrying each.
 
-    One text pass keeps only header lines (recognised by their first field),
-    so only headers and file paths reach the driver, never data rows.
+    One text pass keeps only header lines (recognised by their first
+    field); only (header, file) pairs reach the driver - the same paths
+    Spark's file index lists for any scan - never data rows, and no task
+    gathers a layout's files into one group.  Callers that know the layouts
+    (from a delivery manifest) pass them to ``read_evolving_csv`` instead.
     """
     lines = spark.read.option("recursiveFileLookup", "true").text(path) \
         .select("value", F.col("_metadata.file_path").alias("f"))
     first = F.split("value", ",").getItem(0)
     headers = lines.where(first.startswith(HEADER_PREFIXES[0]) | first.startswith(HEADER_PREFIXES[1]))
-    grouped = headers.groupBy("value").agg(F.sort_array(F.collect_set("f")).alias("files"))
-    return [(r.value, list(r.files)) for r in grouped.orderBy("value").collect()]
+    by_header: dict[str, list[str]] = {}
+    for row in headers.select("value", "f").distinct().toLocalIterator():
+        by_header.setdefault(row.value, []).append(row.f)
+    return [(h, sorted(files)) for h, files in sorted(by_header.items())]
 
 
 def unified_columns(layouts: Sequence[Sequence[str]], documented: Sequence[str]) -> list[str]:
@@ -90,7 +95,8 @@ def unified_columns(layouts: Sequence[Sequence[str]], documented: Sequence[str])
 
 def read_evolving_csv(spark: SparkSession, path: str | Sequence[str],
                       documented: Sequence[str] = RAW_STOP_COLUMNS,
-                      types: dict | None = None, at: datetime | None = None) -> DataFrame:
+                      types: dict | None = None, at: datetime | None = None,
+                      layouts: Sequence[tuple[str, Sequence[str]]] | None = None) -> DataFrame:
     """Combine service files whose headers add, lack or reorder columns, by name.
 
     Each header layout is scanned with its own text schema (columns in file
@@ -102,15 +108,15 @@ def read_evolving_csv(spark: SparkSession, path: str | Sequence[str],
     """
     types = RAW_STOP_TYPES if types is None else types
     stamp = run_stamp(at)
-    parts, layouts = [], []
-    for header, files in header_layouts(spark, path):
+    parts, seen = [], []
+    for header, files in (layouts if layouts is not None else header_layouts(spark, path)):
         names = [sanitize_name(h) for h in header.split(",")]
-        layouts.append(names)
+        seen.append(names)
         df = capture_corrupt_records(spark, files, header.split(","))
         df = sanitize_columns(df).select(
             "*", F.col("_metadata.file_path").alias("file_name"), stamp.alias("ingest_datetime"))
         parts.append(df)
-    columns = unified_columns(layouts, documented)
+    columns = unified_columns(seen, documented)
     if not parts:
         raise FileNotFoundError(f"no service files with a header under {path}")
     combined = parts[0]
