@@ -37,6 +37,7 @@ def test_one_station_day(spark):
         _stop(5, None, "false", "false", "false"),
         _stop(6, "0", "true", "true", "false"),
     ], RAW_STOPS_SCHEMA)
+    # made-up station row
     st = _stations(spark, [(1, "UT", 8400621, "Utrecht", "Utrecht C.", "Utrecht Centraal", "utrecht-centraal",
                             "NL", "megastation", 52.09, 5.11)])
     dim_station = dimensions.dim_station(silver.silver_stations(silver.bronze_stations(st)))
