@@ -56,3 +56,20 @@ def test_forecast_job_covers_each_station(spark, sf001):
     per_station = out.groupBy("station_code").count().collect()
     assert per_station and all(r["count"] == 7 for r in per_station)
     assert out.where((F.col("forecast_on_time_pct") < 0) | (F.col("forecast_on_time_pct") > 100)).count() == 0
+
+
+def test_forecast_beats_station_mean_on_held_out_week(spark, sf001):
+    from datetime import timedelta
+    star = StarSchema(spark, sf001)
+    daily = models.daily_station_pct(performance.domestic_station_facts(
+        star.fact_stops, star.dim_date, star.dim_station)).cache()
+    cut = daily.agg(F.max("full_date")).first()[0] - timedelta(days=7)
+    history = daily.where(F.col("full_date") <= F.lit(cut))
+    held_out = daily.where(F.col("full_date") > F.lit(cut)).withColumnRenamed("full_date", "forecast_date")
+    forecast = models.on_time_forecast(history)
+    means = history.groupBy("station_code").agg(F.avg("pct").alias("mean_pct"))
+    scored = forecast.join(held_out, ["station_code", "forecast_date"]).join(means, "station_code")
+    row = scored.agg(F.avg(F.abs(F.col("forecast_on_time_pct") - F.col("pct"))).alias("model"),
+                     F.avg(F.abs(F.col("mean_pct") - F.col("pct"))).alias("baseline"),
+                     F.count(F.lit(1)).alias("n")).first()
+    assert row.n > 0 and row.model <= row.baseline * 1.02
