@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from railpulse.functions import bands
 from railpulse.functions import calendar as cal
 from railpulse.functions import sqltext as sq
-from railpulse.functions.measures import count_if, n_rows, mean_half_up, on_time_pct, pct, share_pct
+from railpulse.functions.measures import (
+    count_if, mean_half_up, n_rows, on_time_pct, pct, ratio_half_up, share_pct,
+)
 from railpulse.operators.dimensions import (
     CALENDAR_END, CALENDAR_START, DIM_DATE_SQL, DIM_STATION_SQL,
 )
@@ -352,6 +354,27 @@ def delay_anomaly_station_days(silver: DataFrame, min_days: int = 20,
                 "station_std")
 
 
+def dwell_recovery(silver: DataFrame) -> DataFrame:
+    """Per station: scheduled dwell and the delay trains make up (or lose) while calling.
+
+    For each stop with both events running (neither cancelled) and both
+    delays known, recovered = arrival delay - departure delay minutes.
+    Reported per station code: stops, mean scheduled dwell in minutes
+    (departure minus arrival time), mean recovered minutes (half up, two
+    places) and the percentage of stops that recovered time.
+    """
+    running = silver.where(~c("stop_arrival_cancelled") & ~c("stop_departure_cancelled")
+                           & c("stop_arrival_delay").isNotNull() & c("stop_departure_delay").isNotNull())
+    dwell_s = F.unix_seconds(c("stop_departure_time")) - F.unix_seconds(c("stop_arrival_time"))
+    recovered = c("stop_arrival_delay") - c("stop_departure_delay")
+    return running.select("stop_station_code", dwell_s.alias("_dwell_s"), recovered.alias("_rec")) \
+        .groupBy("stop_station_code").agg(
+            n_rows().alias("stops"),
+            ratio_half_up(F.sum("_dwell_s"), F.count("_dwell_s") * 60).alias("avg_dwell_min"),
+            mean_half_up(c("_rec")).alias("avg_recovered_min"),
+            pct(count_if(c("_rec") > 0), n_rows()).alias("recovering_pct"))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _FACT = f"(SELECT *, strptime(CAST(date_key AS VARCHAR), '%Y%m%d')::DATE AS service_date FROM ({FACT_STOPS_SQL}) f0)"
@@ -549,3 +572,17 @@ FROM (SELECT stop_station_code, CAST(sum(greatest(stop_arrival_delay, 0)) AS BIG
       FROM {_ARRIVALS} a WHERE stop_station_code IS NOT NULL GROUP BY 1) t
 QUALIFY rank <= 10
 """
+
+DWELL_RECOVERY_SQL = f"""
+WITH r AS (SELECT stop_station_code,
+             CAST(epoch(stop_departure_time) - epoch(stop_arrival_time) AS BIGINT) AS dwell_s,
+             stop_arrival_delay - stop_departure_delay AS rec
+           FROM {_SILVER} s
+           WHERE NOT stop_arrival_cancelled AND NOT stop_departure_cancelled
+             AND stop_arrival_delay IS NOT NULL AND stop_departure_delay IS NOT NULL)
+SELECT stop_station_code, count(*) AS stops,
+  {sq.ratio('sum(dwell_s)', 'count(dwell_s) * 60')} AS avg_dwell_min,
+  {sq.mean('rec')} AS avg_recovered_min,
+  {sq.pct('count(*) FILTER (WHERE rec > 0)', 'count(*)')} AS recovering_pct
+FROM r GROUP BY stop_station_code
+"""

@@ -135,6 +135,10 @@ def stratified_stop_sample(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.stratified_stop_sample(_star(spark, source_dir).silver_stops)
 
 
+def dwell_recovery(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.dwell_recovery(_star(spark, source_dir).silver_stops)
+
+
 def delay_anomaly_station_days(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.delay_anomaly_station_days(_star(spark, source_dir).silver_stops)
 

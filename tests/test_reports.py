@@ -29,6 +29,7 @@ CASES = [
     ("after_midnight_stops", reports.AFTER_MIDNIGHT_STOPS_SQL),
     ("company_station_share", reports.COMPANY_STATION_SHARE_SQL),
     ("delay_anomaly_station_days", reports.DELAY_ANOMALY_STATION_DAYS_SQL),
+    ("dwell_recovery", reports.DWELL_RECOVERY_SQL),
     ("monthly_station_performance", performance.MONTHLY_STATION_PERFORMANCE_SQL),
     ("month_over_month_change", performance.MONTH_OVER_MONTH_CHANGE_SQL),
     ("rolling_7day_on_time", performance.ROLLING_7DAY_ON_TIME_SQL),
