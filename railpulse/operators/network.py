@@ -95,38 +95,47 @@ def weighted_moves(moves: DataFrame) -> DataFrame:
     return moves.groupBy("src", "dst").agg(F.count_distinct("service_id").alias("w"))
 
 
-def page_rank(weights: DataFrame, damping: float = DAMPING, tol: float = 1e-12) -> DataFrame:
+def page_rank(weights: DataFrame, damping: float = DAMPING, tol: float = 1e-12,
+              checkpoint_every: int = 10) -> DataFrame:
     """Stationary scores of the damped random walk over weighted directed edges.
 
     score(v) = (1-d)/N + d * (sum of score(u) w(u,v) / W(u) over in-edges
-    + dangling mass / N).  Each round is one join and aggregation, and is
-    checkpointed: a round reads the previous scores twice, so without cutting
-    lineage the plan would double every round.  One small action per round
-    returns the L1 change and the next dangling mass.  Iterates until the
-    L1 change is below ``tol``.
+    + dangling mass / N).  Every vertex also gets a zero-weight edge to
+    itself that carries its old score and dangling flag, so a round reads
+    the previous scores once: one join and one aggregation.  Rounds are
+    cached and checkpointed every ``checkpoint_every`` rounds, which keeps
+    lineage short; one small action per round returns the L1 change and the
+    next dangling mass.  Iterates until the L1 change is below ``tol``.
     """
     out_w = weights.groupBy("src").agg(F.sum("w").alias("out_weight"))
-    edges = _materialize(weights.join(out_w, "src").select(
-        "src", "dst", (c("w") / c("out_weight")).alias("p")))
     verts = _materialize(weights.select(c("src").alias("v")).unionByName(
         weights.select(c("dst").alias("v"))).distinct()
         .join(out_w.select(c("src").alias("v"), F.lit(False).alias("dangling")), "v", "left")
         .select("v", F.coalesce("dangling", F.lit(True)).alias("dangling")))
+    moves = weights.join(out_w, "src").select(
+        "src", "dst", (c("w") / c("out_weight")).alias("p"), F.lit(False).alias("self"))
+    selves = verts.select(c("v").alias("src"), c("v").alias("dst"), F.lit(0.0).alias("p"),
+                          F.lit(True).alias("self"))
+    edges = _materialize(moves.unionByName(selves))
     n, dangling_count = verts.agg(F.count(F.lit(1)), F.count(F.when(c("dangling"), 1))).first()
     scores = verts.select("v", "dangling", F.lit(1.0 / n).alias("score"))
     dangling_mass = dangling_count / n
-    for _ in range(MAX_ROUNDS):
+    previous = None
+    for round_no in range(1, MAX_ROUNDS + 1):
         base = (1.0 - damping) / n + damping * dangling_mass / n
-        inflow = scores.join(edges, scores["v"] == edges["src"]) \
-            .groupBy(c("dst").alias("v")).agg(F.sum(c("score") * c("p")).alias("inflow"))
-        new = scores.select("v", "dangling", c("score").alias("old")) \
-            .join(inflow, "v", "left") \
-            .select("v", "dangling", "old",
-                    (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("score"))
-        new = _materialize(new)
+        flows = scores.join(edges, scores["v"] == edges["src"]).groupBy(c("dst").alias("v")).agg(
+            F.sum(c("score") * c("p")).alias("inflow"),
+            F.max(F.when(c("self"), c("score"))).alias("old"),
+            F.max(F.when(c("self"), c("dangling"))).alias("dangling"))
+        new = flows.select("v", "dangling", "old",
+                           (F.lit(base) + F.lit(damping) * c("inflow")).alias("score"))
+        new = _materialize(new) if round_no % checkpoint_every == 0 else new.cache()
         delta, dangling_mass = new.agg(F.sum(F.abs(c("score") - c("old"))),
                                        F.sum(F.when(c("dangling"), c("score")))).first()
         dangling_mass = dangling_mass or 0.0
+        if previous is not None:
+            previous.unpersist()
+        previous = new
         scores = new.drop("old")
         if delta < tol:
             break
