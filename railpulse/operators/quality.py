@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railpulse.functions import calendar as cal
-from railpulse.functions import sqltext as sq
 from railpulse.functions.measures import count_if, n_rows
 from railpulse.functions.parsing import DECIMAL_REGEX, RFC3339_REGEX, is_decimal_text, is_rfc3339_text
 from railpulse.schemas import DELAY_COLUMNS, FLAG_COLUMNS, LINEAGE_COLUMNS, RAW_STOP_COLUMNS, TIME_COLUMNS

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from railpulse.functions.measures import count_if, n_rows
 from railpulse.operators.silver import PARSED_STOPS_SELECT, parse_stops
-from railpulse.schemas import RAW_STOP_COLUMNS, LINEAGE_COLUMNS
 
 c = F.col
 LATE_THRESHOLD_MIN = 5

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from railpulse.operators import feedlines
 from railpulse.plans.core import store
-from railpulse.plans.storage import read_parquet, write_parquet
 from railpulse.session import scratch_path
 from railpulse.sources import feeds, tables
 

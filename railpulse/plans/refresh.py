@@ -9,14 +9,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from railpulse.functions import calendar as cal
-from railpulse.functions.measures import count_if
 from railpulse.operators import dimensions, facts, performance, silver
 from railpulse.operators.joins import broadcast_if_small
 from railpulse.plans.core import (
     CLUSTER_KEY, DAILY_PARTITIONS, FACT_PARTITIONS, SILVER_STOP_PARTITIONS, observed_rule_counts,
 )
 from railpulse.plans.storage import (
-    current_version, layout, new_version_name, partition_file_counts, publish_table,
+    current_version, layout, partition_file_counts, publish_table,
     read_parquet, write_parquet,
 )
 from railpulse.session import scratch_path, shared_dir
