@@ -164,3 +164,30 @@ def test_graph_queries_match_recursive_sql(spark, odd):
     assert_same(jobs.hops_from_hub(spark, odd), odd, network.HOPS_FROM_HUB_SQL)
     assert_same(jobs.heavy_hitter_delay_stations(spark, odd), odd,
                 reports.HEAVY_HITTER_DELAY_STATIONS_SQL)
+
+
+def test_sequencing_splits_a_hot_service(spark):
+    from datetime import datetime, timedelta
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    # made-up current stops: one service with 3,000 calls next to 50 small ones
+    base = datetime(2024, 1, 1, 6, 0)
+    rows = [(1, i, f"S{i % 97}", base + timedelta(minutes=i), i % 7, False) for i in range(3000)]
+    rows += [(100 + k, 10_000 + 10 * k + j, f"S{j}", base + timedelta(minutes=j), j, j == 1)
+             for k in range(50) for j in range(4)]
+    rows.append((2, 99_999, "SX", None, 3, False))
+    cur = spark.createDataFrame(rows, "service_id long, stop_id long, stop_station_code string, "
+                                "stop_arrival_time timestamp, stop_departure_delay int, "
+                                "stop_departure_cancelled boolean") \
+        .withColumn("stop_departure_time", F.col("stop_arrival_time"))
+    got = services.sequenced_stops(cur, max_service_stops=100, partitions=7)
+    order = [F.coalesce("stop_arrival_time", "stop_departure_time").asc_nulls_last(), F.col("stop_id")]
+    w = Window.partitionBy("service_id").orderBy(*order)
+    want = cur.select("stop_id", F.row_number().over(w).alias("seq"),
+                      F.lag("stop_station_code").over(w).alias("prev"),
+                      F.lag("stop_departure_delay").over(w).alias("pd"),
+                      F.lag("stop_departure_cancelled").over(w).alias("pc"))
+    a = {r.stop_id: (r.stop_seq, r.prev_station_code, r.prev_departure_delay, r.prev_departure_cancelled)
+         for r in got.collect()}
+    b = {r.stop_id: (r.seq, r.prev, r.pd, r.pc) for r in want.collect()}
+    assert a == b
