@@ -30,7 +30,7 @@ class StarSchema:
 
     @cached_property
     def train_stops(self) -> DataFrame:
-        return tables.train_stops(self.spark, self.source_dir)
+        return tables.spread_small_input(tables.train_stops(self.spark, self.source_dir), "stop_rdt_id")
 
     @cached_property
     def stations(self) -> DataFrame:
