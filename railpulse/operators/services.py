@@ -29,6 +29,13 @@ def stop_redelivery_merge(raw: DataFrame) -> DataFrame:
     return latest.select("r.*").select(*columns)
 
 
+def upsert_stops(current: DataFrame | None, load: DataFrame) -> DataFrame:
+    """Merge one load into the current stops: new stop ids are inserted, present ones
+    replaced when the load is newer.  Re-applying a load leaves the table unchanged,
+    and folding loads in ingest order gives ``stop_redelivery_merge`` of all of them."""
+    return stop_redelivery_merge(load if current is None else current.unionByName(load))
+
+
 def current_stops(raw: DataFrame, at: datetime | None = None) -> DataFrame:
     """Current stops typed by the silver rules, without dropping incomplete rows."""
     return parse_stops(stop_redelivery_merge(raw), at)
