@@ -16,7 +16,10 @@ def build_session(master: str = "local[*]", app_name: str = "railpulse",
     rebalance partitions.  A small minimum coalesced partition size keeps
     writes of many small partitions (one folder per day) spread over tasks
     instead of merged into one; on large data the advisory size governs.
-    Partition listing uses as many tasks as shuffle partitions.
+    Partition listing uses as many tasks as shuffle partitions.  Streaming
+    state lives in RocksDB (off the JVM heap, with changelog checkpoints), so
+    per-(day, station) counts kept for years of service days do not press on
+    executor memory.
     """
     builder = (
         SparkSession.builder.master(master)
@@ -27,6 +30,9 @@ def build_session(master: str = "local[*]", app_name: str = "railpulse",
         .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "16384")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", str(shuffle_partitions))
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
