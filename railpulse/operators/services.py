@@ -3,12 +3,14 @@ consistency checks, streaks and the station network's edges."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from railpulse.functions.measures import count_if, n_rows
+from railpulse.functions import sqltext as sq
+from railpulse.functions.measures import count_if, n_rows, pct
 from railpulse.operators.silver import PARSED_STOPS_SELECT, parse_stops
 from railpulse.session import shared_dir
 
@@ -36,8 +38,20 @@ def upsert_stops(current: DataFrame | None, load: DataFrame) -> DataFrame:
     return stop_redelivery_merge(load if current is None else current.unionByName(load))
 
 
-def current_stops(raw: DataFrame, at: datetime | None = None) -> DataFrame:
-    """Current stops typed by the silver rules, without dropping incomplete rows."""
+def current_stops(raw: DataFrame, at: datetime | None = None,
+                  raw_columns: Sequence[str] | None = None) -> DataFrame:
+    """Current stops typed by the silver rules, without dropping incomplete rows.
+
+    The merge keeps whole rows, which Catalyst cannot prune afterwards; a
+    report that reads only some raw columns names them in ``raw_columns`` so
+    the scan and the shuffle carry just those (the others come back NULL).
+    """
+    if raw_columns is not None:
+        keep = set(raw_columns) | {"stop_rdt_id", "ingest_datetime"}
+        merged = stop_redelivery_merge(raw.select(*[x for x in raw.columns if x in keep]))
+        merged = merged.select(*[c(f.name) if f.name in keep else F.lit(None).cast(f.dataType).alias(f.name)
+                                 for f in raw.schema])
+        return parse_stops(merged, at)
     return parse_stops(stop_redelivery_merge(raw), at)
 
 
@@ -257,6 +271,51 @@ def station_network_edges(current: DataFrame) -> DataFrame:
         .groupBy("station_a", "station_b").agg(F.count_distinct("service_id").alias("services"))
 
 
+def platform_occupancy_conflicts(current: DataFrame) -> DataFrame:
+    """Per station and planned platform: stops whose planned occupancy overlaps another's.
+
+    A stop occupies its planned platform from its scheduled arrival to its
+    scheduled departure (both events running, departure after arrival).  Two
+    occupancies overlap when each starts before the other ends.  No stop pairs
+    are formed: ordered by arrival, a stop overlaps an earlier one exactly when
+    the latest departure before it is after its arrival, and a later one
+    exactly when the next arrival is before its departure.  The windows run
+    per (station, platform, day), each occupancy placed in every day it
+    touches, so years of a busy platform never form one window group while an
+    overnight occupancy still meets the next day's arrivals; a stop counts
+    once however many days it spans.  Besides reading the stops, the only
+    shuffle of row size is the one feeding the window.
+    """
+    arr, dep = c("stop_arrival_time"), c("stop_departure_time")
+    occupied = current.where(
+        ~c("stop_arrival_cancelled") & ~c("stop_departure_cancelled") & (dep > arr)
+        & c("stop_station_code").isNotNull() & c("stop_planned_platform").isNotNull()) \
+        .select("stop_station_code", "stop_planned_platform", "stop_id", arr, dep,
+                F.explode(F.sequence(F.to_date(arr), F.to_date(dep))).alias("_day"))
+    w = Window.partitionBy("stop_station_code", "stop_planned_platform", "_day") \
+        .orderBy(arr, dep, c("stop_id"))
+    before = F.max(dep).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    overlaps = (before > arr) | (F.lead(arr).over(w) < dep)
+    # A one-day stop has one row, so its rows are summed map-side per platform;
+    # only the rows of stops spanning days are brought together by stop.
+    spans_days = F.to_date(arr) != F.to_date(dep)
+    flagged = occupied.select("stop_station_code", "stop_planned_platform",
+                              F.when(spans_days, F.struct("stop_id")).alias("_stop"),
+                              F.coalesce(overlaps, F.lit(False)).alias("_overlaps"))
+    per_key = flagged.groupBy("stop_station_code", "stop_planned_platform", "_stop").agg(
+        n_rows().alias("_rows"), count_if(c("_overlaps")).alias("_hits"))
+    one_day = c("_stop").isNull()
+    per_platform = per_key.groupBy("stop_station_code", "stop_planned_platform").agg(
+        F.sum(F.when(one_day, c("_rows")).otherwise(1)).alias("stops"),
+        F.sum(F.when(one_day, c("_hits")).otherwise(F.least(c("_hits"), F.lit(1)))).alias("conflicting_stops"))
+    return per_platform.withColumn("conflict_pct", pct(c("conflicting_stops"), c("stops")))
+
+
+# raw columns read by platform_occupancy_conflicts
+OCCUPANCY_RAW_COLUMNS = ["stop_station_code", "stop_planned_platform", "stop_arrival_time",
+                         "stop_departure_time", "stop_arrival_cancelled", "stop_departure_cancelled"]
+
+
 # ---------------------------------------------------------------- reference SQL
 
 STOP_REDELIVERY_MERGE_SQL = """
@@ -361,3 +420,21 @@ SELECT least(src, dst) AS station_a, greatest(src, dst) AS station_b,
   count(DISTINCT service_id) AS services
 FROM ({STATION_MOVES_SQL}) m GROUP BY 1, 2
 """
+
+# Reference SQL stated directly over pairs of stops on the same platform.
+PLATFORM_OCCUPANCY_CONFLICTS_SQL = f"""
+WITH o AS (SELECT stop_station_code, stop_planned_platform, stop_id, stop_arrival_time AS a,
+             stop_departure_time AS d
+           FROM ({CURRENT_STOPS_SQL}) c
+           WHERE NOT stop_arrival_cancelled AND NOT stop_departure_cancelled
+             AND stop_departure_time > stop_arrival_time
+             AND stop_station_code IS NOT NULL AND stop_planned_platform IS NOT NULL),
+f AS (SELECT o.*, EXISTS (SELECT 1 FROM o t WHERE t.stop_station_code = o.stop_station_code
+             AND t.stop_planned_platform = o.stop_planned_platform
+             AND t.stop_id IS DISTINCT FROM o.stop_id
+             AND t.a < o.d AND o.a < t.d) AS x FROM o)
+SELECT stop_station_code, stop_planned_platform, count(*) AS stops,
+  count(*) FILTER (WHERE x) AS conflicting_stops,
+  {sq.pct("count(*) FILTER (WHERE x)", "count(*)")} AS conflict_pct
+FROM f GROUP BY stop_station_code, stop_planned_platform
+"""

@@ -173,6 +173,12 @@ def service_run_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return services.service_run_summary(_current(spark, source_dir))
 
 
+def platform_occupancy_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    current = services.current_stops(_star(spark, source_dir).train_stops,
+                                     raw_columns=services.OCCUPANCY_RAW_COLUMNS)
+    return services.platform_occupancy_conflicts(current)
+
+
 def service_summary_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
     return services.service_summary_consistency(_current(spark, source_dir))
 

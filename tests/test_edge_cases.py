@@ -112,3 +112,34 @@ def test_materialize_partitioned_table(spark):
     t = materialize_table(df, "materialized_test", scratch_path(spark, "materialized"),
                           "partitioned test table", {"layer": "silver"}, partition_by=["y"])
     assert sorted((r.k, r.y) for r in t.collect()) == [(1, 2024), (2, 2025)]
+
+
+def test_platform_occupancy_conflicts_by_hand(spark):
+    from railpulse.operators.services import platform_occupancy_conflicts
+
+    def t(day, hh, mm):
+        return datetime(2024, 3, day, hh, mm)
+
+    # made-up stops: (station, platform, stop id, arrival, departure, arrival cancelled, departure cancelled)
+    rows = [
+        ("UT", "1", 1, t(1, 23, 50), t(2, 0, 20), False, False),   # overnight, meets stop 2 after midnight
+        ("UT", "1", 2, t(2, 0, 10), t(2, 0, 15), False, False),
+        ("UT", "1", 3, t(2, 8, 0), t(2, 8, 5), False, False),      # touches stop 4 only at 08:05
+        ("UT", "1", 4, t(2, 8, 5), t(2, 8, 9), False, False),
+        ("UT", "1", 5, t(2, 9, 0), t(2, 9, 4), False, False),      # same arrival as stop 6
+        ("UT", "1", 6, t(2, 9, 0), t(2, 9, 2), False, False),
+        ("UT", "1", 7, t(2, 10, 0), t(2, 10, 30), False, False),   # long dwell covering stop 8 ...
+        ("UT", "1", 8, t(2, 10, 5), t(2, 10, 6), False, False),
+        ("UT", "1", 9, t(2, 10, 20), t(2, 10, 25), False, False),  # ... and stop 9, not next to it in order
+        ("UT", "1", 10, t(2, 10, 10), t(2, 10, 12), True, False),  # cancelled: occupies nothing
+        ("UT", "1", 11, t(2, 11, 0), t(2, 11, 0), False, False),   # no dwell: occupies nothing
+        ("UT", None, 12, t(2, 10, 0), t(2, 10, 30), False, False),  # no planned platform
+        ("UT", "2", 13, t(2, 10, 0), t(2, 10, 30), False, False),  # other platform, alone
+    ]
+    current = spark.createDataFrame(
+        rows, "stop_station_code string, stop_planned_platform string, stop_id bigint, "
+              "stop_arrival_time timestamp, stop_departure_time timestamp, "
+              "stop_arrival_cancelled boolean, stop_departure_cancelled boolean")
+    got = {(r.stop_planned_platform, r.stops, r.conflicting_stops, r.conflict_pct)
+           for r in platform_occupancy_conflicts(current).collect()}
+    assert got == {("1", 9, 7, Decimal("77.78")), ("2", 1, 0, Decimal("0.00"))}

@@ -46,6 +46,7 @@ CASES = [
     ("cancellation_streaks", services.CANCELLATION_STREAKS_SQL),
     ("train_number_reliability", services.TRAIN_NUMBER_RELIABILITY_SQL),
     ("station_network_edges", services.STATION_NETWORK_EDGES_SQL),
+    ("platform_occupancy_conflicts", services.PLATFORM_OCCUPANCY_CONFLICTS_SQL),
 ]
 
 
