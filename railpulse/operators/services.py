@@ -311,6 +311,13 @@ def platform_occupancy_conflicts(current: DataFrame) -> DataFrame:
     return per_platform.withColumn("conflict_pct", pct(c("conflicting_stops"), c("stops")))
 
 
+# raw columns read by the reports over a service's ordered stops (sequencing,
+# delay propagation, station moves) and by the service run summary
+SEQUENCE_RAW_COLUMNS = ["service_rdt_id", "stop_station_code", "stop_arrival_time", "stop_departure_time",
+                        "stop_arrival_delay", "stop_departure_delay", "stop_arrival_cancelled",
+                        "stop_departure_cancelled"]
+SUMMARY_RAW_COLUMNS = SEQUENCE_RAW_COLUMNS + ["service_date"]
+
 # raw columns read by platform_occupancy_conflicts
 OCCUPANCY_RAW_COLUMNS = ["stop_station_code", "stop_planned_platform", "stop_arrival_time",
                          "stop_departure_time", "stop_arrival_cancelled", "stop_departure_cancelled"]

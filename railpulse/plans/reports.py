@@ -161,8 +161,8 @@ def stop_redelivery_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # current stops: latest delivered version of each stop
-def _current(spark: SparkSession, source_dir: str) -> DataFrame:
-    return services.current_stops(_star(spark, source_dir).train_stops)
+def _current(spark: SparkSession, source_dir: str, raw_columns: list[str] | None = None) -> DataFrame:
+    return services.current_stops(_star(spark, source_dir).train_stops, raw_columns=raw_columns)
 
 
 def stop_redelivery_merge(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -170,13 +170,11 @@ def stop_redelivery_merge(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def service_run_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return services.service_run_summary(_current(spark, source_dir))
+    return services.service_run_summary(_current(spark, source_dir, services.SUMMARY_RAW_COLUMNS))
 
 
 def platform_occupancy_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
-    current = services.current_stops(_star(spark, source_dir).train_stops,
-                                     raw_columns=services.OCCUPANCY_RAW_COLUMNS)
-    return services.platform_occupancy_conflicts(current)
+    return services.platform_occupancy_conflicts(_current(spark, source_dir, services.OCCUPANCY_RAW_COLUMNS))
 
 
 def service_summary_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -184,7 +182,7 @@ def service_summary_consistency(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def delay_propagation(spark: SparkSession, source_dir: str) -> DataFrame:
-    return services.delay_propagation(_current(spark, source_dir))
+    return services.delay_propagation(_current(spark, source_dir, services.SEQUENCE_RAW_COLUMNS))
 
 
 def segment_delay_gain(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -204,7 +202,7 @@ def train_number_reliability(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def station_network_edges(spark: SparkSession, source_dir: str) -> DataFrame:
-    return services.station_network_edges(_current(spark, source_dir))
+    return services.station_network_edges(_current(spark, source_dir, services.SEQUENCE_RAW_COLUMNS))
 
 
 # network analysis
@@ -224,7 +222,7 @@ def hops_from_hub(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def station_centrality(spark: SparkSession, source_dir: str) -> DataFrame:
-    moves = services.station_moves(_current(spark, source_dir))
+    moves = services.station_moves(_current(spark, source_dir, services.SEQUENCE_RAW_COLUMNS))
     return network.page_rank(network.weighted_moves(moves))
 
 
