@@ -317,6 +317,12 @@ SEQUENCE_RAW_COLUMNS = ["service_rdt_id", "stop_station_code", "stop_arrival_tim
                         "stop_arrival_delay", "stop_departure_delay", "stop_arrival_cancelled",
                         "stop_departure_cancelled"]
 SUMMARY_RAW_COLUMNS = SEQUENCE_RAW_COLUMNS + ["service_date"]
+CONSISTENCY_RAW_COLUMNS = SUMMARY_RAW_COLUMNS + ["service_maximum_delay", "service_completely_cancelled",
+                                                 "service_partly_cancelled"]
+PLATFORM_FLAG_RAW_COLUMNS = ["service_rdt_id", "stop_station_code", "stop_planned_platform",
+                             "stop_actual_platform", "stop_platform_change"]
+TRAIN_DAY_RAW_COLUMNS = ["service_train_number", "service_date", "service_completely_cancelled",
+                         "stop_arrival_cancelled", "stop_arrival_delay"]
 
 # raw columns read by platform_occupancy_conflicts
 OCCUPANCY_RAW_COLUMNS = ["stop_station_code", "stop_planned_platform", "stop_arrival_time",

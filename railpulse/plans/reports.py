@@ -178,7 +178,7 @@ def platform_occupancy_conflicts(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def service_summary_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
-    return services.service_summary_consistency(_current(spark, source_dir))
+    return services.service_summary_consistency(_current(spark, source_dir, services.CONSISTENCY_RAW_COLUMNS))
 
 
 def delay_propagation(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -190,15 +190,15 @@ def segment_delay_gain(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def platform_flag_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
-    return services.platform_flag_mismatches(_current(spark, source_dir))
+    return services.platform_flag_mismatches(_current(spark, source_dir, services.PLATFORM_FLAG_RAW_COLUMNS))
 
 
 def cancellation_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
-    return services.cancellation_streaks(_current(spark, source_dir))
+    return services.cancellation_streaks(_current(spark, source_dir, services.TRAIN_DAY_RAW_COLUMNS))
 
 
 def train_number_reliability(spark: SparkSession, source_dir: str) -> DataFrame:
-    return services.train_number_reliability(_current(spark, source_dir))
+    return services.train_number_reliability(_current(spark, source_dir, services.TRAIN_DAY_RAW_COLUMNS))
 
 
 def station_network_edges(spark: SparkSession, source_dir: str) -> DataFrame:
