@@ -35,3 +35,16 @@ def test_reports_stay_in_the_jvm(spark, sf0001):
 def test_aggregates_are_partial_before_the_shuffle(spark, sf0001):
     text = _explain(reports.kpi_on_time(spark, sf0001))
     assert "HashAggregate" in text and "partial_count" in text
+
+
+def test_current_stop_reports_read_only_their_columns(spark, sf0001):
+    for job in (reports.service_run_summary, reports.delay_propagation, reports.platform_occupancy_conflicts,
+                reports.train_number_reliability):
+        text = _explain(job(spark, sf0001))
+        scan = [line for line in text.splitlines() if line.startswith("ReadSchema:")][0]
+        assert "file_name" not in scan and "stop_station_name" not in scan and "service_type" not in scan
+
+
+def test_platform_overlaps_pair_no_stops(spark, sf0001):
+    text = _explain(reports.platform_occupancy_conflicts(spark, sf0001))
+    assert "Window" in text and "Join" not in text and "EvalPython" not in text
