@@ -18,6 +18,12 @@ c = F.col
 LATE_THRESHOLD_MIN = 5
 
 
+def delivered_service_ids(raw: DataFrame) -> DataFrame:
+    """The service id of every delivered stop row: per service at least as many
+    rows as current stops, so it bounds service sizes without the merge."""
+    return raw.select(c("service_rdt_id").alias("service_id"))
+
+
 def stop_redelivery_merge(raw: DataFrame) -> DataFrame:
     """Latest delivered version of every stop (upsert of loads in ingest order).
 
@@ -113,15 +119,22 @@ MAX_SERVICE_STOPS = 1_000_000
 
 
 def sequenced_stops(current: DataFrame, max_service_stops: int = MAX_SERVICE_STOPS,
-                    partitions: int | None = None) -> DataFrame:
+                    partitions: int | None = None, sizes: DataFrame | None = None) -> DataFrame:
     """Current stops numbered within their service, with the previous stop's fields.
 
     A train run calls at tens of stations, so a window per service is
     small; one aggregate first confirms that no service exceeds
     ``max_service_stops``.  If one does, the stops are sequenced by range
     partitioning instead, which spreads that service over several tasks.
+
+    ``sizes`` (rows with a ``service_id`` column) may stand in for the
+    current stops in that check when it has at least as many rows per
+    service, as the delivered rows do: every current stop is the latest
+    delivered row of its stop id.  Counting them is a one-column partial
+    aggregate, whereas counting ``current`` runs the redelivery merge twice.
     """
-    biggest = current.groupBy("service_id").agg(F.count(F.lit(1)).alias("n")) \
+    counted = current if sizes is None else sizes
+    biggest = counted.groupBy("service_id").agg(F.count(F.lit(1)).alias("n")) \
         .agg(F.max("n")).first()[0] or 0
     if biggest > max_service_stops:
         return _sequenced_by_range(current, partitions)
@@ -196,11 +209,11 @@ def _sequenced_by_range(current: DataFrame, partitions: int | None = None) -> Da
     )
 
 
-def delay_propagation(current: DataFrame) -> DataFrame:
+def delay_propagation(current: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
     """Per stop with a previous call, the delay gained since that call."""
     gained = F.when(~c("stop_arrival_cancelled") & ~c("prev_departure_cancelled"),
                     c("stop_arrival_delay") - c("prev_departure_delay"))
-    return sequenced_stops(current).where(c("_has_prev")).select(
+    return sequenced_stops(current, sizes=sizes).where(c("_has_prev")).select(
         c("service_id").alias("service_rdt_id"), c("stop_id").alias("stop_rdt_id"), "stop_seq",
         "stop_station_code", "prev_station_code",
         c("stop_arrival_delay").alias("arrival_delay"), "prev_departure_delay",
@@ -255,17 +268,17 @@ def train_number_reliability(current: DataFrame) -> DataFrame:
         F.max("_worst").alias("worst_delay"))
 
 
-def station_moves(current: DataFrame) -> DataFrame:
+def station_moves(current: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
     """Consecutive calls of a service at two different, known stations."""
-    return sequenced_stops(current).where(
+    return sequenced_stops(current, sizes=sizes).where(
         c("prev_station_code").isNotNull() & c("stop_station_code").isNotNull()
         & (c("prev_station_code") != c("stop_station_code"))).select(
         "service_id", c("prev_station_code").alias("src"), c("stop_station_code").alias("dst"))
 
 
-def station_network_edges(current: DataFrame) -> DataFrame:
+def station_network_edges(current: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
     """Undirected station pairs served consecutively, with the services using them."""
-    moves = station_moves(current)
+    moves = station_moves(current, sizes)
     return moves.select(F.least("src", "dst").alias("station_a"),
                         F.greatest("src", "dst").alias("station_b"), "service_id") \
         .groupBy("station_a", "station_b").agg(F.count_distinct("service_id").alias("services"))

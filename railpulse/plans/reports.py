@@ -165,6 +165,10 @@ def _current(spark: SparkSession, source_dir: str, raw_columns: list[str] | None
     return services.current_stops(_star(spark, source_dir).train_stops, raw_columns=raw_columns)
 
 
+def _delivered_services(spark: SparkSession, source_dir: str) -> DataFrame:
+    return services.delivered_service_ids(_star(spark, source_dir).train_stops)
+
+
 def stop_redelivery_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     return services.stop_redelivery_merge(_star(spark, source_dir).train_stops)
 
@@ -182,7 +186,8 @@ def service_summary_consistency(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def delay_propagation(spark: SparkSession, source_dir: str) -> DataFrame:
-    return services.delay_propagation(_current(spark, source_dir, services.SEQUENCE_RAW_COLUMNS))
+    return services.delay_propagation(_current(spark, source_dir, services.SEQUENCE_RAW_COLUMNS),
+                                      _delivered_services(spark, source_dir))
 
 
 def segment_delay_gain(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -202,7 +207,8 @@ def train_number_reliability(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def station_network_edges(spark: SparkSession, source_dir: str) -> DataFrame:
-    return services.station_network_edges(_current(spark, source_dir, services.SEQUENCE_RAW_COLUMNS))
+    return services.station_network_edges(_current(spark, source_dir, services.SEQUENCE_RAW_COLUMNS),
+                                          _delivered_services(spark, source_dir))
 
 
 # network analysis
@@ -222,7 +228,8 @@ def hops_from_hub(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def station_centrality(spark: SparkSession, source_dir: str) -> DataFrame:
-    moves = services.station_moves(_current(spark, source_dir, services.SEQUENCE_RAW_COLUMNS))
+    moves = services.station_moves(_current(spark, source_dir, services.SEQUENCE_RAW_COLUMNS),
+                                   _delivered_services(spark, source_dir))
     return network.page_rank(network.weighted_moves(moves))
 
 
