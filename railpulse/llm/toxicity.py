@@ -4,7 +4,7 @@ Words and their beginnings that separate toxic from clean examples span a
 TF-IDF space.  A document is compared with the examples by exact cosine, through
 an inverted index whose postings are cut into blocks with their highest weight:
 blocks that cannot reach the k-th neighbour are never read.  The neighbours vote
-with their similarity, held back by the share of toxic texts among examples
+with their squared similarity, held back by the share of toxic texts among examples
 without any such term, which gives the score its scale.
 """
 
@@ -28,7 +28,9 @@ from railpulse.sources.tables import read_table
 EXAMPLES = 2500
 TERMS = 2000
 PREFIXES = (4, 5, 6)
-MIN_TEXTS = 3
+#: A term must occur in so many toxic examples, and in this share of them: rarer ones are chance.
+MIN_TEXTS = 5
+MIN_SHARE = 0.02
 MIN_LOG_ODDS = 2.0
 NEIGHBOURS = 10
 BLOCK = 64
@@ -104,8 +106,8 @@ class Neighbours:
     def score(self, text: str | None) -> tuple[float, list[dict]]:
         """Score from 0 to 1, and the neighbours that it rests on."""
         near = self.nearest(self.counts(text))
-        votes = sum(s for s, _ in near)
-        score = (sum(s * self.toxic[n] for s, n in near) + PRIOR_VOTES * self.prior) / (votes + PRIOR_VOTES)
+        votes = sum(s * s for s, _ in near)
+        score = (sum(s * s * self.toxic[n] for s, n in near) + PRIOR_VOTES * self.prior) / (votes + PRIOR_VOTES)
         return float(score), [{"doc_id": int(self.ids[n]), "similarity": float(s), "toxic": int(self.toxic[n])} for s, n in near]
 
 
@@ -135,7 +137,7 @@ def learn(examples: DataFrame) -> Neighbours:
     chosen = (
         texts.select("toxic", F.explode(distinct_terms("text")).alias("term"))
         .groupBy("term").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
-        .filter(F.col("bad") >= MIN_TEXTS)
+        .filter(F.col("bad") >= max(MIN_TEXTS, MIN_SHARE * n_toxic))
         .withColumn("gain", odds("bad", n_toxic) - odds("good", n_clean))
         .filter(F.col("gain") >= MIN_LOG_ODDS)
         .orderBy(F.desc(F.col("gain") * F.sqrt("bad")), "term").limit(TERMS).collect())
