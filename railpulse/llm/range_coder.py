@@ -21,8 +21,8 @@ import numpy as np
 BLOCK_IDS = 2048
 ID_BITS = 17
 SYMBOLS = 2 + ID_BITS + 1
-TOTAL_BITS = 14
-RATE = 5
+TOTAL_BITS = 11
+RATE = 4
 SLOTS = 1024
 TOP, BOTTOM = np.uint64(1 << 48), np.uint64(1 << 32)
 U = np.uint64
@@ -30,9 +30,8 @@ U = np.uint64
 
 def _targets() -> np.ndarray:
     """For each symbol, the cumulative chances its table moves towards; no symbol's share is 0."""
-    floor = np.arange(SYMBOLS + 1) * 8
-    return np.array([np.where(np.arange(SYMBOLS + 1) > s, floor + (1 << TOTAL_BITS) - floor[-1], floor)
-                     for s in range(SYMBOLS)], np.int16)
+    place = np.arange(SYMBOLS + 1)
+    return np.array([np.where(place > s, place + (1 << TOTAL_BITS) - SYMBOLS, place) for s in range(SYMBOLS)], np.int16)
 
 
 TARGETS = _targets()
@@ -40,39 +39,46 @@ EVEN = (np.arange(SYMBOLS + 1) * (1 << TOTAL_BITS) // SYMBOLS).astype(np.int16)
 
 
 class Models:
-    """The adaptive models of many blocks."""
+    """The adaptive models of many blocks.
+
+    A slot of ``follow`` holds the id that came last after a context, and in
+    its lowest two bits how often in a row that id was right.
+    """
 
     def __init__(self, blocks: int):
-        self.lane = np.arange(blocks)
+        lane = np.arange(blocks)
+        self.row, self.base = lane * (SYMBOLS + 1), np.stack([lane, lane + blocks]) * SLOTS
+        self.local_row = lane * 16
         self.last = np.zeros((2, blocks), np.int64)
-        self.follow = np.zeros((2, blocks * SLOTS), np.int32)
-        self.right = np.zeros((2, blocks * SLOTS), np.int8)
+        self.follow = np.zeros(2 * blocks * SLOTS, np.int32)
         self.common = np.tile(EVEN, (blocks, 1))
         self.local = np.tile(EVEN, (blocks * 16, 1))
-        self.weight = np.full(blocks, 8, np.int32)
+        self.weight = np.full(blocks, 8, np.int16)
 
     def predict(self) -> tuple[np.ndarray, np.ndarray]:
         """Guessed ids and the cumulative chances of all symbols."""
         one, two = self.last
-        self.at = np.stack([(one * 40503 + two * 30011 >> 3) % SLOTS, one * 40503 % 65521 % SLOTS]) + self.lane * SLOTS
-        self.guess = np.take_along_axis(self.follow, self.at, 1)
-        sure = np.take_along_axis(self.right, self.at, 1)
-        self.context = self.lane * 16 + sure[0] * 4 + sure[1]
-        self.sure = sure
-        self.near = self.local[self.context]
-        w = self.weight[:, None]
-        self.mixed = (self.near * w + self.common * (16 - w)) >> 4
+        self.at = self.base + (np.stack([one * 40503 + two * 30011 >> 3, one * 40503 >> 5]) & (SLOTS - 1))
+        held = self.follow.take(self.at)
+        self.guess, self.sure = held >> 2, held & 3
+        self.context = self.local_row + self.sure[0] * 4 + self.sure[1]
+        self.near = self.local.take(self.context, axis=0)
+        self.mixed = self.common + ((self.near - self.common) * self.weight[:, None] >> 4)
         return self.guess, self.mixed
 
+    def chances(self, symbol: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each block's symbol begins, and its share."""
+        at = self.row + symbol
+        start = table.take(at)
+        return start, table.take(at + 1) - start
+
     def update(self, symbol: np.ndarray, ids: np.ndarray) -> None:
-        lane, target = self.lane, TARGETS[symbol]
-        gain = (self.near[lane, symbol + 1] - self.near[lane, symbol]) - (self.common[lane, symbol + 1] - self.common[lane, symbol])
+        target = TARGETS.take(symbol, axis=0)
+        gain = self.chances(symbol, self.near)[1] - self.chances(symbol, self.common)[1]
         self.weight = np.clip(self.weight + np.sign(gain), 1, 15)
-        self.local[self.context] = self.near + ((target - self.near) >> RATE)
-        self.common += (target - self.common) >> RATE
-        hit = self.guess == ids
-        np.put_along_axis(self.right, self.at, np.where(hit, np.minimum(self.sure + 1, 3), 0).astype(np.int8), 1)
-        np.put_along_axis(self.follow, self.at, np.broadcast_to(ids.astype(np.int32), self.at.shape), 1)
+        self.local[self.context] = self.near + (target - self.near >> RATE)
+        self.common += target - self.common >> RATE
+        self.follow[self.at] = ids << 2 | np.where(self.guess == ids, np.minimum(self.sure + 1, 3), 0)
         self.last = np.stack([ids, self.last[0]])
 
 
@@ -98,10 +104,10 @@ def encode_blocks(ids: np.ndarray) -> list[bytes]:
         guess, chances = models.predict()
         digits = _digits(value)
         symbol = np.where(guess[0] == value, 0, np.where(guess[1] == value, 1, 2 + digits))
-        start, end = chances[lane, symbol].astype(U), chances[lane, symbol + 1].astype(U)
+        start, share = models.chances(symbol, chances)
         width >>= U(TOTAL_BITS)
-        low += width * start
-        width *= end - start
+        low += width * start.astype(U)
+        width *= share.astype(U)
         spare = np.where(symbol < 2, 0, np.maximum(digits - 1, 0)).astype(U)
         width >>= spare
         low += width * (value.astype(U) & ((U(1) << spare) - U(1)))
@@ -136,7 +142,7 @@ def decode_blocks(blocks: list[bytes]) -> np.ndarray:
     codes = np.zeros((count, max(map(len, blocks)) // 2 + BLOCK_IDS * 3), np.uint16)
     for n, block in enumerate(blocks):
         codes[n, :len(block) // 2 - 4] = np.frombuffer(block, ">u2", offset=8)
-    models, lane = Models(count), np.arange(count)
+    models = Models(count)
     low, width, code = np.zeros(count, U), np.full(count, (1 << 64) - 1, U), np.zeros(count, U)
     for n in range(4):
         code = code << U(16) | codes[:, n]
@@ -145,11 +151,11 @@ def decode_blocks(blocks: list[bytes]) -> np.ndarray:
     for n in range(len(steps)):
         guess, chances = models.predict()
         width >>= U(TOTAL_BITS)
-        place = np.minimum((code - low) // width, U((1 << TOTAL_BITS) - 1)).astype(np.int32)
-        symbol = (chances[:, 1:] <= place[:, None]).sum(1)
-        start, end = chances[lane, symbol].astype(U), chances[lane, symbol + 1].astype(U)
-        low += width * start
-        width *= end - start
+        place = np.minimum((code - low) // width, U((1 << TOTAL_BITS) - 1)).astype(np.int16)
+        symbol = np.add.reduce(chances[:, 1:] <= place[:, None], axis=1, dtype=np.uint8).astype(np.int64)
+        start, share = models.chances(symbol, chances)
+        low += width * start.astype(U)
+        width *= share.astype(U)
         digits = np.maximum(symbol - 2, 0)
         spare = np.where(symbol < 2, 0, np.maximum(digits - 1, 0)).astype(U)
         width >>= spare
