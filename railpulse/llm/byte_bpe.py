@@ -30,7 +30,7 @@ MULTI_RANKS = "byte_bpe_multi_50k.tiktoken"
 #: Bytes of text that are encoded at a time, which bounds a worker's memory.
 SLICE_BYTES = 2 << 20
 #: Distinct pre-tokens whose ids a worker remembers before it starts afresh.
-MEMORY = 500_000
+MEMORY = 200_000
 LETTER, NUMBER, OTHER, SPACE = range(4)
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 WHITE_SPACE = "\t\n\v\f\r \x85\xa0  -     　"

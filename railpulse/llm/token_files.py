@@ -25,7 +25,7 @@ from railpulse.session import scratch_path
 VOCABULARY = "byte_bpe_50k.json"
 END_ID = 0
 #: Ids that are coded together, which bounds a worker's memory.
-RUN_IDS = 4_000_000
+RUN_IDS = 2_000_000
 FILE_SCHEMA = "part int, run int, n_ids long, doc_ids array<long>, lengths array<long>, blocks array<binary>"
 
 
