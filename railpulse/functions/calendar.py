@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from railpulse.session import session_time_zone
-
 # Dutch public holidays the calendar marks, as month-day: New Year's Day,
 # King's Day, Liberation Day, Christmas Day and Boxing Day.
 DUTCH_HOLIDAYS = ["01-01", "04-27", "05-05", "12-25", "12-26"]
@@ -47,8 +45,9 @@ def holiday_flag(d: Column, days: list[str] | None = None) -> Column:
 
 
 def local_wall_clock(ts: Column, zone: str = LOCAL_TIME_ZONE) -> Column:
-    """Wall-clock time of an instant in ``zone``, independent of the session zone."""
-    return F.convert_timezone(F.lit(session_time_zone()), F.lit(zone), ts.cast("timestamp_ntz"))
+    """Wall-clock time of an instant in ``zone``, in whole seconds and whatever the session zone."""
+    seconds = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.unix_seconds(ts))
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), F.lit("1970-01-01").cast("timestamp_ntz") + seconds)
 
 
 def utc_date(ts: Column) -> Column:
@@ -58,5 +57,4 @@ def utc_date(ts: Column) -> Column:
 
 def utc_midnight(d: Column) -> Column:
     """The instant 00:00 UTC of a date, as a session timestamp."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(session_time_zone()),
-                              d.cast("timestamp_ntz")).cast("timestamp")
+    return F.timestamp_seconds(F.unix_date(d).cast("bigint") * 86_400)

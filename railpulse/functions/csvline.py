@@ -11,11 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_QUOTED = r'"(?:[^"]|"")*"'
-_PLAIN = r'(?!")[^,]*'
+# Possessive repeats never step back, so a long line needs no deeper stack than a short one.
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_PLAIN = r'(?!")[^,]*+'
 _FIELD = f"(?:{_QUOTED}|{_PLAIN})"
-WELL_FORMED_REGEX = f"^{_FIELD}(?:,{_FIELD})*$"
-FIELD_REGEX = f"(?:^|,)({_QUOTED}|{_PLAIN})"
+WELL_FORMED_REGEX = f"^{_FIELD}(?:,{_FIELD})*+$"
+#: Fields of a line that was given a comma in front, so that no match is empty.
+FIELD_REGEX = f",({_QUOTED}|{_PLAIN})"
 
 
 def is_well_quoted(line: Column) -> Column:
@@ -25,7 +27,7 @@ def is_well_quoted(line: Column) -> Column:
 
 def raw_fields(line: Column) -> Column:
     """The line's fields as written (quoted ones still quoted); NULL if quoting is broken."""
-    return F.when(is_well_quoted(line), F.regexp_extract_all(line, F.lit(FIELD_REGEX), 1))
+    return F.when(is_well_quoted(line), F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_REGEX), 1))
 
 
 def field_count(line: Column) -> Column:
@@ -36,4 +38,4 @@ def field_count(line: Column) -> Column:
 def unquote(field: Column) -> Column:
     """Field value: quotes removed and doubled quotes undone; an empty field is NULL."""
     inner = F.regexp_replace(F.regexp_extract(field, r'^"(.*)"$', 1), '""', '"')
-    return F.when(field.startswith('"'), inner).when(field != "", field)
+    return F.nullif(F.when(field.startswith('"'), inner).otherwise(field), F.lit(""))

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from railpulse.functions import bands, calendar as cal
 from railpulse.functions import sqltext as sq
 from railpulse.operators.dimensions import DIM_STATION_SQL
-from railpulse.operators.joins import broadcast_if_small
 from railpulse.operators.silver import SILVER_STOPS_SQL, run_stamp
 from railpulse.schemas import FACT_STOP_COLUMNS
 
@@ -31,7 +30,7 @@ def lookup_station_key(stops: DataFrame, dim_station: DataFrame) -> DataFrame:
     A stop pairs with every dimension row of its code, so a repeated code
     repeats the stop.  The dimension is broadcast after a size check.
     """
-    keys = broadcast_if_small(
+    keys = (
         dim_station.select(F.col("station_code").alias("_code"), "station_key"))
     joined = stops.join(keys, stops["stop_station_code"] == keys["_code"], "left")
     return joined.withColumn(

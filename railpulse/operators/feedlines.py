@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railpulse.functions.csvline import field_count
-from railpulse.operators.joins import broadcast_if_small
 from railpulse.schemas import SERVICES_FEED_HEADERS
 
 c = F.col
@@ -26,7 +25,7 @@ def malformed_feed_lines(lines: DataFrame) -> DataFrame:
     per-file header table is broadcast when its size allows, so a large file
     never funnels its lines into one task.
     """
-    headers = broadcast_if_small(file_headers(lines).select("file_path", "expected_fields"))
+    headers = file_headers(lines).select("file_path", "expected_fields")
     data = lines.where(c("line_number") > 1).select(
         "file_path", "line_number", field_count(c("line")).alias("found_fields"), "line")
     return data.join(headers, "file_path").where(
@@ -58,7 +57,7 @@ def _sql_field_count(col: str) -> str:
     so an unquoted field is written as 'empty, or starting with a non-quote')."""
     field = '(?:"(?:[^"]|"")*"|[^,"][^,]*|)'
     return (f"CASE WHEN regexp_full_match({col}, '{field}(?:,{field})*') THEN "
-            f"CAST(len(regexp_extract_all({col}, '(?:^|,){field}')) AS INTEGER) END")
+            f"CAST(len(regexp_extract_all(',' || {col}, ',{field}')) AS INTEGER) END")
 
 
 MALFORMED_FEED_LINES_SQL = f"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from railpulse.functions import calendar as cal
 from railpulse.functions.measures import count_if
-from railpulse.operators.joins import broadcast_if_small
+from railpulse.session import shared_dir
 
 c = F.col
 LATE_MIN = 5
@@ -50,7 +50,7 @@ def target_encode(train: DataFrame, rows: DataFrame, features: list[str],
         stats = train.groupBy(f).agg(
             ((F.sum("label") + F.lit(smoothing * prior)) / (F.count(F.lit(1)) + F.lit(smoothing)))
             .alias(f"_{f}_rate"))
-        out = out.join(broadcast_if_small(stats), out[f].eqNullSafe(stats[f]), "left").drop(stats[f])
+        out = out.join(stats, out[f].eqNullSafe(stats[f]), "left").drop(stats[f])
         rate = F.coalesce(c(f"_{f}_rate"), F.lit(prior))
         out = out.withColumn(f"enc_{f}", F.log(rate / (F.lit(1.0) - rate))).drop(f"_{f}_rate")
     return out
@@ -62,12 +62,12 @@ def delay_risk_model(silver: DataFrame, train_before: date = TRAIN_BEFORE) -> Da
     Trains a logistic regression on target-encoded attributes over stops
     dated before ``train_before`` and scores every stop from that date on.
     """
-    rows = risk_rows(silver)
-    train = rows.where(c("service_date") < F.lit(train_before))
-    score = rows.where(c("service_date") >= F.lit(train_before))
+    shared_dir(silver.sparkSession)
+    rows = risk_rows(silver).checkpoint(eager=True)  # parsed once for all attributes
+    in_past = c("service_date") < F.lit(train_before)
     enc_cols = [f"enc_{f}" for f in RISK_FEATURES]
-    train_enc = target_encode(train, train, RISK_FEATURES)
-    score_enc = target_encode(train, score, RISK_FEATURES)
+    encoded = target_encode(rows.where(in_past), rows, RISK_FEATURES).checkpoint(eager=True)
+    train_enc, score_enc = encoded.where(in_past), encoded.where(~in_past)
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=enc_cols, outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50),
@@ -92,7 +92,8 @@ def station_baseline_risk(silver: DataFrame, train_before: date = TRAIN_BEFORE)
 # ---------------------------------------------------------------- forecast
 
 FORECAST_DAYS = 7
-HISTORY_DAYS = 56
+#: Days after which an observation counts for half.
+HALF_LIFE_DAYS = 28
 
 
 def daily_station_pct(domestic_facts: DataFrame) -> DataFrame:
@@ -104,21 +105,22 @@ def daily_station_pct(domestic_facts: DataFrame) -> DataFrame:
 
 
 def on_time_forecast(daily: DataFrame, days: int = FORECAST_DAYS,
-                     history_days: int = HISTORY_DAYS) -> DataFrame:
-    """Next ``days`` days of on-time percentage per station after its last observed day.
+                     half_life: float = HALF_LIFE_DAYS) -> DataFrame:
+    """Next ``days`` days of on-time percentage per station after the last day in the data.
 
-    The forecast blends the station's recent level (mean of the last
-    ``history_days`` days) with its weekday effect (mean per weekday minus
-    the recent level over the same window), shrunk toward zero when a
-    weekday has few observations.  Everything is per-station aggregation.
+    The forecast blends the station's level with its weekday effect (mean per
+    weekday minus the level), shrunk toward zero when a weekday has few
+    observations.  All history counts, older days for less: an observation
+    loses half its weight every ``half_life`` days.  Everything is per-station aggregation.
     """
-    last = daily.groupBy("station_code").agg(F.max("full_date").alias("last_date"))
-    recent = daily.join(last, "station_code").where(
-        c("full_date") > F.date_sub(c("last_date"), history_days))
-    level = recent.groupBy("station_code", "last_date").agg(
-        F.avg("pct").alias("level"), F.count(F.lit(1)).alias("history_days"))
-    weekday = recent.groupBy("station_code", F.dayofweek("full_date").alias("weekday")).agg(
-        F.avg("pct").alias("wd_mean"), F.count(F.lit(1)).alias("wd_n"))
+    last = daily.agg(F.max("full_date").alias("last_date"))  # one row
+    weighted = daily.crossJoin(F.broadcast(last)).withColumn(
+        "w", F.pow(F.lit(0.5), F.datediff("last_date", "full_date") / F.lit(half_life)))
+    mean = F.sum(c("w") * c("pct")) / F.sum("w")
+    level = weighted.groupBy("station_code", "last_date").agg(
+        mean.alias("level"), F.count(F.lit(1)).alias("history_days"))
+    weekday = weighted.groupBy("station_code", F.dayofweek("full_date").alias("weekday")).agg(
+        mean.alias("wd_mean"), F.count(F.lit(1)).alias("wd_n"))
     horizon = level.select("*", F.explode(F.sequence(F.lit(1), F.lit(days))).alias("horizon")) \
         .withColumn("forecast_date", F.date_add(c("last_date"), c("horizon"))) \
         .withColumn("weekday", F.dayofweek("forecast_date"))

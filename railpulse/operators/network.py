@@ -8,6 +8,8 @@ so a lost executor recomputes at most one round.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +19,6 @@ from railpulse.session import shared_dir
 
 c = F.col
 DAMPING = 0.85
-MAX_ROUNDS = 1000
 
 
 def _materialize(df: DataFrame) -> DataFrame:
@@ -47,7 +48,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     adj = _materialize(undirected_edges(edges))
     labels = _materialize(vertices(edges).select("v", c("v").alias("label")))
-    for _ in range(MAX_ROUNDS):
+    while True:
         via_neighbours = adj.join(labels, adj["src"] == labels["v"]) \
             .select(c("dst").alias("v"), "label")
         step = labels.unionByName(via_neighbours).groupBy("v").agg(F.min("label").alias("label"))
@@ -80,7 +81,7 @@ def hops_from(edges: DataFrame, source: str | DataFrame) -> DataFrame:
     frontier = _materialize(hub.join(verts, hub["hub"] == verts["v"]).select("v", F.lit(0).alias("hops")))
     reached = frontier
     level = 0
-    while frontier.limit(1).count() > 0 and level < MAX_ROUNDS:
+    while frontier.limit(1).count() > 0:
         level += 1
         nxt = frontier.join(adj, frontier["v"] == adj["src"]).select(c("dst").alias("v")).distinct()
         nxt = nxt.join(reached, "v", "left_anti").select("v", F.lit(level).alias("hops"))
@@ -121,7 +122,7 @@ def page_rank(weights: DataFrame, damping: float = DAMPING, tol: float = 1e-12,
     scores = verts.select("v", "dangling", F.lit(1.0 / n).alias("score"))
     dangling_mass = dangling_count / n
     previous = None
-    for round_no in range(1, MAX_ROUNDS + 1):
+    for round_no in count(1):
         base = (1.0 - damping) / n + damping * dangling_mass / n
         flows = scores.join(edges, scores["v"] == edges["src"]).groupBy(c("dst").alias("v")).agg(
             F.sum(c("score") * c("p")).alias("inflow"),

@@ -11,7 +11,6 @@ from railpulse.functions import sqltext as sq
 from railpulse.operators.dimensions import DIM_DATE_SQL, DIM_STATION_SQL
 from railpulse.operators.facts import FACT_STOPS_SQL
 from railpulse.functions.measures import count_if, mean_half_up, on_time_pct, pct
-from railpulse.operators.joins import broadcast_if_small
 from railpulse.operators.silver import run_stamp
 from railpulse.schemas import DAILY_PERFORMANCE_COLUMNS
 
@@ -45,7 +44,7 @@ def join_stations(fact: DataFrame, dim_station: DataFrame, dutch_only: bool = Tr
     """Fact rows with their station's code, name, category and hub flag (Dutch stations
     only by default); a row counts once per matching station row."""
     stations = dim_station.where(F.col("is_dutch")) if dutch_only else dim_station
-    stations = broadcast_if_small(stations.select(
+    stations = (stations.select(
         "station_key", "station_code", "station_name", "station_category", "is_major_hub"))
     return fact.join(stations, "station_key")
 

@@ -23,7 +23,6 @@ from railpulse.operators.dimensions import (
     CALENDAR_END, CALENDAR_START, DIM_DATE_SQL, DIM_STATION_SQL,
 )
 from railpulse.operators.facts import FACT_STOPS_SQL
-from railpulse.operators.joins import broadcast_if_small
 from railpulse.operators.performance import fact_service_date
 from railpulse.operators.silver import SILVER_STOPS_SQL
 from railpulse.operators.stats import rank_quantiles
@@ -153,7 +152,7 @@ def holiday_performance(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
 
 def station_tier_rollup(fact: DataFrame, dim_station: DataFrame) -> DataFrame:
     """Punctuality rolled up from (country, tier) to country to the grand total."""
-    stations = broadcast_if_small(dim_station.select(
+    stations = (dim_station.select(
         "station_key", c("station_code").alias("_code"), "country_name", "station_tier"))
     paired = fact.where(c("station_key") != -1).join(stations, "station_key")
     return paired.rollup("country_name", "station_tier").agg(
@@ -168,7 +167,7 @@ def station_tier_rollup(fact: DataFrame, dim_station: DataFrame) -> DataFrame:
 
 def cross_border_services(fact: DataFrame, dim_station: DataFrame) -> DataFrame:
     """Services calling at stations in two or more countries."""
-    countries = broadcast_if_small(dim_station.select("station_key", "country_name"))
+    countries = dim_station.select("station_key", "country_name")
     paired = fact.where(c("station_key") != -1).join(countries, "station_key")
     per_service = paired.groupBy("service_id").agg(
         F.min(fact_service_date()).alias("service_date"),
@@ -208,8 +207,8 @@ def out_of_calendar_stops(fact: DataFrame, start: date = CALENDAR_START,
 
 def unmatched_station_codes(silver: DataFrame, stations: DataFrame) -> DataFrame:
     """Stop codes matching no station (the fact's key -1), NULL included."""
-    codes = broadcast_if_small(stations.where(c("code").isNotNull()).select("code").distinct())
-    folded = broadcast_if_small(stations.where(c("code").isNotNull())
+    codes = stations.where(c("code").isNotNull()).select("code").distinct()
+    folded = (stations.where(c("code").isNotNull())
                                 .select(F.lower(F.trim("code")).alias("_folded")).distinct())
     per_code = silver.groupBy("stop_station_code").agg(
         n_rows().alias("rows"), F.count_distinct("service_id").alias("services"))
@@ -298,11 +297,12 @@ def approx_delay_percentiles(silver: DataFrame, accuracy: int = 1000) -> DataFra
             c("_q")[1].alias("p90_delay"), c("_q")[2].alias("p99_delay"))
 
 
-def approx_unique_services(silver: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct services per station and month estimated with HyperLogLog++ sketches."""
+def approx_unique_services(silver: DataFrame, lg_size: int = 14) -> DataFrame:
+    """Distinct services per station and month estimated with HyperLogLog sketches,
+    which keep small groups as exact lists."""
     return silver.where(c("stop_station_code").isNotNull()).groupBy(
         "stop_station_code", cal.year_month(c("service_date")).alias("year_month")).agg(
-        n_rows().alias("stops"), F.approx_count_distinct("service_id", rsd).alias("approx_services"))
+        n_rows().alias("stops"), F.hll_sketch_estimate(F.hll_sketch_agg("service_id", lg_size)).alias("approx_services"))
 
 
 def heavy_hitter_delay_stations(silver: DataFrame, top: int = 10) -> DataFrame:
@@ -321,11 +321,13 @@ def heavy_hitter_delay_stations(silver: DataFrame, top: int = 10) -> DataFrame:
 
 
 def stratified_stop_sample(silver: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Bernoulli sample: each row kept independently with ``fraction``, so every
-    operator's share is kept in expectation.  The random stream depends on the
-    seed and the scan's split of the input, so a rerun on the same files gives
-    the same sample."""
-    return silver.where(F.rand(seed) < F.lit(fraction))
+    """Each row is kept with chance ``fraction``, so every operator keeps its share.
+
+    The draw is a hash of the row and the seed: the same rows give the same
+    sample on any cluster, and exact copies of a row stay together.
+    """
+    content = [x for x in silver.columns if x != "silver_processed_timestamp"]
+    return silver.where(F.pmod(F.xxhash64(F.lit(seed), *content), F.lit(1_000_000)) < F.lit(fraction * 1_000_000))
 
 
 FLOAT_NOISE = 1e-9

@@ -12,18 +12,11 @@ from pyspark.sql import functions as F
 from railpulse.functions import sqltext as sq
 from railpulse.functions.measures import count_if, n_rows, pct
 from railpulse.operators.silver import PARSED_STOPS_SELECT, parse_stops
-from railpulse.session import shared_dir
 
 c = F.col
 LATE_THRESHOLD_MIN = 5
 
 
-def delivered_service_ids(raw: DataFrame) -> DataFrame:
-    """The service id of every delivered stop row: per service at least as many
-    rows as current stops, so it bounds service sizes without the merge."""
-    return raw.select(c("service_rdt_id").alias("service_id"))
-
-
 def stop_redelivery_merge(raw: DataFrame) -> DataFrame:
     """Latest delivered version of every stop (upsert of loads in ingest order).
 
@@ -114,30 +107,11 @@ def service_summary_consistency(current: DataFrame) -> DataFrame:
         "fully_cancelled", "feed_partly_cancelled", "cancelled_stops", "feed_values_conflict")
 
 
-# A service with more stops than this is sequenced by range partitioning.
-MAX_SERVICE_STOPS = 1_000_000
-
-
-def sequenced_stops(current: DataFrame, max_service_stops: int = MAX_SERVICE_STOPS,
-                    partitions: int | None = None, sizes: DataFrame | None = None) -> DataFrame:
+def sequenced_stops(current: DataFrame) -> DataFrame:
     """Current stops numbered within their service, with the previous stop's fields.
 
-    A train run calls at tens of stations, so a window per service is
-    small; one aggregate first confirms that no service exceeds
-    ``max_service_stops``.  If one does, the stops are sequenced by range
-    partitioning instead, which spreads that service over several tasks.
-
-    ``sizes`` (rows with a ``service_id`` column) may stand in for the
-    current stops in that check when it has at least as many rows per
-    service, as the delivered rows do: every current stop is the latest
-    delivered row of its stop id.  Counting them is a one-column partial
-    aggregate, whereas counting ``current`` runs the redelivery merge twice.
+    A service is one train run on one date, so its window holds tens of stops.
     """
-    counted = current if sizes is None else sizes
-    biggest = counted.groupBy("service_id").agg(F.count(F.lit(1)).alias("n")) \
-        .agg(F.max("n")).first()[0] or 0
-    if biggest > max_service_stops:
-        return _sequenced_by_range(current, partitions)
     w = Window.partitionBy("service_id").orderBy(*_stop_order())
     return current.select(
         "*",
@@ -149,71 +123,11 @@ def sequenced_stops(current: DataFrame, max_service_stops: int = MAX_SERVICE_STO
     )
 
 
-def _sequenced_by_range(current: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Sequencing for data with an oversized service.
-
-    Rows are range-partitioned on (service, stop order), so even a service
-    with an extreme number of stops is spread over several tasks instead of
-    one.  The range split is sampled, so it is checkpointed once and every
-    later step sees the same partitions.  Numbering and the previous stop
-    are computed within each range partition; a service cut by a partition
-    boundary is repaired from two small tables (the last stop of every
-    partition, and per split service the stops it has in earlier
-    partitions), both broadcast because each boundary splits at most one
-    service.
-    """
-    spark = current.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    t = F.coalesce(c("stop_arrival_time"), c("stop_departure_time"))
-    order = ["service_id", "_no_time", "_t", "stop_id"]
-    ranged = current.select("*", t.isNull().alias("_no_time"), t.alias("_t")) \
-        .repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
-    shared_dir(spark)
-    ranged = ranged.checkpoint(eager=True)
-    within = Window.partitionBy("_pid").orderBy(*order)
-    local = ranged.select(
-        "*",
-        F.row_number().over(within).alias("_pos"),
-        F.row_number().over(Window.partitionBy("_pid", "service_id").orderBy(*order)).alias("_seq"),
-        F.lag("service_id").over(within).alias("_prev_service"),
-        F.lag("stop_station_code").over(within).alias("_prev_code"),
-        F.lag("stop_departure_delay").over(within).alias("_prev_dep_delay"),
-        F.lag("stop_departure_cancelled").over(within).alias("_prev_dep_cancelled"),
-    )
-    # last stop of each partition, handed to the next non-empty partition
-    last = ranged.groupBy("_pid").agg(F.max_by(
-        F.struct(c("service_id").alias("b_service"), c("stop_station_code").alias("b_code"),
-                 c("stop_departure_delay").alias("b_dep_delay"),
-                 c("stop_departure_cancelled").alias("b_dep_cancelled")),
-        F.struct(*order)).alias("b"))
-    boundary = F.broadcast(last.select(
-        "_pid", F.lag("b").over(Window.orderBy("_pid")).alias("b")).select("_pid", "b.*"))
-    # stops a split service has in earlier partitions
-    counts = ranged.groupBy("service_id", "_pid").agg(F.count(F.lit(1)).alias("_n"))
-    split = counts.groupBy("service_id").agg(F.count(F.lit(1)).alias("_parts")).where(c("_parts") > 1)
-    offsets = F.broadcast(counts.join(split, "service_id").select(
-        "service_id", "_pid",
-        (F.sum("_n").over(Window.partitionBy("service_id").orderBy("_pid")) - c("_n")).alias("_offset")))
-    joined = local.join(boundary, "_pid", "left").join(offsets, ["service_id", "_pid"], "left")
-    from_boundary = (c("_pos") == 1) & c("b_service").eqNullSafe(c("service_id"))
-    same_service = c("_prev_service").eqNullSafe(c("service_id"))
-    return joined.select(
-        *[c(x) for x in current.columns],
-        (c("_seq") + F.coalesce(c("_offset"), F.lit(0))).cast("int").alias("stop_seq"),
-        F.when(same_service, c("_prev_code")).when(from_boundary, c("b_code")).alias("prev_station_code"),
-        F.when(same_service, c("_prev_dep_delay")).when(from_boundary, c("b_dep_delay"))
-        .alias("prev_departure_delay"),
-        F.when(same_service, c("_prev_dep_cancelled")).when(from_boundary, c("b_dep_cancelled"))
-        .alias("prev_departure_cancelled"),
-        (same_service | from_boundary).alias("_has_prev"),
-    )
-
-
-def delay_propagation(current: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
+def delay_propagation(current: DataFrame) -> DataFrame:
     """Per stop with a previous call, the delay gained since that call."""
     gained = F.when(~c("stop_arrival_cancelled") & ~c("prev_departure_cancelled"),
                     c("stop_arrival_delay") - c("prev_departure_delay"))
-    return sequenced_stops(current, sizes=sizes).where(c("_has_prev")).select(
+    return sequenced_stops(current).where(c("_has_prev")).select(
         c("service_id").alias("service_rdt_id"), c("stop_id").alias("stop_rdt_id"), "stop_seq",
         "stop_station_code", "prev_station_code",
         c("stop_arrival_delay").alias("arrival_delay"), "prev_departure_delay",
@@ -268,17 +182,17 @@ def train_number_reliability(current: DataFrame) -> DataFrame:
         F.max("_worst").alias("worst_delay"))
 
 
-def station_moves(current: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
+def station_moves(current: DataFrame) -> DataFrame:
     """Consecutive calls of a service at two different, known stations."""
-    return sequenced_stops(current, sizes=sizes).where(
+    return sequenced_stops(current).where(
         c("prev_station_code").isNotNull() & c("stop_station_code").isNotNull()
         & (c("prev_station_code") != c("stop_station_code"))).select(
         "service_id", c("prev_station_code").alias("src"), c("stop_station_code").alias("dst"))
 
 
-def station_network_edges(current: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
+def station_network_edges(current: DataFrame) -> DataFrame:
     """Undirected station pairs served consecutively, with the services using them."""
-    moves = station_moves(current, sizes)
+    moves = station_moves(current)
     return moves.select(F.least("src", "dst").alias("station_a"),
                         F.greatest("src", "dst").alias("station_b"), "service_id") \
         .groupBy("station_a", "station_b").agg(F.count_distinct("service_id").alias("services"))

@@ -79,13 +79,14 @@ def build_dim_date(spark: SparkSession, source_dir: str, target: str | None = No
 
 def build_dim_station(spark: SparkSession, source_dir: str, target: str | None = None,
                       at: datetime | None = None) -> DataFrame:
-    """Station dimension as a full rebuild; repeated codes are logged as a warning."""
+    """Station dimension as a full rebuild; repeated codes are stored as a table of their own."""
     star = StarSchema(spark, source_dir, at)
     out = store(star.dim_station, _target(spark, target, "dim_station"), DIM_STATION_COLUMNS)
     repeated = dimensions.duplicate_station_codes(star.stations).select("station_code")
-    codes = [r.station_code for r in repeated.limit(20).collect()]
-    if codes:
-        log.warning("station codes delivered more than once (first 20): %s", codes)
+    report = scratch_path(spark, "repeated_station_codes")
+    write_parquet(repeated, report)
+    if n := read_parquet(spark, report).count():
+        log.warning("%d station codes were delivered more than once; they are listed in %s", n, report)
     return out
 
 

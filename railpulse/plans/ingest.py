@@ -12,6 +12,9 @@ from railpulse.plans.core import store
 from railpulse.session import scratch_path
 from railpulse.sources import feeds, tables
 
+#: Spark skips files much older than the newest one it has seen; no delivery is too old here.
+FILE_AGE = "36500d"
+
 
 def bronze_services_ingest(spark: SparkSession, csv_path: str, target: str | None = None,
                            at: datetime | None = None) -> DataFrame:
@@ -55,6 +58,7 @@ def incremental_file_ingest(spark: SparkSession, landing: str, bronze_dir: str,
              .schema("path string, modificationTime timestamp, length long, content binary")
              .option("recursiveFileLookup", "true")
              .option("pathGlobFilter", "*.csv*")
+             .option("maxFileAge", FILE_AGE)
              .load(landing).select("path"))
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
@@ -74,5 +78,8 @@ def incremental_file_ingest(spark: SparkSession, landing: str, bronze_dir: str,
 
 
 def read_bronze(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    """The bronze stops table without its batch bookkeeping column."""
-    return spark.read.parquet(bronze_dir).drop("batch_id")
+    """The bronze stops table without its batch bookkeeping column.
+
+    Later batches may have columns that earlier ones lack, so all are merged.
+    """
+    return spark.read.option("mergeSchema", "true").parquet(bronze_dir).drop("batch_id")

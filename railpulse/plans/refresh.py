@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from railpulse.functions import calendar as cal
 from railpulse.operators import dimensions, facts, performance, silver
-from railpulse.operators.joins import broadcast_if_small
 from railpulse.plans.core import (
     CLUSTER_KEY, DAILY_PARTITIONS, FACT_PARTITIONS, SILVER_STOP_PARTITIONS, observed_rule_counts,
 )
@@ -79,18 +78,24 @@ def _build(spark: SparkSession, name: str, source_dir: str, stored, at: datetime
     raise KeyError(name)
 
 
+def version_name(path: str | None) -> str:
+    """Folder name of a version, which sorts by time; empty without one."""
+    return path.rsplit("/", 1)[-1] if path else ""
+
+
 def refresh(spark: SparkSession, source_dir: str, warehouse: str, at: datetime | None = None,
             stop_after: int | None = None) -> DataFrame:
     """Build every silver and gold table in dependency order under ``warehouse``.
 
-    A table whose complete version already exists in ``warehouse`` is kept,
-    so calling this again after a stop resumes with the first unfinished
-    table; a partly written version has no ``_SUCCESS`` marker and is
-    ignored.  Each table is published as a new version only once its write
+    Every run writes new versions of all tables.  Only a run that stopped is
+    resumed: a run ends with the last table, so tables with a complete version
+    newer than that one belong to a run that has not ended, and are kept.  A
+    partly written version has no ``_SUCCESS`` marker and is ignored.  Each table is published as a new version only once its write
     has committed.  Returns one row per table with its row count.
     """
     counts: list[tuple[str, int]] = []
     done = 0
+    ended = version_name(current_version(spark, f"{warehouse}/{REFRESH_ORDER[-1][0]}"))
 
     opened: dict[str, DataFrame] = {}
 
@@ -106,7 +111,7 @@ def refresh(spark: SparkSession, source_dir: str, warehouse: str, at: datetime |
     for name, partition_by, cluster_by in REFRESH_ORDER:
         table_dir = f"{warehouse}/{name}"
         version = current_version(spark, table_dir)
-        if version is None:
+        if version_name(version) <= ended:
             if stop_after is not None and done >= stop_after:
                 raise RefreshStopped(f"stopped before {name}")
             df = _build(spark, name, source_dir, stored, at)
@@ -228,7 +233,7 @@ def compact_table(spark: SparkSession, source: str, target: str, partition_by: l
     Returns rows and files per partition of the copy.
     """
     src = spark.read.parquet(source)
-    sizes = broadcast_if_small(src.groupBy(*partition_by).agg(
+    sizes = (src.groupBy(*partition_by).agg(
         F.ceil(F.count(F.lit(1)) / F.lit(max_rows_per_file)).cast("int").alias("_buckets")))
     keyed = src.join(sizes, partition_by).withColumn(
         "_bucket", (F.rand(seed) * F.col("_buckets")).cast("int"))

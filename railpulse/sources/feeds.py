@@ -2,8 +2,7 @@
 
 Files may be plain or gzip-compressed (Spark picks the codec from the file
 extension; a gzip file is read by one task).  Header layouts differ between
-service files, so files are grouped by their header line and each group is
-scanned with its own column list, then the groups are combined by name.
+service files, so each line is split by its own file's header line.
 Malformed lines are kept with their raw text in ``_corrupt_record``.
 """
 
@@ -12,16 +11,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
+from railpulse.functions.csvline import raw_fields, unquote
 from railpulse.functions.parsing import sanitize_name
 from railpulse.operators.silver import run_stamp
 from railpulse.schemas import RAW_STOP_COLUMNS, RAW_STOP_TYPES, STATIONS_SCHEMA
 
 CORRUPT_COLUMN = "_corrupt_record"
-HEADER_PREFIXES = ("Service:", "Stop:")
 CSV_OPTIONS = {
     "header": "true",
     "mode": "PERMISSIVE",
@@ -55,81 +54,65 @@ def read_services_csv(spark: SparkSession, path: str | Sequence[str],
     return reader.csv(path)
 
 
-def capture_corrupt_records(spark: SparkSession, path: str | Sequence[str],
-                            columns: Sequence[str]) -> DataFrame:
-    """Read ``columns`` as text with a declared corrupt-record column, so a line
-    with too few or too many fields is kept and its raw text recorded."""
-    schema = StructType([StructField(c, StringType()) for c in columns]
-                        + [StructField(CORRUPT_COLUMN, StringType())])
-    return read_services_csv(spark, path, schema)
+def capture_corrupt_records(line: Column, fields: Column, expected: Column) -> Column:
+    """The line's text if its quoting is broken or its field count is not ``expected``."""
+    return F.when(fields.isNull() | (F.size(fields) != expected), line)
 
 
-def header_layouts(spark: SparkSession, path: str | Sequence[str]) -> list[tuple[str, list[str]]]:
-    """Distinct header lines and the files carrying each.
-
-    One text pass keeps only header lines (recognised by their first
-    field); only (header, file) pairs reach the driver - the same paths
-    Spark's file index lists for any scan - never data rows, and no task
-    gathers a layout's files into one group.  Callers that know the layouts
-    (from a delivery manifest) pass them to ``read_evolving_csv`` instead.
-    """
-    lines = spark.read.option("recursiveFileLookup", "true").text(path) \
-        .select("value", F.col("_metadata.file_path").alias("f"))
-    first = F.split("value", ",").getItem(0)
-    headers = lines.where(first.startswith(HEADER_PREFIXES[0]) | first.startswith(HEADER_PREFIXES[1]))
-    by_header: dict[str, list[str]] = {}
-    for row in headers.select("value", "f").distinct().toLocalIterator():
-        by_header.setdefault(row.value, []).append(row.f)
-    return [(h, sorted(files)) for h, files in sorted(by_header.items())]
+def file_headers(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
+    """Line 1 of every file as ``file_name, header``."""
+    lines = spark.read.option("recursiveFileLookup", "true").text(path)
+    return (lines.where(F.col("_metadata.file_block_start") == 0)
+            .select(F.col("_metadata.file_path").alias("file_name"), "value", F.monotonically_increasing_id().alias("n"))
+            .groupBy("file_name").agg(F.min_by("value", "n").alias("header")))
 
 
 def unified_columns(layouts: Sequence[Sequence[str]], documented: Sequence[str]) -> list[str]:
     """Documented columns first, then extra columns in the order first seen."""
-    out = list(documented)
-    for names in layouts:
-        for n in names:
-            if n not in out:
-                out.append(n)
-    return out
+    return list(dict.fromkeys([*documented, *(n for names in layouts for n in names)]))
 
 
 def read_evolving_csv(spark: SparkSession, path: str | Sequence[str],
                       documented: Sequence[str] = RAW_STOP_COLUMNS,
-                      types: dict | None = None, at: datetime | None = None,
-                      layouts: Sequence[tuple[str, Sequence[str]]] | None = None) -> DataFrame:
+                      types: dict | None = None, at: datetime | None = None) -> DataFrame:
     """Combine service files whose headers add, lack or reorder columns, by name.
 
-    Each header layout is scanned with its own text schema (columns in file
-    order plus the corrupt-record column), sanitized, stamped with lineage
-    and cast; the scans are then unioned by name, with NULL for columns a
-    layout lacks.  Type casts use ``try_cast`` so a bad value never fails
-    the load.  Malformed lines keep their text in ``_corrupt_record`` and
-    NULL in every feed column.
+    Each file's own line 1 says which field is which column, whatever its first
+    column is; columns that a file lacks are NULL, as are empty fields, quoted
+    or not.  Only the distinct header layouts reach the driver.  ``try_cast``
+    keeps a bad value from failing the load.  A malformed line keeps its text in
+    ``_corrupt_record`` and has NULL in every feed column.  Blank lines and
+    repeats of the header are no data.
     """
     types = RAW_STOP_TYPES if types is None else types
-    stamp = run_stamp(at)
-    parts, seen = [], []
-    for header, files in (layouts if layouts is not None else header_layouts(spark, path)):
-        names = [sanitize_name(h) for h in header.split(",")]
-        seen.append(names)
-        df = capture_corrupt_records(spark, files, header.split(","))
-        df = sanitize_columns(df).select(
-            "*", F.col("_metadata.file_path").alias("file_name"), stamp.alias("ingest_datetime"))
-        parts.append(df)
-    columns = unified_columns(seen, documented)
-    if not parts:
-        raise FileNotFoundError(f"no service files with a header under {path}")
-    combined = parts[0]
-    for df in parts[1:]:
-        combined = combined.unionByName(df, allowMissingColumns=True)
-    for name in columns:
-        if name not in combined.columns:
-            combined = combined.withColumn(name, F.lit(None).cast("string"))
-    # a malformed line's fields cannot be trusted, so it keeps only its raw text
-    ok = F.col(CORRUPT_COLUMN).isNull()
-    typed = [F.when(ok, F.col(n).try_cast(types[n]) if n in types else F.col(n)).alias(n)
-             for n in columns]
-    return combined.select(*typed, CORRUPT_COLUMN, "file_name", "ingest_datetime")
+    headers = file_headers(spark, path)
+    layouts = sorted(r.header for r in headers.select("header").distinct().collect())
+    if not layouts:
+        raise FileNotFoundError(f"no service files under {path}")
+    names = {header: [sanitize_name(h) for h in header.split(",")] for header in layouts}
+    for header, columns in names.items():
+        if len(set(columns)) != len(columns):
+            raise ValueError(f"column names collide after sanitizing: {header}")
+    columns = unified_columns(list(names.values()), documented)
+
+    # by layout, the place of every unified column among the file's fields
+    places = spark.createDataFrame(
+        [(h, len(own), [own.index(n) if n in own else None for n in columns]) for h, own in names.items()],
+        "header string, expected int, places array<int>")
+    lines = spark.read.option("recursiveFileLookup", "true").text(path).select(
+        F.col("value").alias("line"), F.col("_metadata.file_path").alias("file_name"))
+    parsed = (lines.join(headers.join(F.broadcast(places), "header"), "file_name")
+              .where((F.col("line") != F.col("header")) & (F.col("line") != ""))
+              .withColumn("fields", raw_fields(F.col("line")))
+              .withColumn(CORRUPT_COLUMN, capture_corrupt_records(F.col("line"), F.col("fields"), F.col("expected"))))
+
+    def value(n: int, name: str) -> Column:
+        text = unquote(F.get("fields", F.get("places", F.lit(n))))
+        typed = text.try_cast(types[name]) if name in types else text
+        return F.when(F.col(CORRUPT_COLUMN).isNull(), typed).alias(name)
+
+    return parsed.select(*[value(n, name) for n, name in enumerate(columns)], CORRUPT_COLUMN, "file_name",
+                         run_stamp(at).alias("ingest_datetime"))
 
 
 def read_stations_csv(spark: SparkSession, path: str | Sequence[str],

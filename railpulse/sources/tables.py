@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 TRAIN_STOPS = "train_stops"
 STATIONS = "stations"
@@ -34,18 +33,3 @@ def station_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def feed_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, FEED_LINES)
-
-
-def spread_small_input(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition ``df`` on ``key`` when its scan has fewer splits than cores.
-
-    A delivery small enough to fit one file split would otherwise be parsed
-    by a single task; large inputs already have at least as many splits as
-    cores and are returned unchanged, so no shuffle is added at scale.
-    Filters and column pruning still reach the scan below the exchange.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, F.col(key))

@@ -13,11 +13,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from railpulse.functions import calendar as cal
 from railpulse.functions.measures import count_if, pct
 from railpulse.operators.silver import silver_stops
 from railpulse.plans.core import SILVER_STOP_PARTITIONS
+from railpulse.plans.ingest import FILE_AGE
 from railpulse.plans.storage import path_exists
 from railpulse.schemas import RAW_STOPS_SCHEMA, SILVER_STOP_COLUMNS
 
@@ -28,7 +30,7 @@ SEVERE_DELAY_MIN = 30
 
 def read_loads(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw stop rows as a stream of Parquet files arriving under ``landing``."""
-    reader = spark.readStream.schema(RAW_STOPS_SCHEMA)
+    reader = spark.readStream.schema(RAW_STOPS_SCHEMA).option("maxFileAge", FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(landing)
@@ -155,15 +157,18 @@ def stream_severe_delay_alerts(spark: SparkSession, landing: str, target: str, c
         ~c("stop_arrival_cancelled") & (c("stop_arrival_delay") > threshold)) \
         .select(*[c(x) for x in ALERT_COLUMNS[:-1]], c("bronze_ingest_timestamp").alias("ingest_datetime"))
 
+    # a load without severe delays leaves a table without files, which has no schema of its own
+    alerts = StructType([*qualifying.schema, StructField("batch_id", LongType())])
+
     def raise_alerts(batch: DataFrame, batch_id: int) -> None:
         spark_b = batch.sparkSession
         first = batch.groupBy("stop_id").agg(
             F.min_by(F.struct(*ALERT_COLUMNS), c("ingest_datetime")).alias("a")).select("a.*")
         if path_exists(spark_b, target):
-            earlier = spark_b.read.parquet(target).where(c("batch_id") < batch_id).select("stop_id")
+            earlier = spark_b.read.schema(alerts).parquet(target).where(c("batch_id") < batch_id).select("stop_id")
             first = first.join(earlier, "stop_id", "left_anti")
         first.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite") \
             .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(target)
 
     _run(qualifying.writeStream.foreachBatch(raise_alerts), checkpoint, trigger)
-    return spark.read.parquet(target).select(*ALERT_COLUMNS)
+    return spark.read.schema(alerts).parquet(target).select(*ALERT_COLUMNS)

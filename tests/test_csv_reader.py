@@ -66,3 +66,12 @@ def test_sanitize_rejects_collisions(spark):
     except ValueError:
         return
     raise AssertionError("colliding names were accepted")
+
+
+def test_no_line_or_column_is_lost(spark):
+    root = scratch_path(spark, "csv-reader").replace("file:", "")
+    # made-up files: a new first column, an open quote in the last field, a quoted empty field
+    _write(f"{root}/new.csv", ["Batch,Service:RDT-ID,Stop:Station name", 'b1,5,""', 'b2,6,"open', "b3,7,x"])
+    rows = {r.batch: r for r in feeds.read_evolving_csv(spark, root).collect()}
+    assert rows["b1"].service_rdt_id == 5 and rows["b1"].stop_station_name is None
+    assert rows["b3"].stop_station_name == "x" and rows[None]._corrupt_record == 'b2,6,"open'

@@ -23,3 +23,12 @@ def test_field_rules(spark):
 def test_malformed_lines_and_header_drift(spark, odd):
     assert_same(ingest.malformed_feed_lines(spark, odd), odd, feedlines.MALFORMED_FEED_LINES_SQL)
     assert_same(ingest.header_drift_report(spark, odd), odd, feedlines.HEADER_DRIFT_REPORT_SQL)
+
+
+def test_long_lines_need_no_deep_stack(spark):
+    from railpulse.functions.csvline import field_count
+    from pyspark.sql import functions as F
+
+    long_lines = ['"' + "x" * 100_000 + '",1', "," * 100_000, '"' + '""' * 50_000 + '"', '"' + "y" * 100_000]
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(long_lines)], "n int, line string")
+    assert {r.n: r.c for r in df.select("n", field_count(F.col("line")).alias("c")).collect()} == {0: 2, 1: 100_001, 2: 1, 3: None}

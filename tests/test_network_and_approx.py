@@ -166,7 +166,7 @@ def test_graph_queries_match_recursive_sql(spark, odd):
                 reports.HEAVY_HITTER_DELAY_STATIONS_SQL)
 
 
-def test_sequencing_splits_a_hot_service(spark):
+def test_stops_are_numbered_within_their_service(spark):
     from datetime import datetime, timedelta
     from pyspark.sql import Window
     from pyspark.sql import functions as F
@@ -180,7 +180,7 @@ def test_sequencing_splits_a_hot_service(spark):
                                 "stop_arrival_time timestamp, stop_departure_delay int, "
                                 "stop_departure_cancelled boolean") \
         .withColumn("stop_departure_time", F.col("stop_arrival_time"))
-    got = services.sequenced_stops(cur, max_service_stops=100, partitions=7)
+    got = services.sequenced_stops(cur)
     order = [F.coalesce("stop_arrival_time", "stop_departure_time").asc_nulls_last(), F.col("stop_id")]
     w = Window.partitionBy("service_id").orderBy(*order)
     want = cur.select("stop_id", F.row_number().over(w).alias("seq"),

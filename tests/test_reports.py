@@ -76,16 +76,3 @@ def test_upserting_loads_in_order_equals_one_merge(spark, odd):
     expected = Counter(rows_of_spark(whole, cols))
     assert Counter(rows_of_spark(current, cols)) == expected
     assert Counter(rows_of_spark(replayed, cols)) == expected
-
-
-def test_delivered_rows_bound_service_sizes(spark, odd):
-    from pyspark.sql import functions as F
-
-    from railpulse.sources import tables
-    raw = tables.train_stops(spark, odd)
-    exact = services.current_stops(raw).groupBy("service_id").agg(F.count(F.lit(1)).alias("n"))
-    bound = services.delivered_service_ids(raw).groupBy(F.col("service_id").alias("s")) \
-        .agg(F.count(F.lit(1)).alias("b"))
-    joined = exact.join(bound, exact["service_id"].eqNullSafe(bound["s"]), "left")
-    assert joined.count() == exact.count()
-    assert joined.where(F.col("b").isNull() | (F.col("n") > F.col("b"))).count() == 0

@@ -38,6 +38,23 @@ def test_full_refresh_writes_ten_tables_twice_alike(spark, odd):
                       refresh.stored_table(spark, again, "daily_station_performance"))
 
 
+def test_a_second_refresh_rebuilds_and_a_stopped_one_resumes(spark, sf0001, odd):
+    warehouse = scratch_path(spark, "warehouse-test")
+
+    def counts(df):
+        return {r.table_name: r.row_count for r in df.collect()}
+
+    first = counts(refresh.refresh(spark, sf0001, warehouse))
+    try:
+        refresh.refresh(spark, odd, warehouse, stop_after=2)
+    except refresh.RefreshStopped:
+        pass
+    kept = refresh.current_version(spark, f"{warehouse}/silver_stops")
+    second = counts(refresh.refresh(spark, odd, warehouse))
+    assert refresh.current_version(spark, f"{warehouse}/silver_stops") == kept
+    assert second["fact_stops"] == StarSchema(spark, odd).fact_stops.count() != first["fact_stops"]
+
+
 def test_fact_files_are_ordered_by_station(spark, sf0001):
     fact = core.build_fact_stops(spark, sf0001)
     rows = fact.select("station_key", F.col("_metadata.file_path").alias("f"),
