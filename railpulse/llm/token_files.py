@@ -68,9 +68,9 @@ ARROW_SCHEMA = pa.schema({
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Rows ``doc_id, start, ids`` of the files under ``path``.
+    """Rows ``doc_id, start, ids, ids_crc32`` of the files under ``path``.
 
-    ``start`` counts the ids of all documents before this one.  It comes from the
+    The checksum is that of the ids as little-endian 32-bit numbers.  ``start`` counts the ids of all documents before this one.  It comes from the
     runs' sizes, which are read without their blocks.
     """
     files = spark.read.schema(FILE_SCHEMA).parquet(path)
@@ -89,25 +89,21 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 ids = decode_blocks(value["blocks"].as_py())
                 lengths = value["lengths"].values.to_numpy()
                 bounds = np.append(0, np.cumsum(lengths))
-                n = len(lengths)
+                n, plain = len(lengths), memoryview(ids.astype("<u4").tobytes())
+                sums = [zlib.crc32(plain[4 * a:4 * b]) for a, b in zip(bounds, bounds[1:])]
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.full(n, value["part"].as_py()), pa.int32()), pa.array(np.full(n, value["run"].as_py()), pa.int32()),
                     value["doc_ids"].values, pa.array(bounds[:-1]),
-                    pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))],
-                    names=["part", "run", "doc_id", "at", "ids"])
+                    pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32())),
+                    pa.array(sums, pa.int64())], names=["part", "run", "doc_id", "at", "ids", "ids_crc32"])
 
-    decoded = files.mapInArrow(run, "part int, run int, doc_id long, at long, ids array<int>")
-    return decoded.join(F.broadcast(starts), ["part", "run"]).select("doc_id", (F.col("at") + F.col("before")).alias("start"), "ids")
+    decoded = files.mapInArrow(run, "part int, run int, doc_id long, at long, ids array<int>, ids_crc32 long")
+    return decoded.join(F.broadcast(starts), ["part", "run"]).select("doc_id", (F.col("at") + F.col("before")).alias("start"), "ids", "ids_crc32")
 
 
 def token_file_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Place, length and checksum of every document in the stored stream of ids."""
     path = scratch_path(spark, "token-ids")
     write_token_files(documents(spark, source_dir), path, read_vocabulary(VOCABULARY))
-
-    @F.pandas_udf("long")
-    def checksum(ids):
-        return ids.map(lambda x: zlib.crc32(x.astype("<u4").tobytes()))
-
     return read_token_files(spark, path).select(
-        "doc_id", "start", F.size("ids").cast("bigint").alias("n_tokens"), checksum("ids").alias("ids_crc32"))
+        "doc_id", "start", F.size("ids").cast("bigint").alias("n_tokens"), "ids_crc32")

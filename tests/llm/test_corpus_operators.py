@@ -51,7 +51,7 @@ def test_token_files_round_trip(spark, odd_documents):
     for doc in odd_documents.orderBy("doc_id").collect():
         ids = tokenizer.encode(doc.text or "", add_special_tokens=False).ids + [0]
         assert rows[doc.doc_id].ids == ids and rows[doc.doc_id].start == start
-        assert zlib.crc32(np.array(ids, "<u4").tobytes()) == zlib.crc32(np.array(rows[doc.doc_id].ids, "<u4").tobytes())
+        assert zlib.crc32(np.array(ids, "<u4").tobytes()) == rows[doc.doc_id].ids_crc32
         start += len(ids)
 
 
