@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railpulse.operators import network, performance, quality, reports, services
+from railpulse.operators import disruptions, network, performance, quality, reports, services, snapshots
 from railpulse.plans.star import StarSchema
+from railpulse.sources import tables
 
 
 def _star(spark: SparkSession, source_dir: str) -> StarSchema:
@@ -205,6 +206,32 @@ def station_network_edges(spark: SparkSession, source_dir: str) -> DataFrame:
     return services.station_network_edges(_current(spark, source_dir, services.SEQUENCE_RAW_COLUMNS))
 
 
+# disruptions and what changed later
+def disruption_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return disruptions.disruption_episodes(_current(spark, source_dir, disruptions.DISRUPTION_RAW_COLUMNS))
+
+
+def connection_reliability(spark: SparkSession, source_dir: str) -> DataFrame:
+    return disruptions.connection_reliability(
+        tables.planned_transfers(spark, source_dir),
+        _current(spark, source_dir, disruptions.FEEDER_RAW_COLUMNS), _star(spark, source_dir).dim_station)
+
+
+def on_time_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    return disruptions.on_time_restatement(_star(spark, source_dir).train_stops)
+
+
+def historic_category_punctuality(spark: SparkSession, source_dir: str) -> DataFrame:
+    return disruptions.historic_category_punctuality(
+        _star(spark, source_dir).silver_stops,
+        snapshots.station_history_runs(tables.station_snapshots(spark, source_dir)))
+
+
+def station_code_repair(spark: SparkSession, source_dir: str) -> DataFrame:
+    star = _star(spark, source_dir)
+    return disruptions.station_code_repair(star.silver_stops, star.dim_station)
+
+
 # network analysis
 def network_components(spark: SparkSession, source_dir: str) -> DataFrame:
     return network.connected_components(station_network_edges(spark, source_dir))
@@ -228,8 +255,6 @@ def station_centrality(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # station deliveries over time
 def station_changes(spark: SparkSession, source_dir: str) -> DataFrame:
-    from railpulse.operators import snapshots
-    from railpulse.sources import tables
     return snapshots.station_changes(tables.station_snapshots(spark, source_dir))
 
 
@@ -239,10 +264,8 @@ def station_history(spark: SparkSession, source_dir: str, target: str | None = N
     Each merge result is written as a new version of the table, so a stopped
     run keeps the history of the deliveries merged so far.
     """
-    from railpulse.operators import snapshots
     from railpulse.plans.storage import publish_table, read_parquet
     from railpulse.session import scratch_path
-    from railpulse.sources import tables
     snaps = tables.station_snapshots(spark, source_dir)
     table_dir = target or scratch_path(spark, "station_history")
     dates = [r.snapshot_date for r in

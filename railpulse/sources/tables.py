@@ -8,6 +8,7 @@ TRAIN_STOPS = "train_stops"
 STATIONS = "stations"
 STATION_SNAPSHOTS = "station_snapshots"
 FEED_LINES = "feed_lines"
+PLANNED_TRANSFERS = "planned_transfers"
 
 
 def table_path(source_dir: str, name: str) -> str:
@@ -33,3 +34,7 @@ def station_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def feed_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, FEED_LINES)
+
+
+def planned_transfers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_table(spark, source_dir, PLANNED_TRANSFERS)

@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["train_stops", "stations", "station_snapshots", "feed_lines"]
+TABLES = ["train_stops", "stations", "station_snapshots", "feed_lines", "planned_transfers"]
 
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from railpulse.operators import performance, quality, reports, services
+from railpulse.operators import disruptions, performance, quality, reports, services
 from railpulse.plans import reports as jobs
 from tests.compare import assert_same
 
@@ -47,6 +47,11 @@ CASES = [
     ("train_number_reliability", services.TRAIN_NUMBER_RELIABILITY_SQL),
     ("station_network_edges", services.STATION_NETWORK_EDGES_SQL),
     ("platform_occupancy_conflicts", services.PLATFORM_OCCUPANCY_CONFLICTS_SQL),
+    ("disruption_episodes", disruptions.DISRUPTION_EPISODES_SQL),
+    ("connection_reliability", disruptions.CONNECTION_RELIABILITY_SQL),
+    ("on_time_restatement", disruptions.ON_TIME_RESTATEMENT_SQL),
+    ("historic_category_punctuality", disruptions.HISTORIC_CATEGORY_PUNCTUALITY_SQL),
+    ("station_code_repair", disruptions.STATION_CODE_REPAIR_SQL),
 ]
 
 
