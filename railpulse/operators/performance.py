@@ -59,31 +59,29 @@ def _either_cancelled() -> Column:
     return F.col("stop_arrival_cancelled") | F.col("stop_departure_cancelled")
 
 
-def punctuality_measures() -> list[Column]:
-    """The 23 station-day measures, evaluated together in one aggregate."""
+def punctuality_measures() -> dict[str, Column]:
+    """Counts of a station day by name; a station delivered twice doubles them."""
     c = F.col
-    arr_q = F.percentile_approx("stop_arrival_delay", [MEDIAN, P95], PERCENTILE_ACCURACY)
-    dep_q = F.percentile_approx("stop_departure_delay", [MEDIAN, P95], PERCENTILE_ACCURACY)
-    return [
-        F.count(F.lit(1)).alias("total_stops"),
-        F.count_distinct("service_id").alias("unique_services"),
-        F.count("stop_arrival_time").alias("arrival_count"),
-        count_if(c("is_on_time_arrival")).alias("on_time_arrivals"),
-        count_if(~c("is_on_time_arrival")).alias("delayed_arrivals"),
-        count_if(c("stop_arrival_cancelled")).alias("cancelled_arrivals"),
-        mean_half_up(c("stop_arrival_delay")).alias("avg_arrival_delay_min"),
-        F.max("stop_arrival_delay").alias("max_arrival_delay_min"),
-        arr_q.alias("_arr_q"),
-        F.count("stop_departure_time").alias("departure_count"),
-        count_if(c("is_on_time_departure")).alias("on_time_departures"),
-        count_if(~c("is_on_time_departure")).alias("delayed_departures"),
-        count_if(c("stop_departure_cancelled")).alias("cancelled_departures"),
-        mean_half_up(c("stop_departure_delay")).alias("avg_departure_delay_min"),
-        F.max("stop_departure_delay").alias("max_departure_delay_min"),
-        dep_q.alias("_dep_q"),
-        count_if(c("stop_platform_changed")).alias("platform_changes"),
-        count_if(_either_cancelled()).alias("_cancelled_stops"),
-    ]
+    return {
+        "total_stops": F.count(F.lit(1)),
+        "arrival_count": F.count("stop_arrival_time"),
+        "on_time_arrivals": count_if(c("is_on_time_arrival")),
+        "delayed_arrivals": count_if(~c("is_on_time_arrival")),
+        "cancelled_arrivals": count_if(c("stop_arrival_cancelled")),
+        "departure_count": F.count("stop_departure_time"),
+        "on_time_departures": count_if(c("is_on_time_departure")),
+        "delayed_departures": count_if(~c("is_on_time_departure")),
+        "cancelled_departures": count_if(c("stop_departure_cancelled")),
+        "platform_changes": count_if(c("stop_platform_changed")),
+        "_cancelled_stops": count_if(_either_cancelled()),
+    }
+
+
+def delay_measures(event: str) -> list[Column]:
+    """Mean, greatest, median and 95th percentile delay of arrivals or departures."""
+    delay = F.col(f"stop_{event}_delay")
+    return [mean_half_up(delay).alias(f"avg_{event}_delay_min"), F.max(delay).alias(f"max_{event}_delay_min"),
+            F.percentile_approx(delay, [MEDIAN, P95], PERCENTILE_ACCURACY).alias(f"_{event}_q")]
 
 
 def daily_station_performance(fact: DataFrame, dim_date: DataFrame, dim_station: DataFrame,
@@ -91,34 +89,35 @@ def daily_station_performance(fact: DataFrame, dim_date: DataFrame, dim_station:
     """Per Dutch station and calendar day: volumes, punctuality, delays, cancellations
     and platform changes.
 
-    All measures come from one ``groupBy().agg()`` so Spark plans a single
-    partial/final aggregation pair (plus the distinct-service expansion).
+    Stops are aggregated by day and station key alone, and their distinct
+    services in a narrow aggregate of their own, so no percentile sketch is
+    kept per service.  Attributes join the finished days.  Station rows alike
+    in every shown attribute count as copies, which multiply a day's counts.
     """
     c = F.col
-    keys = ["date_key", "station_key", "year_month", "full_date", "year", "month", "day_name",
-            "is_weekend", "station_code", "station_name", "station_category", "is_major_hub"]
-    grouped = domestic_station_facts(fact, dim_date, dim_station).groupBy(*keys) \
-        .agg(*punctuality_measures())
-    return grouped.select(
-        *keys,
-        "total_stops", "unique_services", "arrival_count", "on_time_arrivals",
-        "delayed_arrivals", "cancelled_arrivals", "avg_arrival_delay_min",
-        "max_arrival_delay_min",
-        c("_arr_q")[0].alias("median_arrival_delay_min"),
-        c("_arr_q")[1].alias("p95_arrival_delay_min"),
-        "departure_count", "on_time_departures", "delayed_departures",
-        "cancelled_departures", "avg_departure_delay_min", "max_departure_delay_min",
-        c("_dep_q")[0].alias("median_departure_delay_min"),
-        c("_dep_q")[1].alias("p95_departure_delay_min"),
-        "platform_changes",
-        on_time_pct(c("on_time_arrivals"), c("arrival_count"), c("cancelled_arrivals"))
-        .alias("arrival_on_time_pct"),
-        on_time_pct(c("on_time_departures"), c("departure_count"), c("cancelled_departures"))
-        .alias("departure_on_time_pct"),
-        pct(c("_cancelled_stops"), c("total_stops")).alias("cancellation_rate_pct"),
-        pct(c("platform_changes"), c("total_stops")).alias("platform_change_rate_pct"),
-        run_stamp(at).alias("_processed_at"),
-    ).select(DAILY_PERFORMANCE_COLUMNS)
+    keys = ["date_key", "station_key"]
+    counts = punctuality_measures()
+    days = fact.groupBy(*keys).agg(*[value.alias(name) for name, value in counts.items()],
+                                   *delay_measures("arrival"), *delay_measures("departure"))
+    services = fact.select(*keys, "service_id").distinct().groupBy(*keys) \
+        .agg(F.count("service_id").alias("unique_services"))
+    stations = dim_station.where("is_dutch").groupBy(
+        "station_key", "station_code", "station_name", "station_category", "is_major_hub") \
+        .agg(F.count(F.lit(1)).alias("_copies"))
+    table = join_calendar(days.join(services, keys), dim_date).join(stations, "station_key") \
+        .withColumns({name: c(name) * c("_copies") for name in counts})
+    return table.withColumns({
+        "median_arrival_delay_min": c("_arrival_q")[0],
+        "p95_arrival_delay_min": c("_arrival_q")[1],
+        "median_departure_delay_min": c("_departure_q")[0],
+        "p95_departure_delay_min": c("_departure_q")[1],
+        "arrival_on_time_pct": on_time_pct(c("on_time_arrivals"), c("arrival_count"), c("cancelled_arrivals")),
+        "departure_on_time_pct": on_time_pct(c("on_time_departures"), c("departure_count"),
+                                             c("cancelled_departures")),
+        "cancellation_rate_pct": pct(c("_cancelled_stops"), c("total_stops")),
+        "platform_change_rate_pct": pct(c("platform_changes"), c("total_stops")),
+        "_processed_at": run_stamp(at),
+    }).select(DAILY_PERFORMANCE_COLUMNS)
 
 
 def monthly_station_performance(fact: DataFrame, dim_date: DataFrame,

@@ -130,7 +130,7 @@ def daily_station_performance(spark: SparkSession, source_dir: str,
                               at: datetime | None = None) -> DataFrame:
     """The daily station table as a lazy DataFrame (not stored)."""
     star = StarSchema(spark, source_dir, at)
-    return performance.daily_station_performance(star.fact_stops, star.dim_date,
+    return performance.daily_station_performance(star.calendar_fact_stops, star.dim_date,
                                                  star.dim_station, at)
 
 

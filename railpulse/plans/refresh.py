@@ -58,12 +58,13 @@ class RefreshStopped(RuntimeError):
     """Raised when a refresh is told to stop after a number of tables."""
 
 
-def _build(spark: SparkSession, name: str, source_dir: str, stored, at: datetime | None) -> DataFrame:
+def _build(spark: SparkSession, name: str, stops: DataFrame, stations: DataFrame, stored,
+           at: datetime | None) -> DataFrame:
     """The DataFrame of table ``name``, reading only inputs and tables stored before it."""
     if name == "silver_stops":
-        return silver.silver_stops(tables.train_stops(spark, source_dir), at)
+        return silver.silver_stops(stops, at)
     if name == "silver_stations":
-        return silver.silver_stations(silver.bronze_stations(tables.stations(spark, source_dir), at), at)
+        return silver.silver_stations(stations, at)
     if name == "dim_date":
         return dimensions.dim_date(spark)
     if name == "dim_station":
@@ -85,14 +86,24 @@ def version_name(path: str | None) -> str:
 
 def refresh(spark: SparkSession, source_dir: str, warehouse: str, at: datetime | None = None,
             stop_after: int | None = None) -> DataFrame:
-    """Build every silver and gold table in dependency order under ``warehouse``.
+    """Build every silver and gold table from the delivered tables under ``source_dir``."""
+    stations = silver.bronze_stations(tables.stations(spark, source_dir), at)
+    return refresh_tables(tables.train_stops(spark, source_dir), stations, warehouse, at, stop_after)
+
+
+def refresh_tables(stops: DataFrame, stations: DataFrame, warehouse: str, at: datetime | None = None,
+                   stop_after: int | None = None, resume: bool = True) -> DataFrame:
+    """Build every silver and gold table in dependency order under ``warehouse``
+    from bronze stops and stations.
 
     Every run writes new versions of all tables.  Only a run that stopped is
     resumed: a run ends with the last table, so tables with a complete version
     newer than that one belong to a run that has not ended, and are kept.  A
-    partly written version has no ``_SUCCESS`` marker and is ignored.  Each table is published as a new version only once its write
-    has committed.  Returns one row per table with its row count.
+    partly written version has no ``_SUCCESS`` marker and is ignored.  Each table
+    is published as a new version only once its write has committed.  Without
+    ``resume`` every table is built, as new inputs require.  Returns one row per table with its row count.
     """
+    spark = stops.sparkSession
     counts: list[tuple[str, int]] = []
     done = 0
     ended = version_name(current_version(spark, f"{warehouse}/{REFRESH_ORDER[-1][0]}"))
@@ -111,10 +122,10 @@ def refresh(spark: SparkSession, source_dir: str, warehouse: str, at: datetime |
     for name, partition_by, cluster_by in REFRESH_ORDER:
         table_dir = f"{warehouse}/{name}"
         version = current_version(spark, table_dir)
-        if version_name(version) <= ended:
+        if not resume or version_name(version) <= ended:
             if stop_after is not None and done >= stop_after:
                 raise RefreshStopped(f"stopped before {name}")
-            df = _build(spark, name, source_dir, stored, at)
+            df = _build(spark, name, stops, stations, stored, at)
             obs = Observation(f"rows_{name}")
             df = df.observe(obs, F.count(F.lit(1)).alias("rows"))
             if name == "silver_stops":

@@ -35,7 +35,7 @@ def kpi_peak_hours(spark: SparkSession, source_dir: str) -> DataFrame:
 # station performance over time
 def monthly_station_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     star = _star(spark, source_dir)
-    return performance.monthly_station_performance(star.fact_stops, star.dim_date, star.dim_station)
+    return performance.monthly_station_performance(star.calendar_fact_stops, star.dim_date, star.dim_station)
 
 
 def month_over_month_change(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -289,5 +289,5 @@ def daily_on_time_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Seven-day on-time forecast per Dutch station from its daily history in the calendar."""
     from railpulse.operators import models
     star = _star(spark, source_dir)
-    facts = performance.domestic_station_facts(star.fact_stops, star.dim_date, star.dim_station)
+    facts = performance.domestic_station_facts(star.calendar_fact_stops, star.dim_date, star.dim_station)
     return models.on_time_forecast(models.daily_station_pct(facts))

@@ -6,6 +6,7 @@ from datetime import date, datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from railpulse.operators import dimensions, facts, silver
 from railpulse.operators.dimensions import CALENDAR_END, CALENDAR_START
@@ -55,3 +56,10 @@ class StarSchema:
     @cached_property
     def fact_stops(self) -> DataFrame:
         return facts.fact_stops(self.silver_stops, self.dim_station, self.at)
+
+    @cached_property
+    def calendar_fact_stops(self) -> DataFrame:
+        """The stop fact on calendar days; the range of service dates reaches the scan."""
+        days = self.silver_stops.where(
+            F.col("service_date").between(F.lit(self.calendar_start), F.lit(self.calendar_end)))
+        return facts.fact_stops(days, self.dim_station, self.at)

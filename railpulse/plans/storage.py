@@ -131,8 +131,15 @@ def partition_file_counts(spark: SparkSession, path: str,
 def register_table(spark: SparkSession, name: str, path: str, comment: str | None = None,
                    properties: dict[str, str] | None = None) -> DataFrame:
     """Name a stored Parquet table in the session catalog, with a comment and tags
-    (for example ``layer``, ``quality`` or ``source_format``), and return it."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    (for example ``layer``, ``quality`` or ``source_format``), and return it.
+
+    An earlier name for stored files is replaced and its files stay; a table
+    whose files belong to the catalog is left alone and is an error.
+    """
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType == "MANAGED":
+            raise ValueError(f"{name} is a table with files of its own")
+        spark.sql(f"DROP TABLE {name}")
     clauses = [f"CREATE TABLE {name} USING parquet LOCATION '{path}'"]
     if comment:
         clauses.append("COMMENT '" + comment.replace("'", "\\'") + "'")

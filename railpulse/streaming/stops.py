@@ -55,32 +55,31 @@ def stream_stop_ingest(spark: SparkSession, landing: str, target: str, checkpoin
     return spark.read.parquet(target).select(*SILVER_STOP_COLUMNS)
 
 
-def upsert_updates(target: str, keys: Sequence[str], partition_by: str):
-    """foreachBatch sink merging update-mode aggregates into a table partitioned by
-    ``partition_by``: touched partitions are rewritten with their other keys kept.
+def batch_partition(df: DataFrame, batch_id: int, target: str) -> None:
+    """Write a micro-batch's rows as its own partition; a replayed batch replaces it."""
+    df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(target)
 
-    The merged rows are checkpointed before the overwrite so the partitions
-    being replaced are not read while they are written.  A replayed batch
-    carries the same values, so replaying leaves the same table.
+
+def with_batch_id(schema: StructType) -> StructType:
+    return StructType([*schema, StructField("batch_id", LongType())])
+
+
+def add_up_batches(rows: DataFrame, keys: Sequence[str], counts: dict[str, Column], target: str,
+                   checkpoint: str, trigger: dict | None = None) -> DataFrame:
+    """Keep ``counts`` of a stream per ``keys``, as sums over its micro-batches.
+
+    Each batch adds its own counts as a partition of ``target``.  Counts are
+    sums, so no state has to be kept for any day, old partitions are never
+    rewritten, and a crash during a write can lose nothing.
     """
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        updates = batch.persist()
-        try:
-            if updates.limit(1).count() == 0:
-                return
-            merged = updates
-            if path_exists(spark, target):
-                touched = [r[0] for r in updates.select(partition_by).distinct().collect()]
-                old = spark.read.parquet(target).where(c(partition_by).isin(touched))
-                cond = [old[k].eqNullSafe(updates[k]) for k in keys]
-                merged = old.join(updates, cond, "left_anti").unionByName(updates)
-            merged = merged.checkpoint(eager=True)
-            merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-                .partitionBy(partition_by).parquet(target)
-        finally:
-            updates.unpersist()
-    return merge
+    def summarise(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(*keys).agg(*[value.alias(name) for name, value in counts.items()])
+
+    _run(rows.writeStream.foreachBatch(lambda batch, n: batch_partition(summarise(batch), n, target)),
+         checkpoint, trigger)
+    stored = rows.sparkSession.read.schema(with_batch_id(summarise(rows).schema)).parquet(target)
+    return stored.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in counts])
 
 
 def timely(service_date: Column, ingest: Column, days: int = LATENESS_DAYS) -> Column:
@@ -93,28 +92,19 @@ def stream_daily_station_counts(spark: SparkSession, landing: str, target: str,
     """Running station-day punctuality counts that accept rows up to three days late.
 
     A row loaded after its day's limit is counted in ``late_rows`` only, so
-    a day's punctuality counts are final once its limit has passed.  The
-    streaming aggregate keeps its counts in the state store (restored from
-    the checkpoint on restart) and emits changed groups in update mode.
+    a day's punctuality counts are final once its limit has passed.
     """
     rows = silver_stops(read_loads(spark, landing)).withColumn(
         "_timely", timely(c("service_date"), c("bronze_ingest_timestamp")))
     t = c("_timely")
-    counts = rows.groupBy("service_date", "stop_station_code").agg(
-        count_if(t).alias("total_stops"),
-        count_if(t & c("stop_arrival_time").isNotNull()).alias("arrival_count"),
-        count_if(t & c("is_on_time_arrival")).alias("on_time_arrivals"),
-        count_if(t & c("stop_arrival_cancelled")).alias("cancelled_arrivals"),
-        count_if(~t).alias("late_rows"),
-    )
-    _run(counts.writeStream.outputMode("update")
-         .foreachBatch(upsert_updates(target, ["service_date", "stop_station_code"], "service_date")),
-         checkpoint, trigger)
-    return read_daily_station_counts(spark, target)
-
-
-def read_daily_station_counts(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).where(c("total_stops") + c("late_rows") > 0).select(
+    totals = add_up_batches(rows, ["service_date", "stop_station_code"], {
+        "total_stops": count_if(t),
+        "arrival_count": count_if(t & c("stop_arrival_time").isNotNull()),
+        "on_time_arrivals": count_if(t & c("is_on_time_arrival")),
+        "cancelled_arrivals": count_if(t & c("stop_arrival_cancelled")),
+        "late_rows": count_if(~t),
+    }, target, checkpoint, trigger)
+    return totals.select(
         "service_date", "stop_station_code", "total_stops", "arrival_count", "on_time_arrivals",
         "cancelled_arrivals",
         pct(c("on_time_arrivals"), c("arrival_count") - c("cancelled_arrivals")).alias("arrival_on_time_pct"),
@@ -124,17 +114,13 @@ def read_daily_station_counts(spark: SparkSession, target: str) -> DataFrame:
 def stream_company_daily_on_time(spark: SparkSession, landing: str, target: str, checkpoint: str,
                                  trigger: dict | None = None) -> DataFrame:
     """Running daily on-time arrival share per operator, updated as loads arrive."""
-    rows = silver_stops(read_loads(spark, landing))
-    counts = rows.groupBy("service_date", "service_company").agg(
-        F.count(F.lit(1)).alias("stops"),
-        count_if(c("is_on_time_arrival")).alias("on_time_arrivals"),
-        count_if(c("stop_arrival_cancelled")).alias("cancelled_arrivals"),
-        F.count("stop_arrival_time").alias("_arrivals"),
-    )
-    _run(counts.writeStream.outputMode("update")
-         .foreachBatch(upsert_updates(target, ["service_date", "service_company"], "service_date")),
-         checkpoint, trigger)
-    return spark.read.parquet(target).select(
+    totals = add_up_batches(silver_stops(read_loads(spark, landing)), ["service_date", "service_company"], {
+        "stops": F.count(F.lit(1)),
+        "on_time_arrivals": count_if(c("is_on_time_arrival")),
+        "cancelled_arrivals": count_if(c("stop_arrival_cancelled")),
+        "_arrivals": F.count("stop_arrival_time"),
+    }, target, checkpoint, trigger)
+    return totals.select(
         "service_date", "service_company", "stops", "on_time_arrivals", "cancelled_arrivals",
         pct(c("on_time_arrivals"), c("_arrivals") - c("cancelled_arrivals")).alias("arrival_on_time_pct"))
 
@@ -158,7 +144,7 @@ def stream_severe_delay_alerts(spark: SparkSession, landing: str, target: str, c
         .select(*[c(x) for x in ALERT_COLUMNS[:-1]], c("bronze_ingest_timestamp").alias("ingest_datetime"))
 
     # a load without severe delays leaves a table without files, which has no schema of its own
-    alerts = StructType([*qualifying.schema, StructField("batch_id", LongType())])
+    alerts = with_batch_id(qualifying.schema)
 
     def raise_alerts(batch: DataFrame, batch_id: int) -> None:
         spark_b = batch.sparkSession
@@ -167,8 +153,7 @@ def stream_severe_delay_alerts(spark: SparkSession, landing: str, target: str, c
         if path_exists(spark_b, target):
             earlier = spark_b.read.schema(alerts).parquet(target).where(c("batch_id") < batch_id).select("stop_id")
             first = first.join(earlier, "stop_id", "left_anti")
-        first.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite") \
-            .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(target)
+        batch_partition(first, batch_id, target)
 
     _run(qualifying.writeStream.foreachBatch(raise_alerts), checkpoint, trigger)
     return spark.read.schema(alerts).parquet(target).select(*ALERT_COLUMNS)

@@ -3,6 +3,7 @@
 import gzip
 import os
 
+from railpulse.plans.delivery import csv_to_daily_performance
 from railpulse.schemas import SERVICES_FEED_HEADERS
 from railpulse.session import scratch_path
 from railpulse.sources import feeds
@@ -75,3 +76,21 @@ def test_no_line_or_column_is_lost(spark):
     rows = {r.batch: r for r in feeds.read_evolving_csv(spark, root).collect()}
     assert rows["b1"].service_rdt_id == 5 and rows["b1"].stop_station_name is None
     assert rows["b3"].stop_station_name == "x" and rows[None]._corrupt_record == 'b2,6,"open'
+
+
+def test_second_delivery_replaces_every_table(spark):
+    root = scratch_path(spark, "csv-delivery").replace("file:", "")
+    # made-up station and stops, one file a delivery
+    _write(f"{root}/stations.csv", ["rdt_id,code,uic,name_short,name_medium,name_long,slug,country,type,geo_lat,geo_lng",
+                                    "1,XA,8400001,Xa,Xa,Xa,xa,NL,megastation,52.0,5.0"])
+    for n, day in enumerate(["2024-03-01", "2024-03-02"]):
+        stop = {"Service:RDT-ID": "7", "Service:Date": day, "Stop:RDT-ID": "70", "Stop:Station code": "XA",
+                "Stop:Arrival time": f"{day}T08:00:00+01:00", "Stop:Departure time": f"{day}T08:01:00+01:00",
+                "Stop:Arrival delay": "9", "Stop:Actual platform": "1"}
+        _write(f"{root}/{n}/stops.csv.gz", [",".join(SERVICES_FEED_HEADERS), _row(stop, SERVICES_FEED_HEADERS),
+                                            "1,2,3"], compress=True)
+        daily = csv_to_daily_performance(spark, f"{root}/{n}", f"{root}/stations.csv", f"{root}/warehouse")
+        assert [(str(r.full_date), r.total_stops, r.max_arrival_delay_min) for r in daily.collect()] == [(day, 1, 9)]
+    assert spark.table("bronze_services").where("_corrupt_record = '1,2,3'").count() == 1
+    about = {r.col_name: r.data_type for r in spark.sql("DESCRIBE EXTENDED fact_stops").collect()}
+    assert "one stop at one station" in about["Comment"] and "quality=gold" in about["Table Properties"]

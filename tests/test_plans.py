@@ -20,9 +20,11 @@ def test_fact_plan(spark, sf0001):
 def test_daily_plan_reads_only_needed_columns(spark, sf0001):
     daily = core.daily_station_performance(spark, sf0001)
     text = _explain(daily)
-    assert text.count("BroadcastHashJoin") >= 3 and "SortMergeJoin" not in text
-    scan = [line for line in text.splitlines() if line.startswith("ReadSchema: struct<service_rdt_id")][0]
-    assert "stop_planned_platform" not in scan and "file_name" not in scan
+    # dimensions are broadcast; only the two aggregates by day and station meet in a merge join
+    assert text.count("BroadcastHashJoin") >= 3 and text.count("SortMergeJoin Inner (") == 1
+    scans = [line for line in text.splitlines() if line.startswith("ReadSchema: struct<service_")]
+    assert len(scans) == text.count("GreaterThanOrEqual(service_date") == 2
+    assert not any("stop_planned_platform" in scan or "file_name" in scan for scan in scans)
     assert "EvalPython" not in text
 
 
