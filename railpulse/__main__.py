@@ -12,7 +12,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from railpulse.plans import core, ingest, refresh
+from railpulse.plans import core, ingest, loads, refresh
 from railpulse.plans import reports as report_jobs
 
 JOBS = {
@@ -25,7 +25,7 @@ JOBS = {
     "stop_rule_report": core.stop_rule_report,
     "duplicate_station_codes": core.duplicate_station_codes,
     "full_refresh": refresh.full_refresh,
-    "partition_backfill": refresh.partition_backfill,
+    "partition_backfill": loads.partition_backfill,
     "malformed_feed_lines": ingest.malformed_feed_lines,
     "header_drift_report": ingest.header_drift_report,
 }

@@ -28,7 +28,7 @@ def lookup_station_key(stops: DataFrame, dim_station: DataFrame) -> DataFrame:
     """Attach ``station_key`` by exact code; unmatched or NULL codes get -1.
 
     A stop pairs with every dimension row of its code, so a repeated code
-    repeats the stop.  The dimension is broadcast after a size check.
+    repeats the stop.
     """
     keys = (
         dim_station.select(F.col("station_code").alias("_code"), "station_key"))

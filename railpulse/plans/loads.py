@@ -20,6 +20,8 @@ from railpulse.operators.facts import FACT_STOPS_SQL
 from railpulse.operators.performance import DAILY_STATION_PERFORMANCE_SQL
 from railpulse.operators.silver import SILVER_STOPS_SQL
 from railpulse.plans.storage import is_complete, list_dirs, new_version_name
+from railpulse.session import scratch_path
+from railpulse.sources import tables
 
 c = F.col
 RUN_DATES = "run_dates"
@@ -122,6 +124,31 @@ def withdraw_loads(spark: SparkSession, warehouse: str, stations: DataFrame, fir
     return stops.select("stop_rdt_id", outcome.alias("outcome"), "current_file_name", "current_ingest_datetime")
 
 
+def partition_backfill(spark: SparkSession, source_dir: str, first_date: date = date(2024, 1, 1),
+                       last_date: date = date(2024, 1, 31), warehouse: str | None = None,
+                       at: datetime | None = None) -> DataFrame:
+    """Recompute all service dates from ``first_date`` to ``last_date`` from the delivered tables.
+
+    A warehouse without tables, as by default, first gets all loads.  Returns
+    the rows of the fact and the daily table per date of the range with stops.
+    """
+    warehouse = warehouse or scratch_path(spark, "warehouse")
+    raw, stations = tables.train_stops(spark, source_dir), tables.stations(spark, source_dir)
+    if read_current(spark, warehouse, "stops") is None:
+        add_loads(spark, warehouse, raw, stations, at)
+    dates = dimensions.date_spine(spark, first_date, last_date).toDF("service_date")
+    stops = raw.where(c("service_date").between(F.lit(first_date), F.lit(last_date)))
+    replace_dates(spark, warehouse, stops, dates, stations, at)
+
+    def rows(table: str, name: str) -> DataFrame:
+        low, high = (cal.date_key(F.lit(day)) for day in (first_date, last_date))
+        return read_current(spark, warehouse, table).where(c("date_key").between(low, high)) \
+            .groupBy("date_key").agg(F.count(F.lit(1)).alias(name))
+
+    return rows("fact_stops", "fact_rows").join(rows("daily_station_performance", "daily_rows"), "date_key", "left") \
+        .fillna(0, ["daily_rows"])
+
+
 # ---------------------------------------------------------------- reference SQL
 
 LOAD_REPORT_SQL = f"""
@@ -146,3 +173,17 @@ SELECT g.stop_rdt_id, CASE WHEN k.stop_rdt_id IS NULL THEN 'removed'
   k.file_name AS current_file_name, k.ingest_datetime AS current_ingest_datetime
 FROM v g LEFT JOIN v k ON k.stop_rdt_id = g.stop_rdt_id AND NOT k.gone WHERE g.gone
 """
+
+def _backfill_sql(first: str, last: str) -> str:
+    lo, hi = first.replace("-", ""), last.replace("-", "")
+    return f"""
+WITH f AS (SELECT date_key, count(*) AS fact_rows FROM ({FACT_STOPS_SQL}) a
+           WHERE date_key BETWEEN {lo} AND {hi} GROUP BY 1),
+d AS (SELECT date_key, count(*) AS daily_rows FROM ({DAILY_STATION_PERFORMANCE_SQL}) b
+      WHERE date_key BETWEEN {lo} AND {hi} GROUP BY 1)
+SELECT f.date_key, f.fact_rows, coalesce(d.daily_rows, 0) AS daily_rows FROM f LEFT JOIN d USING (date_key)
+"""
+
+
+# Reference SQL: per day of the default backfill range, rows of the fact and daily tables.
+PARTITION_BACKFILL_SQL = _backfill_sql("2024-01-01", "2024-01-31")

@@ -1,23 +1,21 @@
-"""Whole-pipeline jobs: full refresh, resumable refresh, partition backfill, compaction."""
+"""Whole-pipeline jobs: full refresh, resumable refresh, compaction."""
 
 from __future__ import annotations
 
 import logging
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from railpulse.functions import calendar as cal
 from railpulse.operators import dimensions, facts, performance, silver
 from railpulse.plans.core import (
     CLUSTER_KEY, DAILY_PARTITIONS, FACT_PARTITIONS, SILVER_STOP_PARTITIONS, observed_rule_counts,
 )
 from railpulse.plans.storage import (
-    current_version, layout, partition_file_counts, publish_table,
-    read_parquet, write_parquet,
+    current_version, partition_file_counts, publish_table, read_parquet,
 )
-from railpulse.session import scratch_path, shared_dir
+from railpulse.session import scratch_path
 from railpulse.sources import tables
 
 log = logging.getLogger(__name__)
@@ -153,83 +151,6 @@ def stored_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
     return read_parquet(spark, version)
 
 
-# ------------------------------------------------------------------ backfill
-
-def replace_partitions(df: DataFrame, path: str, partition_by: list[str],
-                       cluster_by: list[str] = ()) -> None:
-    """Overwrite only the partitions present in ``df``; all others stay untouched."""
-    (layout(df, partition_by, cluster_by).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
-
-
-def months_between(first: date, last: date) -> list[str]:
-    """'YYYY-MM' labels of every month from ``first`` to ``last``."""
-    out, y, m = [], first.year, first.month
-    while (y, m) <= (last.year, last.month):
-        out.append(f"{y:04d}-{m:02d}")
-        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
-    return out
-
-
-def backfill_dates(spark: SparkSession, source_dir: str, first_date: date, last_date: date,
-                   fact_dir: str, daily_dir: str, at: datetime | None = None) -> DataFrame:
-    """Recompute the fact and the daily table for service dates in [first_date, last_date].
-
-    Fact partitions are days, so exactly the days in range are replaced.
-    The daily table is partitioned by month: the months touched are rebuilt
-    from their stored rows outside the range plus the new rows inside it,
-    staged through a checkpoint so the table is never read while it is
-    overwritten.  Returns per day in range the rows of both tables.
-    """
-    shared_dir(spark)
-    lo, hi = cal.date_key(F.lit(first_date)), cal.date_key(F.lit(last_date))
-    in_range = F.col("date_key").between(lo, hi)
-    stops = tables.train_stops(spark, source_dir).where(
-        F.col("service_date").between(F.lit(first_date), F.lit(last_date)))
-    silver_rows = silver.silver_stops(stops, at)
-    dim_station = dimensions.dim_station(
-        silver.silver_stations(silver.bronze_stations(tables.stations(spark, source_dir), at), at), at)
-    dim_date = dimensions.dim_date(spark)
-    new_fact = facts.fact_stops(silver_rows, dim_station, at).checkpoint(eager=True)
-    replace_partitions(new_fact, fact_dir, FACT_PARTITIONS, CLUSTER_KEY)
-
-    new_daily = performance.daily_station_performance(new_fact, dim_date, dim_station, at)
-    months = months_between(first_date, last_date)
-    old_daily = spark.read.parquet(daily_dir)
-    kept = old_daily.where(F.col("year_month").isin(months) & ~in_range)
-    merged = new_daily.unionByName(kept.select(*new_daily.columns)).checkpoint(eager=True)
-    if months:
-        replace_partitions(merged, daily_dir, DAILY_PARTITIONS, CLUSTER_KEY)
-
-    fact_rows = spark.read.parquet(fact_dir).where(in_range).groupBy("date_key") \
-        .agg(F.count(F.lit(1)).alias("fact_rows"))
-    daily_rows = spark.read.parquet(daily_dir).where(in_range).groupBy("date_key") \
-        .agg(F.count(F.lit(1)).alias("daily_rows"))
-    return fact_rows.join(daily_rows, "date_key", "left").select(
-        F.col("date_key").cast("int"), "fact_rows",
-        F.coalesce("daily_rows", F.lit(0)).cast("long").alias("daily_rows"))
-
-
-def partition_backfill(spark: SparkSession, source_dir: str, first_date: date = date(2024, 1, 1),
-                       last_date: date = date(2024, 1, 31), fact_dir: str | None = None,
-                       daily_dir: str | None = None) -> DataFrame:
-    """Backfill a date range of the stored fact and daily tables.
-
-    Without stored tables, both are first built whole (the initial load)
-    in fresh folders; the range is then recomputed in place.
-    """
-    if fact_dir is None or daily_dir is None:
-        from railpulse.plans.star import StarSchema
-        star = StarSchema(spark, source_dir)
-        fact_dir = scratch_path(spark, "fact_stops")
-        daily_dir = scratch_path(spark, "daily_station_performance")
-        write_parquet(star.fact_stops, fact_dir, FACT_PARTITIONS, CLUSTER_KEY)
-        write_parquet(performance.daily_station_performance(
-            spark.read.parquet(fact_dir), star.dim_date, star.dim_station),
-            daily_dir, DAILY_PARTITIONS, CLUSTER_KEY)
-    return backfill_dates(spark, source_dir, first_date, last_date, fact_dir, daily_dir)
-
-
 # ------------------------------------------------------------------ compaction
 
 def compact_table(spark: SparkSession, source: str, target: str, partition_by: list[str],
@@ -256,20 +177,3 @@ def compact_table(spark: SparkSession, source: str, target: str, partition_by: l
 
 # Reference SQL: the row count of every refreshed table.
 FULL_REFRESH_SQL = _refresh_counts_sql()
-
-
-def _backfill_sql(first: str, last: str) -> str:
-    from railpulse.operators.facts import FACT_STOPS_SQL
-    from railpulse.operators.performance import DAILY_STATION_PERFORMANCE_SQL
-    lo, hi = first.replace("-", ""), last.replace("-", "")
-    return f"""
-WITH f AS (SELECT date_key, count(*) AS fact_rows FROM ({FACT_STOPS_SQL}) a
-           WHERE date_key BETWEEN {lo} AND {hi} GROUP BY 1),
-d AS (SELECT date_key, count(*) AS daily_rows FROM ({DAILY_STATION_PERFORMANCE_SQL}) b
-      WHERE date_key BETWEEN {lo} AND {hi} GROUP BY 1)
-SELECT f.date_key, f.fact_rows, coalesce(d.daily_rows, 0) AS daily_rows FROM f LEFT JOIN d USING (date_key)
-"""
-
-
-# Reference SQL: per day of the default backfill range, rows of the fact and daily tables.
-PARTITION_BACKFILL_SQL = _backfill_sql("2024-01-01", "2024-01-31")

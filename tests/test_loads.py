@@ -1,5 +1,7 @@
 """Tables that follow the loads: touched dates only, repeated loads, withdrawn loads."""
 
+import glob
+import os
 from datetime import date
 
 from pyspark.sql import functions as F
@@ -41,3 +43,35 @@ def test_loads_arrive_in_runs_and_a_period_is_withdrawn(spark, odd):
     daily = performance.daily_station_performance(rest.fact_stops, rest.dim_date, rest.dim_station)
     assert _same_rows(loads.read_current(spark, warehouse, "daily_station_performance"), daily)
     assert loads.withdraw_loads(spark, warehouse, star.stations, FIRST, LAST).isEmpty()
+
+
+def _files(warehouse):
+    return {path: os.stat(path).st_mtime_ns for path in glob.glob(f"{warehouse.replace('file:', '')}/*/run=*/*")}
+
+
+def test_backfill_replaces_only_the_range(spark, sf0001):
+    source, warehouse = scratch_path(spark, "source"), scratch_path(spark, "backfill-tables")
+    before = StarSchema(spark, sf0001)
+    loads.add_loads(spark, warehouse, before.train_stops, before.stations)
+    files = _files(warehouse)
+
+    in_range = F.col("date_key").between(20240110, 20240120)
+    lost = before.fact_stops.where(in_range).agg(F.min("date_key")).first()[0]
+    # the new delivery has lost that day, all of February and every second stop
+    before.train_stops.where(f"date_format(service_date, 'yyyyMMdd') <> '{lost}' AND month(service_date) <> 2 AND stop_rdt_id % 2 = 0") \
+        .write.parquet(f"{source}/train_stops.parquet")
+    before.stations.write.parquet(f"{source}/stations.parquet")
+    out = loads.partition_backfill(spark, source, date(2024, 1, 10), date(2024, 1, 20), warehouse)
+
+    after = StarSchema(spark, source)
+    want = before.fact_stops.where(~in_range).unionByName(after.fact_stops.where(in_range))
+    assert _same_rows(loads.read_current(spark, warehouse, "fact_stops"), want)
+    daily = performance.daily_station_performance(want, before.dim_date, before.dim_station)
+    assert _same_rows(loads.read_current(spark, warehouse, "daily_station_performance"), daily)
+    counts = {r.date_key: r.fact_rows for r in out.collect()}
+    assert counts and lost not in counts and sum(counts.values()) == after.fact_stops.where(in_range).count()
+    assert files.items() <= _files(warehouse).items()
+
+
+def test_backfill_job_matches_sql(spark, sf0001):
+    assert_same(loads.partition_backfill(spark, sf0001), sf0001, loads.PARTITION_BACKFILL_SQL)

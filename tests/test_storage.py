@@ -1,8 +1,6 @@
-"""Table writing: full refresh, clustered fact layout, partition backfill."""
+"""Table writing: full refresh, clustered fact layout."""
 
-import os
 from collections import Counter
-from datetime import date
 
 from pyspark.sql import functions as F
 
@@ -65,34 +63,3 @@ def test_fact_files_are_ordered_by_station(spark, sf0001):
     assert all(keys == sorted(keys) for keys in by_file.values())
     assert all("date_key=" in f for f in by_file)
     assert _same_rows(fact, StarSchema(spark, sf0001).fact_stops)
-
-
-def test_backfill_replaces_only_the_range(spark, sf0001):
-    star = StarSchema(spark, sf0001)
-    fact_dir = scratch_path(spark, "bf-fact")
-    daily_dir = scratch_path(spark, "bf-daily")
-    core.write_parquet(star.fact_stops, fact_dir, ["date_key"], ["station_key"])
-    from railpulse.operators import performance
-    core.write_parquet(performance.daily_station_performance(star.fact_stops, star.dim_date, star.dim_station),
-                       daily_dir, ["year_month"], ["station_key"])
-    local = fact_dir.replace("file:", "")
-    outside = sorted(d for d in os.listdir(local) if d.startswith("date_key=") and not
-                     ("date_key=20240110" <= d <= "date_key=20240120"))
-    stamp = {d: sorted(os.path.getmtime(os.path.join(local, d, f)) for f in os.listdir(os.path.join(local, d)))
-             for d in outside}
-    out = refresh.backfill_dates(spark, sf0001, date(2024, 1, 10), date(2024, 1, 20), fact_dir, daily_dir)
-    got = {r.date_key: (r.fact_rows, r.daily_rows) for r in out.collect()}
-    want_fact = star.fact_stops.where("date_key between 20240110 and 20240120")
-    assert sum(v[0] for v in got.values()) == want_fact.count()
-    for d in outside:
-        assert stamp[d] == sorted(os.path.getmtime(os.path.join(local, d, f))
-                                  for f in os.listdir(os.path.join(local, d)))
-    assert _same_rows(spark.read.parquet(fact_dir).select(*star.fact_stops.columns), star.fact_stops)
-    daily_now = spark.read.parquet(daily_dir)
-    daily_full = performance.daily_station_performance(star.fact_stops, star.dim_date, star.dim_station)
-    assert _same_rows(daily_now.select(*daily_full.columns), daily_full)
-
-
-def test_backfill_job_matches_sql(spark, sf0001):
-    from tests.compare import assert_same
-    assert_same(refresh.partition_backfill(spark, sf0001), sf0001, refresh.PARTITION_BACKFILL_SQL)
