@@ -4,10 +4,8 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,13 +66,15 @@ def delay_risk_model(silver: DataFrame, train_before: date = TRAIN_BEFORE) -> Da
     enc_cols = [f"enc_{f}" for f in RISK_FEATURES]
     encoded = target_encode(rows.where(in_past), rows, RISK_FEATURES).checkpoint(eager=True)
     train_enc, score_enc = encoded.where(in_past), encoded.where(~in_past)
-    pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=enc_cols, outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50),
-    ])
-    model = pipeline.fit(train_enc)
-    return model.transform(score_enc).select(
-        "stop_id", "service_date", vector_to_array("probability")[1].alias("late_probability"))
+    features = VectorAssembler(inputCols=enc_cols, outputCol="features").transform(train_enc)
+    model = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50).fit(features)
+    # A fitted model holds on to its session, which cannot be sent to executors once
+    # the session has observed a write; its coefficients can.
+    log_odds = F.lit(float(model.intercept))
+    for name, weight in zip(enc_cols, model.coefficients):
+        log_odds = log_odds + c(name) * F.lit(float(weight))
+    return score_enc.select(
+        "stop_id", "service_date", (F.lit(1.0) / (F.lit(1.0) + F.exp(-log_odds))).alias("late_probability"))
 
 
 def station_baseline_risk(silver: DataFrame, train_before: date = TRAIN_BEFORE) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from datetime import date, timedelta
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from railpulse.operators import models, performance
@@ -26,6 +27,8 @@ def _auc(pairs):
 
 
 def test_risk_model_beats_station_baseline(spark, sf001):
+    # a session that has observed a query must still be able to score
+    spark.range(3).observe(Observation("rows"), F.count(F.lit(1))).collect()
     silver = StarSchema(spark, sf001).silver_stops
     scored = models.delay_risk_model(silver)
     base = models.station_baseline_risk(silver)
