@@ -1,11 +1,11 @@
 """Toxicity scores from the nearest labelled examples.
 
-Words and their beginnings that separate toxic from clean examples span a
-TF-IDF space.  A document is compared with the examples by exact cosine, through
-an inverted index whose postings are cut into blocks with their highest weight:
-blocks that cannot reach the k-th neighbour are never read.  The neighbours vote
-with their squared similarity, held back by the share of toxic texts among examples
-without any such term, which gives the score its scale.
+All words of the examples span a TF-IDF space, in which words and beginnings of
+words that separate toxic from clean examples weigh more.  A document is compared
+with every example by exact cosine: terms that many examples share are columns of
+a table, which is multiplied for many documents at once, and all others have
+postings.  The neighbours vote with their squared similarity, held back by the
+share of toxic texts among the examples, which gives the score its scale.
 """
 
 from __future__ import annotations
@@ -13,8 +13,9 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -24,17 +25,22 @@ from pyspark.sql import functions as F
 from railpulse.llm.tables import documents, settle
 from railpulse.sources.tables import read_table
 
-#: Labelled examples of each class that are learned from, and terms that are kept.
+#: Labelled examples of each class that are learned from, and terms that weigh more.
 EXAMPLES = 2500
 TERMS = 2000
 PREFIXES = (4, 5, 6)
-#: A term must occur in so many toxic examples, and in this share of them: rarer ones are chance.
+#: How much more such words and such beginnings weigh.
+TELLING_WORD, TELLING_BEGINNING = 12.0, 4.0
+#: Such a term must occur in so many toxic examples, and in this share of them: rarer ones are chance.
 MIN_TEXTS = 5
 MIN_SHARE = 0.02
 MIN_LOG_ODDS = 2.0
 NEIGHBOURS = 10
-BLOCK = 64
-#: Votes that the share among examples without terms counts for.
+#: Terms in more than this share of the examples are columns of the table: there, multiplying is faster than postings.
+COMMON_SHARE = 0.125
+#: Documents that are compared at once.
+BATCH = 64
+#: Votes that the share among the examples counts for.
 PRIOR_VOTES = 0.5
 FOLDS = 5
 WORD = re.compile(r"[^\W\d_]+")
@@ -49,66 +55,104 @@ def terms_of(word: str) -> list[str]:
 
 @dataclass
 class Neighbours:
-    """Examples in TF-IDF space, with a block-max inverted index."""
+    """Examples in TF-IDF space, with a table of common terms and postings of the others."""
 
-    idf: dict[str, float]
+    terms: dict[str, int]
+    idf: np.ndarray
     ids: np.ndarray
     toxic: np.ndarray
     prior: float
-    postings: dict[str, tuple[np.ndarray, np.ndarray, np.ndarray]]
-    known: dict[str, list[str]] = field(default_factory=dict)
+    #: Each term's column in the table, or -1; where its postings begin, and how many there are.
+    column: np.ndarray
+    begin: np.ndarray
+    size: np.ndarray
+    table: np.ndarray
+    rows: np.ndarray
+    weights: np.ndarray
+    #: Words met so far, and the beginnings in ``terms`` of those that have any.
+    met: set[str] = field(default_factory=set)
+    beginnings: dict[str, list[str]] = field(default_factory=dict)
 
     @classmethod
     def build(cls, idf: dict[str, float], examples: list[tuple[int, int, dict[str, int]]], prior: float) -> Neighbours:
         """``examples`` are rows of id, label and term counts."""
-        examples = sorted(examples)
-        rows: dict[str, list[tuple[int, float]]] = {}
-        for n, (_, _, counts) in enumerate(examples):
-            for term, weight in weigh(counts, idf).items():
-                rows.setdefault(term, []).append((n, weight))
-        postings = {}
-        for term, pairs in rows.items():
-            at, weight = np.array([p[0] for p in pairs]), np.array([p[1] for p in pairs])
-            most = np.zeros(-(-len(examples) // BLOCK))
-            np.maximum.at(most, at // BLOCK, weight)
-            postings[term] = at, weight, most
-        return cls(idf, np.array([e[0] for e in examples], np.int64), np.array([e[1] for e in examples], np.int64), prior, postings)
+        examples = sorted(examples, key=lambda e: e[:2])
+        number = {term: n for n, term in enumerate(idf)}
+        terms, weights = [np.empty(0, np.int64)], [np.empty(0)]
+        for _, _, counts in examples:
+            weighed = weigh(counts, idf)
+            terms.append(np.fromiter(map(number.get, weighed), np.int64, len(weighed)))
+            weights.append(np.fromiter(weighed.values(), float, len(weighed)))
+        rows = np.repeat(np.arange(len(examples)), [len(t) for t in terms[1:]])
+        term, weight = np.concatenate(terms), np.concatenate(weights)
+        size = np.bincount(term, minlength=len(idf))
+        common = size > COMMON_SHARE * len(examples)
+        column = np.where(common, np.cumsum(common) - 1, -1)
+        table, dense = np.zeros((int(common.sum()), len(examples))), common[term]
+        table[column[term[dense]], rows[dense]] = weight[dense]
+        order, size = np.argsort(term[~dense], kind="stable"), np.where(common, 0, size)
+        return cls(
+            number, np.fromiter(idf.values(), float, len(idf)), np.array([e[0] for e in examples], np.int64),
+            np.array([e[1] for e in examples], np.int64), prior, column, np.cumsum(size) - size, size, table,
+            rows[~dense][order], weight[~dense][order])
 
     def counts(self, text: str | None) -> dict[str, int]:
-        found: Counter[str] = Counter()
-        for word, n in Counter(WORD.findall((text or "").lower())).items():
-            terms = self.known.get(word)
-            if terms is None:
-                if len(self.known) >= MEMORY:
-                    self.known.clear()
-                terms = self.known[word] = [t for t in terms_of(word) if t in self.idf]
-            for term in terms:
-                found[term] += n
+        words = Counter(WORD.findall((text or "").lower()))
+        if len(self.met) >= MEMORY:
+            self.met.clear()
+            self.beginnings.clear()
+        for word in words.keys() - self.met:
+            if some := [t for t in terms_of(word)[1:] if t in self.terms]:
+                self.beginnings[word] = some
+        self.met.update(words)
+        found = {word: n for word, n in words.items() if word in self.terms}
+        for word in words.keys() & self.beginnings.keys():
+            for term in self.beginnings[word]:
+                found[term] = found.get(term, 0) + words[word]
         return found
 
+    def similarities(self, documents: list[dict[str, int]]) -> np.ndarray:
+        """Cosine of every document, given by its term counts, with every example."""
+        common, rare = np.zeros((len(documents), len(self.table))), np.zeros((len(documents), len(self.ids)))
+        for n, counts in enumerate(documents):
+            if not counts:
+                continue
+            terms = np.fromiter(map(self.terms.__getitem__, counts), np.int64, len(counts))
+            weights = (1 + np.log(np.fromiter(counts.values(), float, len(counts)))) * self.idf[terms]
+            weights /= math.sqrt(weights @ weights)
+            column, size = self.column[terms], self.size[terms]
+            common[n, column[column >= 0]] = weights[column >= 0]
+            at = np.repeat(self.begin[terms] - np.cumsum(size) + size, size) + np.arange(size.sum())
+            rare[n] = np.bincount(self.rows[at], self.weights[at] * np.repeat(weights, size), len(self.ids))
+        return common @ self.table + rare
+
     def nearest(self, counts: dict[str, int], k: int = NEIGHBOURS) -> list[tuple[float, int]]:
         """The ``k`` most similar examples as similarity and row; earlier rows first in a tie."""
-        query = [(w, *self.postings[t]) for t, w in weigh(counts, self.idf).items() if t in self.postings]
-        if not query:
-            return []
-        bounds = sum(w * most for w, _, _, most in query)
-        best: list[tuple[float, int]] = []
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(best) == k and bounds[block] < -best[-1][0] - 1e-9:
-                break
-            scores = np.zeros(BLOCK)
-            for w, at, weight, _ in query:
-                low, high = np.searchsorted(at, (block * BLOCK, (block + 1) * BLOCK))
-                scores[at[low:high] - block * BLOCK] += w * weight[low:high]
-            best = sorted(best + [(-scores[i], int(block * BLOCK + i)) for i in np.flatnonzero(scores > 0)])[:k]
-        return [(-s, n) for s, n in best]
+        return closest(self.similarities([counts])[0], k)
 
-    def score(self, text: str | None) -> tuple[float, list[dict]]:
+    def judge(self, near: list[tuple[float, int]]) -> tuple[float, list[dict]]:
         """Score from 0 to 1, and the neighbours that it rests on."""
-        near = self.nearest(self.counts(text))
         votes = sum(s * s for s, _ in near)
         score = (sum(s * s * self.toxic[n] for s, n in near) + PRIOR_VOTES * self.prior) / (votes + PRIOR_VOTES)
-        return float(score), [{"doc_id": int(self.ids[n]), "similarity": float(s), "toxic": int(self.toxic[n])} for s, n in near]
+        return float(score), [{"doc_id": int(self.ids[n]), "similarity": s, "toxic": int(self.toxic[n])} for s, n in near]
+
+    def scores(self, texts: Iterable[str | None]) -> Iterator[tuple[float, list[dict]]]:
+        """Score and neighbours of each text."""
+        for some in batched(texts, BATCH):
+            for row in self.similarities([self.counts(text) for text in some]):
+                yield self.judge(closest(row))
+
+    def score(self, text: str | None) -> tuple[float, list[dict]]:
+        return next(self.scores([text]))
+
+
+def closest(similarities: np.ndarray, k: int = NEIGHBOURS) -> list[tuple[float, int]]:
+    """The ``k`` highest similarities above 0 with their places; digits that only rounding made do not break ties."""
+    least = np.partition(similarities, -k)[-k] - 1e-9 if len(similarities) > k else 0.0
+    at = np.flatnonzero(similarities > max(least, 0.0))
+    values = similarities[at].round(12)
+    order = np.lexsort((at, -values))[:k]
+    return list(zip(values[order].tolist(), at[order].tolist()))
 
 
 def weigh(counts: dict[str, int], idf: dict[str, float]) -> dict[str, float]:
@@ -121,8 +165,8 @@ def weigh(counts: dict[str, int], idf: dict[str, float]) -> dict[str, float]:
 def learn(examples: DataFrame) -> Neighbours:
     """Build the index from ``doc_id, text, toxic`` rows, which must be few enough for one machine.
 
-    Terms are chosen by Spark; only their counts and the examples' counts of
-    those terms come to the driver.
+    Spark counts the examples that hold each term; every word is kept, and
+    beginnings of words only where they tell toxic from clean.
     """
     texts = examples.withColumn("text", F.coalesce("text", F.lit(""))).dropDuplicates(["text"])
 
@@ -134,23 +178,24 @@ def learn(examples: DataFrame) -> Neighbours:
     sizes = {r.toxic: r["count"] for r in texts.groupBy("toxic").count().collect()}
     n_toxic, n_clean = sizes.get(1, 0), sizes.get(0, 0)
     odds = lambda n, of: F.log((F.col(n) + 0.5) / (of - F.col(n) + 0.5))
-    chosen = (
+    terms = (
         texts.select("toxic", F.explode(distinct_terms("text")).alias("term"))
         .groupBy("term").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
-        .filter(F.col("bad") >= max(MIN_TEXTS, MIN_SHARE * n_toxic))
         .withColumn("gain", odds("bad", n_toxic) - odds("good", n_clean))
-        .filter(F.col("gain") >= MIN_LOG_ODDS)
-        .orderBy(F.desc(F.col("gain") * F.sqrt("bad")), "term").limit(TERMS).collect())
-    idf = {r.term: 1 + math.log((1 + n_toxic + n_clean) / (1 + r.bad + r.good)) for r in chosen}
-    counter = Neighbours(idf, np.empty(0), np.empty(0), 0.0, {})
+        .withColumn("telling", (F.col("bad") >= max(MIN_TEXTS, MIN_SHARE * n_toxic)) & (F.col("gain") >= MIN_LOG_ODDS))
+        .filter(F.col("telling") | ~F.col("term").endswith("*")).toPandas())
+    telling = terms[terms.telling].assign(rank=lambda t: -t.gain * np.sqrt(t.bad.astype(float))).sort_values(["rank", "term"])
+    heavy = {t: TELLING_BEGINNING if t.endswith("*") else TELLING_WORD for t in telling.term[:TERMS]}
+    idf = {term: (1 + math.log((1 + n_toxic + n_clean) / (1 + n))) * heavy.get(term, 1.0)
+           for term, n in sorted(zip(terms.term, terms.bad + terms.good)) if term in heavy or not term.endswith("*")}
+    counter = Neighbours.build(idf, [], 0.0)
 
     @F.pandas_udf("map<string,int>")
     def count(batch: pd.Series) -> pd.Series:
         return pd.Series([dict(counter.counts(x)) for x in batch], dtype=object)
 
     rows = [(r.doc_id, r.toxic, r.terms) for r in texts.select("doc_id", "toxic", count("text").alias("terms")).collect()]
-    silent = [toxic for _, toxic, terms in rows if not terms]
-    return Neighbours.build(idf, [r for r in rows if r[2]], (sum(silent) + 0.5) / (len(silent) + 1))
+    return Neighbours.build(idf, rows, (n_toxic + 0.5) / (n_toxic + n_clean + 1))
 
 
 def pick_examples(docs: DataFrame, labels: DataFrame, most: int = EXAMPLES) -> DataFrame:
@@ -161,12 +206,12 @@ def pick_examples(docs: DataFrame, labels: DataFrame, most: int = EXAMPLES) -> D
 
 
 def score_toxicity(docs: DataFrame, model: Neighbours, text: str = "text") -> DataFrame:
-    """Add ``score`` and ``evidence`` to every row; texts without any term get the prior."""
+    """Add ``score`` and ``evidence`` to every row; texts without any known word get the prior."""
 
     @F.pandas_udf("struct<score:double,evidence:array<struct<doc_id:long,similarity:double,toxic:int>>>")
     def judge(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame([model.score(x) for x in batch], columns=["score", "evidence"])
+            yield pd.DataFrame(model.scores(batch), columns=["score", "evidence"])
 
     return docs.withColumn("_judged", judge(text)).select(*docs.columns, "_judged.score", "_judged.evidence")
 

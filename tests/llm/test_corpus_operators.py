@@ -84,6 +84,17 @@ def test_toxicity_of_neighbours():
     assert model.score(None) == (0.1, [])
 
 
+def test_a_copy_of_an_example_finds_it(spark):
+    """Also when its words are in no other example; all texts are made up for the test."""
+    rows = [(i, f"you wretched fool number{chr(97 + i)}", 1) for i in range(20)]
+    rows += [(20 + i, f"a calm day by the sea {chr(97 + i) * 3}", 0) for i in range(20)]
+    rows += [(50, "quaint zeppelin vermin", 1), (51, "harmless marmalade", 0)]
+    model = toxicity.learn(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    for doc_id, text, toxic in rows:
+        score, evidence = model.score(text)
+        assert (evidence[0]["doc_id"], round(evidence[0]["similarity"], 9)) == (doc_id, 1) and (score > 0.5) == toxic
+
+
 def test_toxicity_on_held_out_labels(spark, sf001, odd_documents):
     from railpulse.sources.tables import read_table
 
