@@ -4,8 +4,9 @@ Three patterns find assigned credentials, access keys and long hexadecimal
 strings.  Other long strings are judged by Shannon entropy: a window slides over
 the string, the count of the entering and of the leaving character update the
 entropy, and the highest value is held against the limit of the string's
-character class.  Strings on the allow-list pass.  Everything is a column
-expression inside one scan.
+character class.  Strings on the allow-list pass, and fillers inside a string
+only excuse the windows that they touch.  Everything is a column expression
+inside one scan.
 """
 
 from __future__ import annotations
@@ -30,9 +31,12 @@ BASE_KINDS = KINDS[:3]
 WINDOW = 20
 #: Character classes, first match wins, with the entropy in bits that marks a secret.
 ENTROPY_LIMITS = ((r"^[0-9]+$", 4.0), (r"^[0-9a-fA-F]+$", 3.0), (r"^[A-Za-z0-9]+$", 3.75), (r"", 3.85))
-#: Strings that only look random: plain words and paths, UUIDs and fillers.
+#: A plain part of a path: a word, a number or both.
+PART = r"(?:[A-Z]?[a-z]++(?:[A-Z][a-z]++)*+|[A-Z]++)?[0-9]{0,8}+"
+#: Strings that only look random: plain words, UUIDs, samples, and paths that have plain parts from end to end.
 ALLOWED = (r"^[^0-9]*$|^[^A-Za-z]*$|^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$"
-           r"|(?i)example|sample|placeholder|dummy|xxxx|0123456789|abcdefgh|/[a-z]+/")
+           rf"|^(?=.*/[A-Za-z]+/){PART}(?:[-_/]{PART})*+$|(?i)example|sample|placeholder|dummy")
+FILLERS = r"(?i)xxxx|0123456789|abcdefgh"
 MASK = "[secret]"
 
 
@@ -67,7 +71,8 @@ def looks_random(value: Column) -> Column:
     limit = F.lit(None).cast("double")
     for pattern, bits in reversed(ENTROPY_LIMITS):
         limit = F.when(value.rlike(pattern), F.lit(bits)).otherwise(limit)
-    return F.when(value.rlike(ALLOWED), False).otherwise(top_entropy(value) >= limit)
+    pieces = F.filter(F.split(value, FILLERS), lambda piece: F.char_length(piece) >= WINDOW)
+    return F.when(value.rlike(ALLOWED), False).otherwise(F.exists(pieces, lambda piece: top_entropy(piece) >= limit))
 
 
 def _spans(kind: str, keep) -> Column:
