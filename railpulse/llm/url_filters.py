@@ -12,8 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-PATH_PARTS = 3
-
 
 def host_of(url: Column) -> Column:
     """Lower-case host of a URL, without user, port and final dot; null without one."""
@@ -21,14 +19,14 @@ def host_of(url: Column) -> Column:
     return F.nullif(F.regexp_replace(host, r"\.$", ""), F.lit(""))
 
 
-def patterns_of(url: Column, path_parts: int = PATH_PARTS) -> Column:
-    """Patterns that cover a URL: host, parent domains, and host with the first path parts."""
+def patterns_of(url: Column) -> Column:
+    """Patterns that cover a URL: host, parent domains, and host with each beginning of the path."""
     host = host_of(url)
     labels = F.split(host, r"\.")
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)),
                           lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     path = F.regexp_extract(url, r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//[^/?#]*/([^?#]*)", 1)
-    parts = F.slice(F.array_remove(F.split(path, "/"), ""), 1, path_parts)
+    parts = F.array_remove(F.split(path, "/"), "")
     prefixes = F.when(F.size(parts) > 0, F.transform(
         F.sequence(F.lit(1), F.size(parts)), lambda i: F.concat(host, F.lit("/"), F.array_join(F.slice(parts, 1, i), "/")))
     ).otherwise(F.array().cast("array<string>"))
@@ -40,11 +38,14 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
 
     ``entries`` has ``pattern, category, listed, changed_at``.  An entry holds
     from its time on, until just before the next.  Of entries with the same
-    time, one that takes the pattern off wins.  Entries with a null pattern,
-    category, flag or time are ignored.
+    time, one that takes the pattern off wins.  Hosts are compared in lower
+    case, paths as they are.  Entries with a null pattern, category, flag or
+    time are ignored.
     """
+    host = F.substring_index("pattern", "/", 1)
+    pattern = F.concat(F.lower(host), F.substring(F.col("pattern"), F.char_length(host) + 1, F.char_length("pattern")))
     log = entries.dropna(subset=["pattern", "category", "listed", "changed_at"]).groupBy(
-        F.lower("pattern").alias("pattern"), "category", "changed_at").agg(F.min("listed").alias("listed"))
+        pattern.alias("pattern"), "category", "changed_at").agg(F.min("listed").alias("listed"))
     following = F.lead("changed_at").over(Window.partitionBy("pattern", "category").orderBy("changed_at"))
     return log.withColumn("valid_to", following).filter("listed").select(
         "pattern", "category", F.col("changed_at").alias("valid_from"), "valid_to")
@@ -54,15 +55,16 @@ def filter_urls(captures: DataFrame, entries: DataFrame, key: str = "page_id", u
                 fetched_at: str = "fetched_at") -> DataFrame:
     """Add ``categories`` and ``blocked`` for the entries active when each row was fetched.
 
-    Rows are told apart by ``key``; rows with the same key share their matches.
-    Null or unreadable URLs and null times match nothing.  Only keys, times and
-    patterns are shuffled.
+    Rows are told apart by ``key``, time and a hash of the URL, so that keys may
+    be null or repeated.  Null or unreadable URLs and null times match nothing.
+    Only these three and patterns are shuffled.
     """
-    asked = captures.select(F.col(key).alias("_key"), F.col(fetched_at).alias("_at"),
+    asked = captures.select(F.col(key).alias("_key"), F.col(fetched_at).alias("_at"), F.xxhash64(url).alias("_url"),
                             F.explode(patterns_of(F.col(url))).alias("pattern"))
     active = (F.col("_at") >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col("_at") < F.col("valid_to")))
     hits = asked.join(validity_intervals(entries), "pattern").filter(active)
-    found = hits.groupBy("_key").agg(F.sort_array(F.collect_set("category")).alias("categories"))
-    return captures.drop("categories", "blocked").join(found, F.col(key) == F.col("_key"), "left").drop("_key").withColumns({
+    found = hits.groupBy("_key", "_at", "_url").agg(F.sort_array(F.collect_set("category")).alias("categories"))
+    same = F.col(key).eqNullSafe(F.col("_key")) & (F.col(fetched_at) == F.col("_at")) & (F.xxhash64(url) == F.col("_url"))
+    return captures.drop("categories", "blocked").join(found, same, "left").drop("_key", "_at", "_url").withColumns({
         "categories": F.coalesce("categories", F.array().cast("array<string>")),
         "blocked": F.col("categories").isNotNull()})

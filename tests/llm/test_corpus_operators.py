@@ -118,3 +118,15 @@ def test_urls_meet_the_entries_of_their_time(spark):
         "page_id long, url string, fetched_at timestamp")
     found = {r.page_id: r.categories for r in url_filters.filter_urls(pages, entries).collect()}
     assert {k for k, v in found.items() if v} == {2, 4, 5} and found[5] == ["ads"] and len(found) == 10
+
+
+def test_urls_with_long_paths_capitals_and_no_id(spark):
+    time = dt.datetime(2024, 1, 2)
+    entries = spark.createDataFrame([(p, c, True, dt.datetime(2024, 1, 1)) for p, c in (
+        ("deep.example/a/b/c/d/e", "deep"), ("Case.Example/Ads/Top", "case"), ("bad.example", "bad"))],
+        "pattern string, category string, listed boolean, changed_at timestamp")
+    pages = spark.createDataFrame([
+        (1, "http://deep.example/a/b/c/d/e/f", time), (2, "http://case.example/Ads/Top/1", time), (3, "http://case.example/ads/top", time),
+        (None, "http://bad.example/", time), (None, "http://good.example/", time)], "page_id long, url string, fetched_at timestamp")
+    found = {r.url: r.categories for r in url_filters.filter_urls(pages, entries).collect()}
+    assert list(map(found.get, [r.url for r in pages.collect()])) == [["deep"], ["case"], [], ["bad"], []]
