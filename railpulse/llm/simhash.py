@@ -151,6 +151,23 @@ def near_duplicate_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """One document of each near-duplicate class: the one with the smallest id."""
-    extra = near_duplicates(docs).filter("doc_id != component_id").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each near-duplicate class: the one with the smallest id.
+
+    Rows are told apart by id and a hash of all columns, so ids may be null or
+    repeated; a null id comes last.  Rows that are the same in every column
+    are one document.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), F.xxhash64(*docs.columns).alias("hash"))
+    marked = docs.withColumn("_row", row)
+    found = settle(near_duplicates(marked, "_row").select("_row", (F.col("_row") == F.col("component_id")).alias("first")))
+    repeated = settle(found.filter("first").groupBy("_row").count().filter("count > 1").select("_row"))
+    kept = _matching(marked, found.filter("not first").select("_row").union(repeated), "left_anti")
+    if not repeated.isEmpty():
+        kept = kept.union(_matching(marked, repeated, "left_semi").dropDuplicates(["_row"]))
+    return kept.select(*docs.columns)
+
+
+def _matching(marked: DataFrame, rows: DataFrame, how: str) -> DataFrame:
+    """Join on ``_row``, whose id can be null."""
+    keys = rows.select(F.col("_row.hash").alias("_hash"), F.col("_row.id").alias("_id"))
+    return marked.join(keys, (F.col("_row.hash") == F.col("_hash")) & F.col("_row.id").eqNullSafe(F.col("_id")), how)
