@@ -74,17 +74,18 @@ class Neighbours:
     beginnings: dict[str, list[str]] = field(default_factory=dict)
 
     @classmethod
-    def build(cls, idf: dict[str, float], examples: list[tuple[int, int, dict[str, int]]], prior: float) -> Neighbours:
-        """``examples`` are rows of id, label and term counts."""
-        examples = sorted(examples, key=lambda e: e[:2])
+    def build(cls, idf: dict[str, float], examples: Iterable[tuple[int, int, dict[str, int]]], prior: float) -> Neighbours:
+        """``examples`` are rows of id, label and term counts, which are not kept."""
         number = {term: n for n, term in enumerate(idf)}
-        terms, weights = [np.empty(0, np.int64)], [np.empty(0)]
-        for _, _, counts in examples:
+        coded = []
+        for doc_id, toxic, counts in examples:
             weighed = weigh(counts, idf)
-            terms.append(np.fromiter(map(number.get, weighed), np.int64, len(weighed)))
-            weights.append(np.fromiter(weighed.values(), float, len(weighed)))
-        rows = np.repeat(np.arange(len(examples)), [len(t) for t in terms[1:]])
-        term, weight = np.concatenate(terms), np.concatenate(weights)
+            coded.append((doc_id, toxic, np.fromiter(map(number.get, weighed), np.int64, len(weighed)),
+                          np.fromiter(weighed.values(), float, len(weighed))))
+        examples = sorted(coded, key=lambda e: e[:2])
+        rows = np.repeat(np.arange(len(examples)), np.array([len(e[2]) for e in examples], np.int64))
+        term = np.concatenate([np.empty(0, np.int64), *[e[2] for e in examples]])
+        weight = np.concatenate([np.empty(0), *[e[3] for e in examples]])
         size = np.bincount(term, minlength=len(idf))
         common = size > COMMON_SHARE * len(examples)
         column = np.where(common, np.cumsum(common) - 1, -1)
@@ -183,7 +184,7 @@ def learn(examples: DataFrame) -> Neighbours:
         .groupBy("term").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
         .withColumn("gain", odds("bad", n_toxic) - odds("good", n_clean))
         .withColumn("telling", (F.col("bad") >= max(MIN_TEXTS, MIN_SHARE * n_toxic)) & (F.col("gain") >= MIN_LOG_ODDS))
-        .filter(F.col("telling") | ~F.col("term").endswith("*")).toPandas())
+        .filter(F.col("telling") | ~F.col("term").endswith("*")).toArrow().to_pandas())
     telling = terms[terms.telling].assign(rank=lambda t: -t.gain * np.sqrt(t.bad.astype(float))).sort_values(["rank", "term"])
     heavy = {t: TELLING_BEGINNING if t.endswith("*") else TELLING_WORD for t in telling.term[:TERMS]}
     idf = {term: (1 + math.log((1 + n_toxic + n_clean) / (1 + n))) * heavy.get(term, 1.0)
@@ -194,7 +195,8 @@ def learn(examples: DataFrame) -> Neighbours:
     def count(batch: pd.Series) -> pd.Series:
         return pd.Series([dict(counter.counts(x)) for x in batch], dtype=object)
 
-    rows = [(r.doc_id, r.toxic, r.terms) for r in texts.select("doc_id", "toxic", count("text").alias("terms")).collect()]
+    del terms, telling
+    rows = texts.select("doc_id", "toxic", count("text").alias("terms")).toLocalIterator()
     return Neighbours.build(idf, rows, (n_toxic + 0.5) / (n_toxic + n_clean + 1))
 
 
