@@ -32,6 +32,8 @@ TOLERANCE = 1e-13
 #: Rounding can keep residuals above the tolerance; below this share, rounds end once they stop falling.
 ROUNDING = 1e-11
 BLOCK_ROWS = 8192
+#: Data that one task of a pass reads; there are many short passes, so small tables need few tasks.
+TASK_BYTES = 64 << 20
 
 
 class Components(NamedTuple):
@@ -60,8 +62,12 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
-def packed(vectors: DataFrame) -> DataFrame:
-    """Store the ``x`` vectors as ``rows, data`` blocks, which later passes read without parsing."""
+def packed(vectors: DataFrame, tasks: int) -> DataFrame:
+    """Store the ``x`` vectors as ``rows, data`` blocks, which later passes read without parsing in ``tasks`` tasks.
+
+    The stored rows are told their number of partitions again: sums over a
+    single one then need no shuffle.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -69,7 +75,7 @@ def packed(vectors: DataFrame) -> DataFrame:
                 x = _matrix(batch.column("x")[first:first + BLOCK_ROWS])
                 yield pa.RecordBatch.from_pydict({"rows": pa.array([len(x)], pa.int64()), "data": pa.array([x.astype("<i8").tobytes()], pa.binary())})
 
-    return settle(vectors.select("x").mapInArrow(run, "rows long, data binary"))
+    return settle(vectors.select("x").coalesce(tasks).mapInArrow(run, "rows long, data binary")).coalesce(tasks)
 
 
 def summed(blocks: DataFrame, part: Callable[[np.ndarray], np.ndarray], whole: bool = False) -> np.ndarray:
@@ -143,10 +149,11 @@ def fit(vectors: DataFrame, wanted: int = COMPONENTS) -> Components | None:
 
     Components without variance are left out, so fewer than ``wanted`` can come back.
     """
-    blocks = packed(vectors.select("x").distinct())
-    rows = blocks.agg(F.sum("rows")).first()[0]
-    if not rows:
+    size = vectors.agg(F.sum(F.size("x") * 8)).first()[0]
+    if not size:
         return None
+    blocks = packed(vectors.select("x").distinct(), -(-size // TASK_BYTES))
+    rows = blocks.agg(F.sum("rows")).first()[0]
     sums = summed(blocks, lambda x: x.sum(0), whole=True)
     mean, size = sums / rows, len(sums)
 
