@@ -21,12 +21,6 @@ EPISODE_GAP_MIN = 60
 PUBLICATION_DAYS = 3
 NO_STATION = "No station"
 
-# raw columns read by disruption_episodes and connection_reliability
-DISRUPTION_RAW_COLUMNS = ["service_rdt_id", "stop_station_code", "stop_arrival_time", "stop_departure_time",
-                          "stop_arrival_delay", "stop_departure_delay", "stop_arrival_cancelled",
-                          "stop_departure_cancelled"]
-FEEDER_RAW_COLUMNS = ["stop_arrival_time", "stop_arrival_delay", "stop_arrival_cancelled"]
-
 
 def disruption_episodes(current: DataFrame, gap_min: int = EPISODE_GAP_MIN,
                         severe_min: int = SEVERE_DELAY_MIN) -> DataFrame:

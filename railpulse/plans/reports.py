@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railpulse.operators import disruptions, network, performance, quality, reports, services, snapshots
+from railpulse.operators.silver import parse_stops
+from railpulse.plans.current_stops import delivered_stops
 from railpulse.plans.star import StarSchema
 from railpulse.sources import tables
 
@@ -162,28 +164,28 @@ def stop_redelivery_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # current stops: latest delivered version of each stop
-def _current(spark: SparkSession, source_dir: str, raw_columns: list[str] | None = None) -> DataFrame:
-    return services.current_stops(_star(spark, source_dir).train_stops, raw_columns=raw_columns)
+def _current(spark: SparkSession, source_dir: str) -> DataFrame:
+    return parse_stops(delivered_stops(spark, source_dir))
 
 
 def stop_redelivery_merge(spark: SparkSession, source_dir: str) -> DataFrame:
-    return services.stop_redelivery_merge(_star(spark, source_dir).train_stops)
+    return delivered_stops(spark, source_dir)
 
 
 def service_run_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return services.service_run_summary(_current(spark, source_dir, services.SUMMARY_RAW_COLUMNS))
+    return services.service_run_summary(_current(spark, source_dir))
 
 
 def platform_occupancy_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return services.platform_occupancy_conflicts(_current(spark, source_dir, services.OCCUPANCY_RAW_COLUMNS))
+    return services.platform_occupancy_conflicts(_current(spark, source_dir))
 
 
 def service_summary_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
-    return services.service_summary_consistency(_current(spark, source_dir, services.CONSISTENCY_RAW_COLUMNS))
+    return services.service_summary_consistency(_current(spark, source_dir))
 
 
 def delay_propagation(spark: SparkSession, source_dir: str) -> DataFrame:
-    return services.delay_propagation(_current(spark, source_dir, services.SEQUENCE_RAW_COLUMNS))
+    return services.delay_propagation(_current(spark, source_dir))
 
 
 def segment_delay_gain(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -191,30 +193,30 @@ def segment_delay_gain(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def platform_flag_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
-    return services.platform_flag_mismatches(_current(spark, source_dir, services.PLATFORM_FLAG_RAW_COLUMNS))
+    return services.platform_flag_mismatches(_current(spark, source_dir))
 
 
 def cancellation_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
-    return services.cancellation_streaks(_current(spark, source_dir, services.TRAIN_DAY_RAW_COLUMNS))
+    return services.cancellation_streaks(_current(spark, source_dir))
 
 
 def train_number_reliability(spark: SparkSession, source_dir: str) -> DataFrame:
-    return services.train_number_reliability(_current(spark, source_dir, services.TRAIN_DAY_RAW_COLUMNS))
+    return services.train_number_reliability(_current(spark, source_dir))
 
 
 def station_network_edges(spark: SparkSession, source_dir: str) -> DataFrame:
-    return services.station_network_edges(_current(spark, source_dir, services.SEQUENCE_RAW_COLUMNS))
+    return services.station_network_edges(_current(spark, source_dir))
 
 
 # disruptions and what changed later
 def disruption_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
-    return disruptions.disruption_episodes(_current(spark, source_dir, disruptions.DISRUPTION_RAW_COLUMNS))
+    return disruptions.disruption_episodes(_current(spark, source_dir))
 
 
 def connection_reliability(spark: SparkSession, source_dir: str) -> DataFrame:
     return disruptions.connection_reliability(
         tables.planned_transfers(spark, source_dir),
-        _current(spark, source_dir, disruptions.FEEDER_RAW_COLUMNS), _star(spark, source_dir).dim_station)
+        _current(spark, source_dir), _star(spark, source_dir).dim_station)
 
 
 def on_time_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -249,7 +251,7 @@ def hops_from_hub(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def station_centrality(spark: SparkSession, source_dir: str) -> DataFrame:
-    moves = services.station_moves(_current(spark, source_dir, services.SEQUENCE_RAW_COLUMNS))
+    moves = services.station_moves(_current(spark, source_dir))
     return network.page_rank(network.weighted_moves(moves))
 
 

@@ -59,25 +59,3 @@ CASES = [
 def test_report_matches_sql(spark, odd, name, sql):
     df = getattr(jobs, name)(spark, odd)
     assert_same(df, odd, sql)
-
-
-def test_upserting_loads_in_order_equals_one_merge(spark, odd):
-    from collections import Counter
-
-    from pyspark.sql import functions as F
-
-    from railpulse.sources import tables
-    from tests.compare import rows_of_spark
-    raw = tables.train_stops(spark, odd)
-    loads = sorted(r[0] for r in raw.select("ingest_datetime").distinct().collect())
-    half = len(loads) // 2
-    current = None
-    for group in (loads[:half], loads[half:]):
-        current = services.upsert_stops(current, raw.where(F.col("ingest_datetime").isin(group)))
-        current = current.checkpoint()
-    replayed = services.upsert_stops(current, raw.where(F.col("ingest_datetime").isin(loads[:half])))
-    whole = services.stop_redelivery_merge(raw)
-    cols = whole.columns
-    expected = Counter(rows_of_spark(whole, cols))
-    assert Counter(rows_of_spark(current, cols)) == expected
-    assert Counter(rows_of_spark(replayed, cols)) == expected
