@@ -37,5 +37,5 @@ def field_count(line: Column) -> Column:
 
 def unquote(field: Column) -> Column:
     """Field value: quotes removed and doubled quotes undone; an empty field is NULL."""
-    inner = F.regexp_replace(F.regexp_extract(field, r'^"(.*)"$', 1), '""', '"')
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.nullif(F.when(field.startswith('"'), inner).otherwise(field), F.lit(""))

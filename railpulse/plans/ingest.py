@@ -6,9 +6,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, IntegerType, LongType, NullType
 
 from railpulse.operators import feedlines
 from railpulse.plans.core import store
+from railpulse.schemas import RAW_STOP_TYPES
 from railpulse.session import scratch_path
 from railpulse.sources import feeds, tables
 
@@ -44,6 +46,31 @@ def header_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return feedlines.header_drift_report(tables.feed_lines(spark, source_dir))
 
 
+def feed_type_drift(spark: SparkSession, csv_path: str) -> DataFrame:
+    """Columns of delivered service files whose values no longer read as the type they are stored in.
+
+    One row for each header layout and such column, with the type that Spark
+    infers from the layout's files: a train number inferred as text, say, will
+    lose values when the files are loaded.  Columns without values and columns
+    stored as text never drift.
+    """
+    headers = feeds.file_headers(spark, csv_path)
+    layouts = headers.groupBy("header").agg(F.collect_list("file_name").alias("files")).orderBy("header")
+    found = []
+    for layout in layouts.toLocalIterator():
+        stored = feeds.sanitize_columns(feeds.read_services_csv(spark, layout.files)).schema
+        for field in stored:
+            expected = RAW_STOP_TYPES.get(field.name)
+            if expected and not can_hold(expected, field.dataType):
+                found.append((layout.header, len(layout.files), field.name, expected.simpleString(), field.dataType.simpleString()))
+    return spark.createDataFrame(found, "header string, files int, column_name string, stored_type string, inferred_type string")
+
+
+def can_hold(stored: DataType, inferred: DataType) -> bool:
+    """Whether every value of the ``inferred`` type survives a cast to the ``stored`` one."""
+    return inferred in (stored, NullType()) or (stored, inferred) == (LongType(), IntegerType())
+
+
 def incremental_file_ingest(spark: SparkSession, landing: str, bronze_dir: str,
                             checkpoint: str) -> DataFrame:
     """Load only files not loaded before from ``landing`` and append them to the bronze table.

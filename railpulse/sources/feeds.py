@@ -48,7 +48,7 @@ def add_lineage(df: DataFrame, at: datetime | None = None) -> DataFrame:
 
 def read_services_csv(spark: SparkSession, path: str | Sequence[str],
                       schema: StructType | None = None) -> DataFrame:
-    """Stop CSV files with a header, read permissively; types inferred unless ``schema``."""
+    """Stop CSV files of one header layout, read permissively; types inferred unless ``schema``."""
     reader = spark.read.options(**CSV_OPTIONS)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
     return reader.csv(path)
@@ -80,9 +80,10 @@ def read_evolving_csv(spark: SparkSession, path: str | Sequence[str],
     Each file's own line 1 says which field is which column, whatever its first
     column is; columns that a file lacks are NULL, as are empty fields, quoted
     or not.  Only the distinct header layouts reach the driver.  ``try_cast``
-    keeps a bad value from failing the load.  A malformed line keeps its text in
-    ``_corrupt_record`` and has NULL in every feed column.  Blank lines and
-    repeats of the header are no data.
+    keeps a bad value from failing the load.  A malformed line, such as a blank
+    one, keeps its text in ``_corrupt_record`` and has NULL in every feed column.
+    Only line 1 of a file is no data: a header that comes again is a line like
+    any other.
     """
     types = RAW_STOP_TYPES if types is None else types
     headers = file_headers(spark, path)
@@ -101,8 +102,12 @@ def read_evolving_csv(spark: SparkSession, path: str | Sequence[str],
         "header string, expected int, places array<int>")
     lines = spark.read.option("recursiveFileLookup", "true").text(path).select(
         F.col("value").alias("line"), F.col("_metadata.file_path").alias("file_name"))
-    parsed = (lines.join(headers.join(F.broadcast(places), "header"), "file_name")
-              .where((F.col("line") != F.col("header")) & (F.col("line") != ""))
+    known = lines.join(headers.join(F.broadcast(places), "header"), "file_name")
+    # lines have no numbers, but all that read like line 1 are the same: one of them is left out
+    is_header = F.col("line") == F.col("header")
+    repeats = known.where(is_header).groupBy(*known.columns).count().select(
+        *known.columns, F.explode(F.expr("slice(sequence(1, count), 2, int(count))"))).drop("col")
+    parsed = (known.where(~is_header).union(repeats)
               .withColumn("fields", raw_fields(F.col("line")))
               .withColumn(CORRUPT_COLUMN, capture_corrupt_records(F.col("line"), F.col("fields"), F.col("expected"))))
 

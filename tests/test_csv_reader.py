@@ -3,6 +3,7 @@
 import gzip
 import os
 
+from railpulse.plans import ingest
 from railpulse.plans.delivery import csv_to_daily_performance
 from railpulse.schemas import SERVICES_FEED_HEADERS
 from railpulse.session import scratch_path
@@ -78,6 +79,27 @@ def test_no_line_or_column_is_lost(spark):
     assert rows["b3"].stop_station_name == "x" and rows[None]._corrupt_record == 'b2,6,"open'
 
 
+def test_blank_lines_repeated_headers_and_odd_separators_are_kept(spark):
+    root = scratch_path(spark, "csv-reader").replace("file:", "")
+    # made-up file: line 1 comes again twice, two blank lines, a value with Unicode line and paragraph separators
+    head, name = "Service:RDT-ID,Stop:Station name", "Xa\u2028b\u2029 \"\"c\"\""
+    _write(f"{root}/odd.csv", [head, f'1,"{name}"', "", head, "", head, "2,x"])
+    _write(f"{root}/short.csv", [head])
+    rows = feeds.read_evolving_csv(spark, root).collect()
+    assert sorted((r.service_rdt_id or 0, r.stop_station_name or "", r._corrupt_record) for r in rows if r._corrupt_record is None) == [
+        (0, "Stop:Station name", None), (0, "Stop:Station name", None), (1, name.replace('""', '"'), None), (2, "x", None)]
+    assert [r._corrupt_record for r in rows if r._corrupt_record is not None] == ["", ""]
+
+
+def test_types_that_no_longer_fit(spark):
+    root = scratch_path(spark, "csv-types").replace("file:", "")
+    # made-up files: train numbers become text in one layout
+    _write(f"{root}/a.csv", ["Service:RDT-ID,Service:Train number,Service:Date", "1,12,2024-03-01", "2,13,2024-03-01"])
+    _write(f"{root}/b.csv.gz", ["Service:Train number,Service:RDT-ID", "IC12,1", "13,"], compress=True)
+    drift = ingest.feed_type_drift(spark, root).collect()
+    assert [(r.files, r.column_name, r.stored_type, r.inferred_type) for r in drift] == [(1, "service_train_number", "int", "string")]
+
+
 def test_second_delivery_replaces_every_table(spark):
     root = scratch_path(spark, "csv-delivery").replace("file:", "")
     # made-up station and stops, one file a delivery
