@@ -34,7 +34,7 @@ def current_stops(raw: DataFrame, at: datetime | None = None) -> DataFrame:
     return parse_stops(stop_redelivery_merge(raw), at)
 
 
-def _stop_order() -> list[Column]:
+def stop_order() -> list[Column]:
     """Stops of a service by arrival time, else departure time, then stop id."""
     return [F.coalesce(c("stop_arrival_time"), c("stop_departure_time")).asc_nulls_last(),
             c("stop_id").asc()]
@@ -92,7 +92,7 @@ def sequenced_stops(current: DataFrame) -> DataFrame:
 
     A service is one train run on one date, so its window holds tens of stops.
     """
-    w = Window.partitionBy("service_id").orderBy(*_stop_order())
+    w = Window.partitionBy("service_id").orderBy(*stop_order())
     return current.select(
         "*",
         F.row_number().over(w).cast("int").alias("stop_seq"),

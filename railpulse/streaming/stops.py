@@ -36,7 +36,7 @@ def read_loads(spark: SparkSession, landing: str, max_files_per_trigger: int | N
     return reader.parquet(landing)
 
 
-def _run(writer, checkpoint: str, trigger: dict | None = None) -> None:
+def run_stream(writer, checkpoint: str, trigger: dict | None = None) -> None:
     query = writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
     query.awaitTermination()
 
@@ -50,7 +50,7 @@ def stream_stop_ingest(spark: SparkSession, landing: str, target: str, checkpoin
     table see only committed files.
     """
     cleaned = silver_stops(read_loads(spark, landing))
-    _run(cleaned.writeStream.format("parquet").option("path", target)
+    run_stream(cleaned.writeStream.format("parquet").option("path", target)
          .partitionBy(*SILVER_STOP_PARTITIONS).outputMode("append"), checkpoint, trigger)
     return spark.read.parquet(target).select(*SILVER_STOP_COLUMNS)
 
@@ -76,7 +76,7 @@ def add_up_batches(rows: DataFrame, keys: Sequence[str], counts: dict[str, Colum
     def summarise(batch: DataFrame) -> DataFrame:
         return batch.groupBy(*keys).agg(*[value.alias(name) for name, value in counts.items()])
 
-    _run(rows.writeStream.foreachBatch(lambda batch, n: batch_partition(summarise(batch), n, target)),
+    run_stream(rows.writeStream.foreachBatch(lambda batch, n: batch_partition(summarise(batch), n, target)),
          checkpoint, trigger)
     stored = rows.sparkSession.read.schema(with_batch_id(summarise(rows).schema)).parquet(target)
     return stored.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in counts])
@@ -155,5 +155,5 @@ def stream_severe_delay_alerts(spark: SparkSession, landing: str, target: str, c
             first = first.join(earlier, "stop_id", "left_anti")
         batch_partition(first, batch_id, target)
 
-    _run(qualifying.writeStream.foreachBatch(raise_alerts), checkpoint, trigger)
+    run_stream(qualifying.writeStream.foreachBatch(raise_alerts), checkpoint, trigger)
     return spark.read.schema(alerts).parquet(target).select(*ALERT_COLUMNS)
