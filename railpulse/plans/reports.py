@@ -6,10 +6,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railpulse.operators import disruptions, network, performance, quality, reports, services, snapshots
+from railpulse.operators import (
+    disruptions, network, percentiles, performance, quality, reports, routing, services, snapshots,
+)
 from railpulse.operators.silver import parse_stops
 from railpulse.plans.current_stops import delivered_stops
 from railpulse.plans.star import StarSchema
+from railpulse.plans.storage import publish_table, read_parquet, write_parquet
+from railpulse.session import scratch_path, shared_dir
 from railpulse.sources import tables
 
 
@@ -126,6 +130,13 @@ def approx_delay_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.approx_delay_percentiles(_star(spark, source_dir).silver_stops)
 
 
+def period_delay_percentiles(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Delay percentiles of weeks to years; the daily summaries are stored and alone are read for them."""
+    target = target or scratch_path(spark, "daily_delay_summaries")
+    write_parquet(percentiles.daily_delay_summaries(_star(spark, source_dir).silver_stops), target, cluster_by=["service_date"])
+    return percentiles.period_delay_percentiles(spark.read.parquet(target))
+
+
 def approx_unique_services(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.approx_unique_services(_star(spark, source_dir).silver_stops)
 
@@ -255,6 +266,13 @@ def station_centrality(spark: SparkSession, source_dir: str) -> DataFrame:
     return network.page_rank(network.weighted_moves(moves))
 
 
+def earliest_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How early a traveller from the busiest station can be at every other one, by service date."""
+    shared_dir(spark)
+    hub = network.busiest_station(_star(spark, source_dir).silver_stops).first()
+    return routing.earliest_arrivals(_current(spark, source_dir), hub.hub if hub else None)
+
+
 # station deliveries over time
 def station_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return snapshots.station_changes(tables.station_snapshots(spark, source_dir))
@@ -266,8 +284,6 @@ def station_history(spark: SparkSession, source_dir: str, target: str | None = N
     Each merge result is written as a new version of the table, so a stopped
     run keeps the history of the deliveries merged so far.
     """
-    from railpulse.plans.storage import publish_table, read_parquet
-    from railpulse.session import scratch_path
     snaps = tables.station_snapshots(spark, source_dir)
     table_dir = target or scratch_path(spark, "station_history")
     dates = [r.snapshot_date for r in
