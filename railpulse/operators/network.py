@@ -106,7 +106,8 @@ def page_rank(weights: DataFrame, damping: float = DAMPING, tol: float = 1e-12,
     the previous scores once: one join and one aggregation.  Rounds are
     cached and checkpointed every ``checkpoint_every`` rounds, which keeps
     lineage short; one small action per round returns the L1 change and the
-    next dangling mass.  Iterates until the L1 change is below ``tol``.
+    next dangling mass.  Iterates until the L1 change is below ``tol``; without
+    edges there are no scores.
     """
     out_w = weights.groupBy("src").agg(F.sum("w").alias("out_weight"))
     verts = _materialize(weights.select(c("src").alias("v")).unionByName(
@@ -119,6 +120,8 @@ def page_rank(weights: DataFrame, damping: float = DAMPING, tol: float = 1e-12,
                           F.lit(True).alias("self"))
     edges = _materialize(moves.unionByName(selves))
     n, dangling_count = verts.agg(F.count(F.lit(1)), F.count(F.when(c("dangling"), 1))).first()
+    if not n:
+        return verts.select(c("v").alias("station_code"), F.lit(0.0).alias("score"))
     scores = verts.select("v", "dangling", F.lit(1.0 / n).alias("score"))
     dangling_mass = dangling_count / n
     previous = None

@@ -323,11 +323,21 @@ def heavy_hitter_delay_stations(silver: DataFrame, top: int = 10) -> DataFrame:
 def stratified_stop_sample(silver: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Each row is kept with chance ``fraction``, so every operator keeps its share.
 
-    The draw is a hash of the row and the seed: the same rows give the same
-    sample on any cluster, and exact copies of a row stay together.
+    The draw is a hash of the row, the number of its copy and the seed: the same
+    rows give the same sample on any cluster, and copies are drawn one by one.
+    Only rows that have copies are brought together.
     """
     content = [x for x in silver.columns if x != "silver_processed_timestamp"]
-    return silver.where(F.pmod(F.xxhash64(F.lit(seed), *content), F.lit(1_000_000)) < F.lit(fraction * 1_000_000))
+    rows = silver.withColumn("_row", F.xxhash64(*content))
+    repeated = rows.groupBy("_row").count().where("count > 1")
+
+    def drawn(copy: Column) -> Column:
+        return F.pmod(F.xxhash64(F.lit(seed), c("_row"), copy), F.lit(1_000_000)) < F.lit(fraction * 1_000_000)
+
+    single = rows.join(repeated, "_row", "left_anti").where(drawn(F.lit(1).cast("long")))
+    copies = rows.dropDuplicates(["_row"]).join(repeated, "_row").withColumn(
+        "_copy", F.explode(F.filter(F.sequence(F.lit(1).cast("long"), c("count")), drawn)))
+    return single.select(*silver.columns).union(copies.select(*silver.columns))
 
 
 FLOAT_NOISE = 1e-9

@@ -191,3 +191,16 @@ def test_stops_are_numbered_within_their_service(spark):
          for r in got.collect()}
     b = {r.stop_id: (r.seq, r.prev, r.pd, r.pc) for r in want.collect()}
     assert a == b
+
+
+def test_copies_of_a_row_are_drawn_one_by_one(spark):
+    # made-up stops: one with 5,000 copies, and 3,000 single ones
+    rows = spark.range(8000).selectExpr("greatest(id, 5000) AS stop_id", "'NS' AS service_company")
+    drawn = reports.stratified_stop_sample(rows, 0.5)
+    assert 2300 < drawn.where("stop_id = 5000").count() < 2700 and 1350 < drawn.where("stop_id > 5000").count() < 1650
+    again = reports.stratified_stop_sample(rows.repartition(3), 0.5)
+    assert sorted(r.stop_id for r in again.collect()) == sorted(r.stop_id for r in drawn.collect())
+
+
+def test_centrality_without_moves_is_empty(spark):
+    assert network.page_rank(spark.createDataFrame([], "src string, dst string, w long")).count() == 0
