@@ -1,10 +1,11 @@
 """Toxicity scores from the nearest labelled examples.
 
 All words of the examples span a TF-IDF space, in which words and beginnings of
-words that separate toxic from clean examples weigh more.  A document is compared
-with every example by exact cosine: terms that many examples share are columns of
-a table, which is multiplied for many documents at once, and all others have
-postings.  The neighbours vote with their squared similarity, held back by the
+words that separate toxic from clean examples weigh more.  The nearest examples by
+exact cosine come from an inverted index.  Similar examples stand together in
+blocks, and the index knows each frequent term's largest weight in every block.
+That bounds the similarity of a whole block, so only blocks that can hold one of
+the nearest examples are compared in full.  The neighbours vote with their squared similarity, held back by the
 share of toxic texts among the examples, which gives the score its scale.
 """
 
@@ -25,9 +26,8 @@ from pyspark.sql import functions as F
 from railpulse.llm.tables import documents, settle
 from railpulse.sources.tables import read_table
 
-#: Labelled examples of each class that are learned from, and terms that weigh more.
+#: Labelled examples of each class that are learned from.
 EXAMPLES = 2500
-TERMS = 2000
 PREFIXES = (4, 5, 6)
 #: How much more such words and such beginnings weigh.
 TELLING_WORD, TELLING_BEGINNING = 12.0, 4.0
@@ -36,8 +36,11 @@ MIN_TEXTS = 5
 MIN_SHARE = 0.02
 MIN_LOG_ODDS = 2.0
 NEIGHBOURS = 10
-#: Terms in more than this share of the examples are columns of the table: there, multiplying is faster than postings.
+#: Terms in more than this share of the examples are bounded by block; the postings of rarer ones are short and read whole.
 COMMON_SHARE = 0.125
+#: Examples in a block, and blocks that every document is compared with first.
+BLOCK = 16
+FIRST_BLOCKS = 4
 #: Documents that are compared at once.
 BATCH = 64
 #: Votes that the share among the examples counts for.
@@ -55,18 +58,22 @@ def terms_of(word: str) -> list[str]:
 
 @dataclass
 class Neighbours:
-    """Examples in TF-IDF space, with a table of common terms and postings of the others."""
+    """Examples in TF-IDF space: blocks of them with bounds for common terms, and postings of the others."""
 
     terms: dict[str, int]
     idf: np.ndarray
     ids: np.ndarray
     toxic: np.ndarray
     prior: float
-    #: Each term's column in the table, or -1; where its postings begin, and how many there are.
+    #: Each term's row in the table, or -1; where its postings begin, and how many there are.
     column: np.ndarray
     begin: np.ndarray
     size: np.ndarray
+    #: Weights of common terms by example, block after block; where blocks start, their largest weights, and each example's place.
     table: np.ndarray
+    starts: np.ndarray
+    peaks: np.ndarray
+    place: np.ndarray
     rows: np.ndarray
     weights: np.ndarray
     #: Words met so far, and the beginnings in ``terms`` of those that have any.
@@ -91,11 +98,16 @@ class Neighbours:
         column = np.where(common, np.cumsum(common) - 1, -1)
         table, dense = np.zeros((int(common.sum()), len(examples))), common[term]
         table[column[term[dense]], rows[dense]] = weight[dense]
+        blocks = blocks_of(table, np.arange(len(examples)))
+        starts, order = np.cumsum([0, *map(len, blocks)])[:-1], np.concatenate(blocks)
+        place = np.argsort(order)
+        table, rows = np.ascontiguousarray(table[:, order]), place[rows]
+        peaks = np.maximum.reduceat(table, starts, axis=1) if len(examples) else table
         order, size = np.argsort(term[~dense], kind="stable"), np.where(common, 0, size)
         return cls(
             number, np.fromiter(idf.values(), float, len(idf)), np.array([e[0] for e in examples], np.int64),
             np.array([e[1] for e in examples], np.int64), prior, column, np.cumsum(size) - size, size, table,
-            rows[~dense][order], weight[~dense][order])
+            starts, peaks, place, rows[~dense][order], weight[~dense][order])
 
     def counts(self, text: str | None) -> dict[str, int]:
         words = Counter(WORD.findall((text or "").lower()))
@@ -112,9 +124,12 @@ class Neighbours:
                 found[term] = found.get(term, 0) + words[word]
         return found
 
-    def similarities(self, documents: list[dict[str, int]]) -> np.ndarray:
-        """Cosine of every document, given by its term counts, with every example."""
-        common, rare = np.zeros((len(documents), len(self.table))), np.zeros((len(documents), len(self.ids)))
+    def similarities(self, documents: list[dict[str, int]], k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
+        """Cosine of every document, given by its term counts, with the examples, and which blocks were compared.
+
+        The ``k`` highest of each document are exact; others can be too low.
+        """
+        common, found = np.zeros((len(documents), len(self.table))), np.zeros((len(documents), len(self.ids)))
         for n, counts in enumerate(documents):
             if not counts:
                 continue
@@ -124,12 +139,27 @@ class Neighbours:
             column, size = self.column[terms], self.size[terms]
             common[n, column[column >= 0]] = weights[column >= 0]
             at = np.repeat(self.begin[terms] - np.cumsum(size) + size, size) + np.arange(size.sum())
-            rare[n] = np.bincount(self.rows[at], self.weights[at] * np.repeat(weights, size), len(self.ids))
-        return common @ self.table + rare
+            found[n] = np.bincount(self.rows[at], self.weights[at] * np.repeat(weights, size), len(self.ids))
+        if not len(self.ids):
+            return found, np.zeros(found.shape, bool)
+        bounds = common @ self.peaks + np.maximum.reduceat(found, self.starts, axis=1)
+        ends = np.append(self.starts[1:], len(self.ids))
+
+        def compare(chosen: np.ndarray) -> None:
+            for block in np.flatnonzero(chosen.any(0)):
+                who, part = np.flatnonzero(chosen[:, block]), slice(self.starts[block], ends[block])
+                found[who, part] += common[who] @ self.table[:, part]
+
+        first = bounds >= np.partition(bounds, -min(FIRST_BLOCKS, bounds.shape[1]), axis=1)[:, [-min(FIRST_BLOCKS, bounds.shape[1])]]
+        compare(first)
+        kth = np.partition(found, -min(k, found.shape[1]), axis=1)[:, [-min(k, found.shape[1])]]
+        rest = (bounds >= kth - 1e-9) & ~first
+        compare(rest)
+        return found[:, self.place], first | rest
 
     def nearest(self, counts: dict[str, int], k: int = NEIGHBOURS) -> list[tuple[float, int]]:
         """The ``k`` most similar examples as similarity and row; earlier rows first in a tie."""
-        return closest(self.similarities([counts])[0], k)
+        return closest(self.similarities([counts], k)[0][0], k)
 
     def judge(self, near: list[tuple[float, int]]) -> tuple[float, list[dict]]:
         """Score from 0 to 1, and the neighbours that it rests on."""
@@ -140,13 +170,22 @@ class Neighbours:
     def scores(self, texts: Iterable[str | None]) -> Iterator[tuple[float, list[dict]]]:
         """Score and neighbours of each text."""
         for some in batched(texts, BATCH):
-            for row in self.similarities([self.counts(text) for text in some]):
+            for row in self.similarities([self.counts(text) for text in some])[0]:
                 yield self.judge(closest(row))
 
     def score(self, text: str | None) -> tuple[float, list[dict]]:
         return next(self.scores([text]))
 
 
+def blocks_of(table: np.ndarray, rows: np.ndarray) -> list[np.ndarray]:
+    """Split the examples ``rows`` at the median of the term that varies most, until they fit a block."""
+    if len(rows) <= BLOCK or not len(table):
+        return [rows[i:i + BLOCK] for i in range(0, max(1, len(rows)), BLOCK)]
+    widest = table[:, rows].var(axis=1).argmax()
+    order, half = rows[np.argsort(table[widest, rows], kind="stable")], len(rows) // 2
+    return blocks_of(table, order[:half]) + blocks_of(table, order[half:])
+
+
 def closest(similarities: np.ndarray, k: int = NEIGHBOURS) -> list[tuple[float, int]]:
     """The ``k`` highest similarities above 0 with their places; digits that only rounding made do not break ties."""
     least = np.partition(similarities, -k)[-k] - 1e-9 if len(similarities) > k else 0.0
@@ -167,9 +206,12 @@ def learn(examples: DataFrame) -> Neighbours:
     """Build the index from ``doc_id, text, toxic`` rows, which must be few enough for one machine.
 
     Spark counts the examples that hold each term; every word is kept, and
-    beginnings of words only where they tell toxic from clean.
+    beginnings of words only where they tell toxic from clean.  Equal texts are
+    one example, which is toxic if any of them is.  Without examples, every text
+    gets score 0.
     """
-    texts = examples.withColumn("text", F.coalesce("text", F.lit(""))).dropDuplicates(["text"])
+    texts = examples.groupBy(F.coalesce("text", F.lit("")).alias("text")).agg(
+        F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
 
     @F.pandas_udf("array<string>")
     def distinct_terms(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -185,8 +227,8 @@ def learn(examples: DataFrame) -> Neighbours:
         .withColumn("gain", odds("bad", n_toxic) - odds("good", n_clean))
         .withColumn("telling", (F.col("bad") >= max(MIN_TEXTS, MIN_SHARE * n_toxic)) & (F.col("gain") >= MIN_LOG_ODDS))
         .filter(F.col("telling") | ~F.col("term").endswith("*")).toArrow().to_pandas())
-    telling = terms[terms.telling].assign(rank=lambda t: -t.gain * np.sqrt(t.bad.astype(float))).sort_values(["rank", "term"])
-    heavy = {t: TELLING_BEGINNING if t.endswith("*") else TELLING_WORD for t in telling.term[:TERMS]}
+    telling = terms[terms.telling]
+    heavy = {t: TELLING_BEGINNING if t.endswith("*") else TELLING_WORD for t in telling.term}
     idf = {term: (1 + math.log((1 + n_toxic + n_clean) / (1 + n))) * heavy.get(term, 1.0)
            for term, n in sorted(zip(terms.term, terms.bad + terms.good)) if term in heavy or not term.endswith("*")}
     counter = Neighbours.build(idf, [], 0.0)
@@ -197,7 +239,7 @@ def learn(examples: DataFrame) -> Neighbours:
 
     del terms, telling
     rows = texts.select("doc_id", "toxic", count("text").alias("terms")).toLocalIterator()
-    return Neighbours.build(idf, rows, (n_toxic + 0.5) / (n_toxic + n_clean + 1))
+    return Neighbours.build(idf, rows, (n_toxic + 0.5) / (n_toxic + n_clean + 1) if sizes else 0.0)
 
 
 def pick_examples(docs: DataFrame, labels: DataFrame, most: int = EXAMPLES) -> DataFrame:
@@ -219,8 +261,8 @@ def score_toxicity(docs: DataFrame, model: Neighbours, text: str = "text") -> Da
 
 
 def held_out(key: str = "doc_id"):
-    """Every fifth document by checksum, whose label is never learned from."""
-    return F.crc32(F.col(key).cast("string")) % FOLDS == 0
+    """Every fifth document by checksum, whose label is never learned from; a document without an id is not one."""
+    return F.coalesce(F.crc32(F.col(key).cast("string")) % FOLDS == 0, F.lit(False))
 
 
 def toxicity_report(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -72,18 +72,34 @@ def test_nearest_vectors_are_exact(spark, monkeypatch):
 
 
 def test_toxicity_of_neighbours():
-    """Block-max search returns what comparing with every example returns."""
-    rng = np.random.default_rng(2)
-    idf = {f"t{i}": 1 + i / 10 for i in range(30)}
-    examples = [(i, i % 2, {f"t{t}": int(n) for t, n in zip(rng.choice(30, 4, False), rng.integers(1, 4, 4))}) for i in range(500)]
-    model = toxicity.Neighbours.build(idf, examples, 0.1)
-    query = {"t1": 2, "t7": 1, "t20": 1}
-    weights = toxicity.weigh(query, idf)
-    every = sorted((-round(sum(w * toxicity.weigh(c, idf).get(t, 0) for t, w in weights.items()), 9), n) for n, (_, _, c) in enumerate(examples))
-    assert [(round(s, 9), n) for s, n in model.nearest(query)] == [(-s, n) for s, n in every[:10]]
+    """Block-max search returns what comparing with every example returns, and skips blocks."""
+    rng, shared = np.random.default_rng(2), [f"common{i}" for i in range(12)]
+    idf = {t: 1.0 for t in shared} | {f"t{i}": 1 + i / 10 for i in range(60)}
+    examples = []
+    for i in range(600):
+        topic = i % 6
+        counts = {f"t{t}": int(n) for t, n in zip(rng.choice(60, 3, False), rng.integers(1, 4, 3))}
+        examples.append((i, i % 2, counts | {t: int(rng.integers(5, 9)) for t in shared[2 * topic:2 * topic + 2]}))
+    model, skipped = toxicity.Neighbours.build(idf, examples, 0.1), []
+    for _, _, query in examples[::7]:
+        weights = toxicity.weigh(query, idf)
+        every = sorted((-round(sum(w * toxicity.weigh(c, idf).get(t, 0) for t, w in weights.items()), 9), n) for n, (_, _, c) in enumerate(examples))
+        assert [(round(s, 9), n) for s, n in model.nearest(query)] == [(-s, n) for s, n in every[:10]]
+        skipped.append(1 - model.similarities([query])[1].mean())
+    assert np.mean(skipped) > 0.5
     assert model.score(None) == (0.1, [])
 
 
+def test_labels_that_are_missing_or_disagree(spark, no_documents):
+    """All texts are made up for the test."""
+    none = toxicity.learn(no_documents.selectExpr("doc_id", "text", "1 as toxic"))
+    assert none.score("any text") == (0.0, [])
+    rows = [(1, "same words", 0), (2, "same words", 1), (3, None, 0), (4, "other text", 0)]
+    model = toxicity.learn(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    assert dict(zip(model.ids.tolist(), model.toxic.tolist())) == {1: 1, 3: 0, 4: 0}
+    assert toxicity.score_toxicity(no_documents, model).count() == 0
+
+
 def test_a_copy_of_an_example_finds_it(spark):
     """Also when its words are in no other example; all texts are made up for the test."""
     rows = [(i, f"you wretched fool number{chr(97 + i)}", 1) for i in range(20)]
@@ -95,12 +111,15 @@ def test_a_copy_of_an_example_finds_it(spark):
         assert (evidence[0]["doc_id"], round(evidence[0]["similarity"], 9)) == (doc_id, 1) and (score > 0.5) == toxic
 
 
-def test_toxicity_on_held_out_labels(spark, sf001, odd_documents):
+def test_toxicity_on_held_out_labels(spark, data_root):
     from railpulse.sources.tables import read_table
 
-    rows = toxicity.toxicity_report(spark, sf001).join(read_table(spark, sf001, "labels"), "doc_id").filter("toxic is not null")
-    right, total = rows.filter("held_out and predicted = toxic").count(), rows.filter("held_out").count()
-    assert right >= 0.9 * total
+    folder = f"{data_root}/sf0.1"
+    rows = toxicity.toxicity_report(spark, folder).filter("held_out").join(read_table(spark, folder, "labels"), "doc_id")
+    found = {(r.toxic, r.predicted): r["count"] for r in rows.groupBy("toxic", "predicted").count().collect()}
+    assert found[1, 1] >= 0.9 * (found[1, 1] + found.get((1, 0), 0))
+    assert found.get((0, 1), 0) <= 0.02 * found[0, 0]
+    print(found)
 
 
 def test_urls_meet_the_entries_of_their_time(spark):
