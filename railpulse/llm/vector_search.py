@@ -1,10 +1,11 @@
 """Exact nearest vectors by inner product, with KD-trees over shards.
 
-The vectors are dealt into shards and the queries into blocks; every shard meets
-every block in a task of bounded size.  A task splits its shard at medians into
+The vectors are dealt into shards.  Every query first searches the shard that it
+is in itself, and its k-th best score from there goes with it to all others, where
+queries arrive in blocks, so that a task has a bounded size.  A task splits its shard at medians into
 leaves with tight bounding boxes.  A box gives an upper bound of the inner
 product, each query visits leaves in the order of their bounds, and it stops
-when no bound reaches its k-th best score so far.
+when no bound reaches its k-th best score so far, here or in its first shard.
 """
 
 from __future__ import annotations
@@ -21,21 +22,24 @@ TOP = 10
 SHARD_ROWS = 8192
 BLOCK_ROWS = 32768
 LEAF_ROWS = 512
-#: Queries of a block that serve as first candidates for the whole block.
-PROBES = 1024
 SCALE = 1024
 QUERY_STEP = 100
+#: Stands for a score that is not there.
+NONE = -2 ** 63 + 1
 
 
 def scaled_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
-    """Rows ``id, vector``: components as ``floor(1024 * x)``.
+    """Rows ``row, id, vector``: components as ``floor(1024 * x)``, and a number for each row.
 
-    Vectors that are null, empty or hold a null or non-finite component are left out.
+    Vectors that are null, empty or hold a null or non-finite component are left
+    out, and so are those without an id.  Store the result before it is used
+    twice, so that rows keep their numbers.
     """
     value = F.col(vector).cast("array<double>")
     bad = F.exists(value, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    return vectors.filter(F.col(vector).isNotNull() & (F.size(vector) > 0) & ~bad).select(
-        F.col(key).cast("bigint").alias("id"), F.transform(value, lambda x: F.floor(x * SCALE)).alias("vector"))
+    usable = F.col(key).isNotNull() & F.col(vector).isNotNull() & (F.size(vector) > 0) & ~bad
+    return vectors.filter(usable).select(
+        F.monotonically_increasing_id().alias("row"), F.col(key).cast("bigint").alias("id"), F.transform(value, lambda x: F.floor(x * SCALE)).alias("vector"))
 
 
 def leaves(points: np.ndarray, rows: np.ndarray, most: int = LEAF_ROWS) -> list[np.ndarray]:
@@ -54,28 +58,24 @@ def best_rows(scores: np.ndarray, ids: np.ndarray, top: int) -> tuple[np.ndarray
     return np.take_along_axis(scores, order, 1), np.take_along_axis(ids, order, 1)
 
 
-def search(queries: np.ndarray, query_ids: np.ndarray, points: np.ndarray, ids: np.ndarray,
-           top: int = TOP) -> tuple[np.ndarray, np.ndarray]:
+def search(queries: np.ndarray, query_rows: np.ndarray, reached: np.ndarray, points: np.ndarray, rows: np.ndarray,
+           ids: np.ndarray, top: int = TOP) -> tuple[np.ndarray, np.ndarray]:
     """Scores and ids of the best ``points`` for each query, except the query's own row.
 
+    ``reached`` is each query's k-th score so far; lower scores may be missing.
     Missing places have the lowest possible score.  Numbers are whole: floating
     point is used only where it cannot round.
     """
     none = -np.inf
     exact = max(np.abs(queries).max(), np.abs(points).max()) ** 2 * points.shape[1] < 2 ** 53
     if exact:
-        queries, points = queries.astype(np.float64), points.astype(np.float64)
+        queries, points, floor = queries.astype(np.float64), points.astype(np.float64), reached.astype(np.float64)
+        floor[reached == NONE] = none
     else:
-        none = np.iinfo(np.int64).min + 1
+        none, floor = NONE, reached
     best = np.full((len(queries), top), none, queries.dtype)
     found = np.full((len(queries), top), np.iinfo(np.int64).max)
 
-    # the k-th score among other queries bounds the k-th score among all rows from below
-    probes = slice(0, PROBES)
-    floor = queries @ queries[probes].T
-    floor[query_ids[:, None] == query_ids[None, probes]] = none
-    floor = np.sort(floor, axis=1)[:, -top] if floor.shape[1] >= top else np.full(len(queries), none, queries.dtype)
-
     parts = leaves(points, np.arange(len(points)))
     low, high = (np.array([f(points[p], axis=0) for p in parts]) for f in (np.min, np.max))
     bounds = np.maximum(queries, 0) @ high.T + np.minimum(queries, 0) @ low.T
@@ -87,47 +87,55 @@ def search(queries: np.ndarray, query_ids: np.ndarray, points: np.ndarray, ids:
         going = bounds[active, nearest] >= kth
         active, nearest = active[going], nearest[going]
         for leaf in np.unique(nearest):
-            who, rows = active[nearest == leaf], parts[leaf]
-            scores = queries[who] @ points[rows].T
-            scores[query_ids[who][:, None] == ids[rows][None]] = none
+            who, part = active[nearest == leaf], parts[leaf]
+            scores = queries[who] @ points[part].T
+            scores[query_rows[who][:, None] == rows[part][None]] = none
             best[who], found[who] = best_rows(
-                np.hstack([best[who], scores]), np.hstack([found[who], np.broadcast_to(ids[rows], scores.shape)]), top)
+                np.hstack([best[who], scores]), np.hstack([found[who], np.broadcast_to(ids[part], scores.shape)]), top)
     return best, found
 
 
 def nearest_vectors(candidates: DataFrame, queries: DataFrame, top: int = TOP) -> DataFrame:
     """Rows ``query_id, rank, vec_id, score`` for every query.
 
-    Both inputs have ``id, vector`` with whole components, and the queries are
-    rows of the candidates.  A query never finds its own id.  Ties go to the
-    smaller id.  Only vectors of equal length meet; with fewer than ``top``
-    candidates all are returned.  Repeated ids count as rows of their own.
+    Both inputs have ``row, id, vector`` with whole components, and the queries
+    are rows of the candidates.  A query never finds its own row.  Ties go to
+    the smaller id.  Only vectors of equal length meet; with fewer than ``top``
+    candidates all are returned.  Rows with a repeated id are found, and answered
+    as queries, one by one.  Empty inputs give an empty result.
     """
-    rows, asked = candidates.count(), queries.count()
-    shards, blocks = -(-rows // SHARD_ROWS) or 1, -(-asked // BLOCK_ROWS) or 1
-
-    def dealt(df: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-        return df.select("id", "vector", F.size("vector").alias("length"),
-                         F.pmod(F.xxhash64("id"), F.lit(n_own)).cast("int").alias(own),
-                         F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))).alias(other))
+    shards, blocks = -(-candidates.count() // SHARD_ROWS) or 1, -(-queries.count() // BLOCK_ROWS) or 1
+    shard, block = (F.pmod(F.xxhash64("row"), F.lit(n)).cast("int") for n in (shards, blocks))
+    keys, empty = ["length", "shard", "block"], pa.table({n: pa.array([], pa.int64()) for n in ("query", "query_id", "vec_id", "score")})
 
     def run(block: pa.Table, shard: pa.Table) -> pa.Table:
         if not block.num_rows or not shard.num_rows:
-            return pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()), "score": pa.array([], pa.int64())})
-        block = block.sort_by("id")
+            return empty
         vectors = [t["vector"].combine_chunks().flatten().to_numpy().reshape(t.num_rows, -1) for t in (block, shard)]
-        own = block["id"].to_numpy()
-        scores, ids = search(vectors[0], own, vectors[1], shard["id"].to_numpy(), top)
-        real = ids != np.iinfo(np.int64).max
-        real &= scores > (-np.inf if scores.dtype == np.float64 else np.iinfo(np.int64).min + 1)
-        return pa.table({"query_id": np.repeat(own, real.sum(1)), "vec_id": ids[real], "score": scores[real].astype(np.int64)})
-
-    keys = ["length", "shard", "block"]
-    met = dealt(queries, "block", blocks, "shard", shards).groupBy(*keys).cogroup(
-        dealt(candidates, "shard", shards, "block", blocks).groupBy(*keys)).applyInArrow(
-        run, "query_id long, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return met.withColumn("rank", rank).filter(F.col("rank") <= top).select("query_id", "rank", "vec_id", "score")
+        own, names, reached = (block[n].to_numpy() for n in ("row", "id", "reached"))
+        scores, ids = search(vectors[0], own, reached, vectors[1], shard["row"].to_numpy(), shard["id"].to_numpy(), top)
+        real = scores > (-np.inf if scores.dtype == np.float64 else NONE)
+        return pa.table({"query": np.repeat(own, real.sum(1)), "query_id": np.repeat(names, real.sum(1)), "vec_id": ids[real],
+                         "score": scores[real].astype(np.int64)})
+
+    def met(asked: DataFrame, held: DataFrame) -> DataFrame:
+        # columns get new identities, as both sides can come from one table
+        asked, held = (df.select(*[F.col(c).alias(c) for c in df.columns], F.size("vector").alias("length")).groupBy(*keys)
+                       for df in (asked, held))
+        return asked.cogroup(held).applyInArrow(run, "query long, query_id long, vec_id long, score long")
+
+    held = candidates.withColumn("shard", shard)
+    asked = queries.withColumn("shard", shard)
+    near = settle(met(asked.withColumn("block", F.lit(0)).withColumn("reached", F.lit(NONE)), held.withColumn("block", F.lit(0))))
+    reached = near.groupBy(F.col("query").alias("row")).agg(
+        F.when(F.count("*") == top, F.min("score")).otherwise(F.lit(NONE)).alias("reached"))
+    others = F.explode(F.filter(F.sequence(F.lit(0), F.lit(shards - 1)), lambda s: s != F.col("own")))
+    far = met(
+        asked.join(reached, "row", "left").withColumnRenamed("shard", "own").select(
+            "row", "id", "vector", F.coalesce("reached", F.lit(NONE)).alias("reached"), block.alias("block"), others.alias("shard")),
+        held.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
+    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
+    return near.union(far).withColumn("rank", rank).filter(F.col("rank") <= top).select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_vector_report(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -60,15 +60,18 @@ def test_nearest_vectors_are_exact(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "BLOCK_ROWS", 5)
     rng = np.random.default_rng(9)
     points = np.vstack([rng.normal(size=(500, 8)), np.tile(rng.normal(size=8), (100, 1))]).round(2)
-    odd = [(900, None), (901, [1.0, None]), (902, [float("nan")] * 8), (903, [float("inf")] * 8), (904, [])]
-    table = spark.createDataFrame([*((i, p.tolist()) for i, p in enumerate(points)), *odd], "vec_id long, embedding array<double>")
-    vectors = vector_search.scaled_vectors(table)
-    whole, want = np.floor(points * 1024).astype(int), set()
-    for q in range(0, 600, 50):
+    odd = [(900, None), (901, [1.0, None]), (902, [float("nan")] * 8), (903, [float("inf")] * 8), (904, []), (None, [9.0] * 8)]
+    ids = np.arange(600)
+    ids[[7, 8, 51, 52, 101]] = [50, 50, 100, 3, 100]  # repeated ids, also of queries
+    table = spark.createDataFrame([*((int(i), p.tolist()) for i, p in zip(ids, points)), *odd], "vec_id long, embedding array<double>")
+    vectors, whole, want = vector_search.settle(vector_search.scaled_vectors(table)), np.floor(points * 1024).astype(int), []
+    for q in np.flatnonzero(ids % 50 == 0):
         scores = whole @ whole[q]
-        order = [i for i in np.lexsort((np.arange(600), -scores)) if i != q][:10]
-        want |= {(q, n + 1, int(i), int(scores[i])) for n, i in enumerate(order)}
-    assert {tuple(r) for r in vector_search.nearest_vectors(vectors, vectors.filter("id % 50 = 0")).collect()} == want
+        order = [i for i in np.lexsort((ids, -scores)) if i != q][:10]
+        want += [(int(ids[q]), n + 1, int(ids[i]), int(scores[i])) for n, i in enumerate(order)]
+    found = vector_search.nearest_vectors(vectors, vectors.filter("id % 50 = 0"))
+    assert sorted(tuple(r) for r in found.collect()) == sorted(want)
+    assert vector_search.nearest_vectors(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
 def test_toxicity_of_neighbours():
