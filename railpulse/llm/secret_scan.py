@@ -33,11 +33,13 @@ WINDOW = 20
 ENTROPY_LIMITS = ((r"^[0-9]+$", 4.0), (r"^[0-9a-fA-F]+$", 3.0), (r"^[A-Za-z0-9]+$", 3.75), (r"", 3.85))
 #: A plain part of a path: a word, a number or both.
 PART = r"(?:[A-Z]?[a-z]++(?:[A-Z][a-z]++)*+|[A-Z]++)?[0-9]{0,8}+"
-#: Strings that only look random: plain words, UUIDs, samples, and paths that have plain parts from end to end.
+#: Strings that only look random: plain words, UUIDs, and paths that have plain parts from end to end.
 ALLOWED = (r"^[^0-9]*$|^[^A-Za-z]*$|^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$"
-           rf"|^(?=.*/[A-Za-z]+/){PART}(?:[-_/]{PART})*+$|(?i)example|sample|placeholder|dummy")
-FILLERS = r"(?i)xxxx|0123456789|abcdefgh"
+           rf"|^(?=.*/[A-Za-z]+/){PART}(?:[-_/]{PART})*+$")
+FILLERS = r"(?i)xxxx|0123456789|abcdefgh|example|sample|placeholder|dummy"
 MASK = "[secret]"
+#: Code points of a page.
+PAGE = 2048
 
 
 def top_entropy(value: Column, window: int = WINDOW) -> Column:
@@ -75,20 +77,28 @@ def looks_random(value: Column) -> Column:
     return F.when(value.rlike(ALLOWED), False).otherwise(F.exists(pieces, lambda piece: top_entropy(piece) >= limit))
 
 
+def running(values: Column, merge) -> Column:
+    """Each element merged with all before it, for sums or maxima.
+
+    Every round reaches back twice as far as the one before, so the time grows
+    hardly faster than the array.
+    """
+    def reach(held: Column, back: Column) -> Column:
+        return F.transform(held, lambda value, place: F.when(place >= back, merge(value, F.get(held, place - back))).otherwise(value))
+
+    rounds = F.transform(F.sequence(F.lit(0), F.log2(F.size(values).cast("double")).cast("int")), lambda n: F.pow(F.lit(2), n).cast("int"))
+    return F.when(F.size(values) > 1, F.aggregate(rounds, values, reach)).otherwise(values)
+
+
 def _spans(kind: str, keep) -> Column:
     """Spans of one kind from its matches and the pieces of text between them."""
-    gaps, found = F.col(f"_gaps_{kind}"), F.col(f"_found_{kind}")
+    found = F.col(f"_found_{kind}")
 
-    def step(state: Column, match: Column) -> Column:
-        start = state["at"] + F.char_length(F.get(gaps, state["n"]))
-        end = start + F.char_length(match["text"])
-        span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"))
-        return F.struct((state["n"] + 1).alias("n"), end.alias("at"),
-                        F.when(keep(match), F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
+    def span(match: Column, place: Column) -> Column:
+        end = F.get(f"_ends_{kind}", place)
+        return F.when(keep(match), F.struct((end - F.char_length(match["text"])).alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end")))
 
-    empty = F.array().cast("array<struct<start:int,rank:int,end:int>>")
-    start = F.struct(F.lit(0).alias("n"), F.lit(0).alias("at"), empty.alias("spans"))
-    return F.when(F.size(found) == 0, empty).otherwise(F.aggregate(found, start, step, lambda s: s["spans"]))
+    return F.filter(F.transform(found, span), lambda s: s.isNotNull())
 
 
 def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -112,12 +122,17 @@ def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
         return F.when(F.size(f"_gaps_{kind}") > 1, matches).otherwise(
             F.array().cast("array<struct<text:string,value:string>>"))
 
+    def ends(kind: str) -> Column:
+        lengths = F.transform(f"_found_{kind}", lambda m, n: F.char_length(F.get(f"_gaps_{kind}", n)) + F.char_length(m["text"]))
+        return running(lengths, lambda a, b: a + b)
+
     return (
         docs
         .withColumns({f"_gaps_{k}": F.split(body, p) for k, (p, _) in rules.items()})
         .withColumns({f"_found_{k}": found(k, p) for k, (p, _) in rules.items()})
+        .withColumns({f"_ends_{k}": ends(k) for k in rules})
         .withColumn("secrets", F.sort_array(F.concat(*[_spans(k, keep) for k, (_, keep) in rules.items()])))
-        .drop(*[f"_{part}_{k}" for part in ("gaps", "found") for k in rules])
+        .drop(*[f"_{part}_{k}" for part in ("gaps", "found", "ends") for k in rules])
     )
 
 
@@ -129,18 +144,31 @@ def spans_text(spans: Column) -> Column:
 
 
 def mask_secrets(text: Column, spans: Column, mask: str = MASK) -> Column:
-    """``text`` with every stretch that ``spans`` cover replaced by ``mask``."""
-
-    def step(state: Column, s: Column) -> Column:
-        new = s["start"] >= state["at"]
-        part = F.concat(F.substring(text, state["at"] + 1, s["start"] - state["at"]), F.lit(mask))
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"),
-                        F.when(new, F.concat(state["parts"], F.array(part))).otherwise(state["parts"]).alias("parts"))
-
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    masked = F.aggregate(spans, start, step, lambda s: F.concat(
-        F.array_join(s["parts"], ""), F.substring(text, s["at"] + 1, F.char_length(text))))
-    return F.when(F.size(spans) > 0, masked).otherwise(text)
+    """``text`` with every stretch that ``spans`` cover replaced by ``mask``.
+
+    The text is first cut into pages of equal length, so that a stretch is found
+    without reading all text before it.
+    """
+    def masked(known: Column) -> Column:
+        covered, pages = known["ends"], known["pages"]
+
+        def part(start: Column, end: Column) -> Column:
+            page = F.floor(start / PAGE).cast("int")
+            some = F.slice(pages, page + 1, F.floor(end / PAGE).cast("int") - page + 1)
+            return F.substring(F.array_join(some, ""), start - page * PAGE + 1, end - start)
+
+        # text from where all earlier spans end, for spans that begin there or later
+        def before(s: Column, n: Column) -> Column:
+            at = F.when(n > 0, F.get(covered, n - 1)).otherwise(0)
+            return F.when(s["start"] >= at, F.concat(part(at, s["start"]), F.lit(mask))).otherwise("")
+
+        return F.concat(F.array_join(F.transform(spans, before), ""), part(F.element_at(covered, -1), F.char_length(text)))
+
+    ends = running(F.transform(spans, lambda s: s["end"]), F.greatest)
+    pages = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PAGE}}}"), F.lit(0))
+    # both are bound once, as the only element of an array
+    known = F.array(F.struct(ends.alias("ends"), pages.alias("pages")))
+    return F.when(F.size(spans) > 0, F.get(F.transform(known, masked), 0)).otherwise(text)
 
 
 def secret_report(spark: SparkSession, source_dir: str) -> DataFrame:
