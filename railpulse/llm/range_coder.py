@@ -1,12 +1,14 @@
 """Context-mixing range coder for token ids, run over many blocks in step.
 
 A block of ids is coded on its own: models start afresh and a checksum closes
-it.  Three models predict the next id: what followed the last two ids, what
-followed the last one, and how often ids of each size occurred.  An id is coded
-as "the first guess", "the second guess", or its number of binary digits and
-those digits.  The chances of these symbols adapt in two tables, one for all
-places and one by how often the guesses were right lately, mixed by weights that
-follow the better table.
+it.  Ids are numbered by their first occurrence in the block, and three models
+predict the next number: what followed the last two, what followed the last
+one, and how often each number has occurred.  First comes the choice of the
+model: its chances adapt in two tables, one by how often the guesses were right
+lately and one by the last two choices, mixed by weights that follow the better
+table.  The third model then codes the number by its share of all ids so far.
+An id that is new to its block is coded by its count of binary digits, whose
+chances adapt too; the digits themselves follow the code of the block.
 
 All blocks of a batch advance together, one id at a time, so that each step is
 a few array operations.
@@ -18,68 +20,125 @@ import zlib
 
 import numpy as np
 
-BLOCK_IDS = 2048
-ID_BITS = 17
-SYMBOLS = 2 + ID_BITS + 1
+GROUP = 64
+BLOCK_IDS = GROUP * GROUP
+#: The largest id has this many binary digits.
+ID_BITS = 32
+CHOICES = 4
+SEEN, NEW = 2, 3
 TOTAL_BITS = 11
 RATE = 4
-SLOTS = 1024
+#: Chances of digit counts are summed anew after this many ids.
+REFRESH = 32
+DIGIT_GAIN = 8
+HEADER = np.dtype([("size", "<u4"), ("checksum", "<u4"), ("first", "<u4"), ("words", "<u4")])
 TOP, BOTTOM = np.uint64(1 << 48), np.uint64(1 << 32)
 U = np.uint64
 
-
-def _targets() -> np.ndarray:
-    """For each symbol, the cumulative chances its table moves towards; no symbol's share is 0."""
-    place = np.arange(SYMBOLS + 1)
-    return np.array([np.where(place > s, place + (1 << TOTAL_BITS) - SYMBOLS, place) for s in range(SYMBOLS)], np.int16)
-
-
-TARGETS = _targets()
-EVEN = (np.arange(SYMBOLS + 1) * (1 << TOTAL_BITS) // SYMBOLS).astype(np.int16)
+#: For each choice (row), where the shares of a table that always saw it begin; no share becomes 0.
+TARGETS = np.array([[0] + [place + ((1 << TOTAL_BITS) - 2 * CHOICES if place > choice else CHOICES)
+                           for place in range(1, CHOICES)] for choice in range(CHOICES)], np.int16)
+EVEN = (np.arange(CHOICES) * (1 << TOTAL_BITS) // CHOICES).astype(np.int16)
+#: Slots of a block in the tables of choices: 16 recent records of right guesses, then 16 pairs of choices.
+RECORDS = 16
+#: Row n marks the places above, or below, n.
+ABOVE = (np.arange(GROUP) > np.arange(GROUP)[:, None]).astype(np.int16)
+BELOW = np.ascontiguousarray(ABOVE.T)
+#: Row n marks the last n - 1 of 32 binary places: the digits after the leading 1.
+AFTER_FIRST = np.arange(ID_BITS) > ID_BITS - np.arange(ID_BITS + 1)[:, None]
 
 
 class Models:
-    """The adaptive models of many blocks.
+    """The adaptive models of many blocks; ``known`` counts the ids numbered so far.
 
-    A slot of ``follow`` holds the id that came last after a context, and in
-    its lowest two bits how often in a row that id was right.
+    A slot of ``follow`` holds the number that came last after a context, and
+    in its lowest two bits how often in a row that number was right.
     """
 
     def __init__(self, blocks: int):
-        lane = np.arange(blocks)
-        self.row, self.base = lane * (SYMBOLS + 1), np.stack([lane, lane + blocks]) * SLOTS
-        self.local_row = lane * 16
-        self.last = np.zeros((2, blocks), np.int64)
-        self.follow = np.zeros(2 * blocks * SLOTS, np.int32)
-        self.common = np.tile(EVEN, (blocks, 1))
-        self.local = np.tile(EVEN, (blocks * 16, 1))
-        self.weight = np.full(blocks, 8, np.int16)
-
-    def predict(self) -> tuple[np.ndarray, np.ndarray]:
-        """Guessed ids and the cumulative chances of all symbols."""
-        one, two = self.last
-        self.at = self.base + (np.stack([one * 40503 + two * 30011 >> 3, one * 40503 >> 5]) & (SLOTS - 1))
+        self.lane = np.arange(blocks)
+        self.follow = np.zeros(2 * blocks * BLOCK_IDS, np.int16)
+        self.slots = np.stack([self.lane, self.lane + blocks]) * BLOCK_IDS
+        self.at = self.slots.copy()
+        self.last = np.zeros(blocks, np.int64)
+        # the four 16-bit bounds of a table's row lie in one 64-bit number
+        self.tables = np.full(2 * blocks * RECORDS, EVEN.view(np.int64)[0])
+        self.rows = np.stack([self.lane, self.lane + blocks]) * RECORDS
+        self.row = self.rows.copy()
+        self.past = np.zeros(blocks, np.int64)
+        self.weight = np.full((blocks, 1), 8, np.int16)
+        self.bounds = np.zeros(blocks * CHOICES + 1, np.int16)
+        self.known = np.ones(blocks, np.int64)
+        self.counts = np.zeros((blocks * GROUP, GROUP), np.int16)
+        self.groups = np.zeros((blocks, GROUP), np.int16)
+        self.digits = np.ones((blocks, ID_BITS + 1), np.int64)
+        self.digit_bounds = np.zeros((blocks, ID_BITS + 2), np.int64)
+        self.step = 0
+
+    def predict(self) -> np.ndarray:
+        """Guessed numbers; sets the bounds of the choices."""
+        if self.step % REFRESH == 0:
+            np.cumsum(self.digits, axis=1, out=self.digit_bounds[:, 1:])
         held = self.follow.take(self.at)
         self.guess, self.sure = held >> 2, held & 3
-        self.context = self.local_row + self.sure[0] * 4 + self.sure[1]
-        self.near = self.local.take(self.context, axis=0)
-        self.mixed = self.common + ((self.near - self.common) * self.weight[:, None] >> 4)
-        return self.guess, self.mixed
-
-    def chances(self, symbol: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where each block's symbol begins, and its share."""
-        at = self.row + symbol
-        start = table.take(at)
-        return start, table.take(at + 1) - start
-
-    def update(self, symbol: np.ndarray, ids: np.ndarray) -> None:
-        target = TARGETS.take(symbol, axis=0)
-        gain = self.chances(symbol, self.near)[1] - self.chances(symbol, self.common)[1]
-        self.weight = np.clip(self.weight + np.sign(gain), 1, 15)
-        self.local[self.context] = self.near + (target - self.near >> RATE)
-        self.common += target - self.common >> RATE
-        self.follow[self.at] = ids << 2 | np.where(self.guess == ids, np.minimum(self.sure + 1, 3), 0)
-        self.last = np.stack([ids, self.last[0]])
+        np.add(self.rows[0], self.sure[0] * 4 + self.sure[1], out=self.row[0])
+        np.add(self.rows[1], self.past, out=self.row[1])
+        self.held = self.tables.take(self.row).view(np.int16).reshape(2, -1, CHOICES)
+        luck, past = self.held
+        self.bounds[:-1].reshape(-1, CHOICES)[:] = past + ((luck - past) * self.weight >> 4)
+        return self.guess
+
+    def chosen(self, choice: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Start and share of each block's choice."""
+        at = self.lane * CHOICES + choice
+        start = self.bounds.take(at)
+        # after a block's last bound comes the 0 of the next block, which stands for the total
+        share = (self.bounds.take(at + 1) - start) & ((1 << TOTAL_BITS) - 1)
+        return start.astype(U), share.astype(U)
+
+    def seen_share(self, rows: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Start and share of known numbers among the ids so far."""
+        group, place = number // GROUP, number % GROUP
+        counts = self.counts.take(rows * GROUP + group, axis=0)
+        before = np.einsum("ij,ij->i", counts, BELOW.take(place, axis=0))
+        return (self.groups[rows, group] + before).astype(U), counts[np.arange(len(rows)), place].astype(U)
+
+    def find_seen(self, rows: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """The numbers in whose share the places lie."""
+        group = _count_up_to(self.groups.take(rows, axis=0), place)
+        counts = self.counts.take(rows * GROUP + group, axis=0)
+        before = np.cumsum(counts, axis=1, dtype=np.int16) - counts
+        return group * GROUP + _count_up_to(before, place.astype(np.int64) - self.groups[rows, group])
+
+    def digit_share(self, rows: np.ndarray, digits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Start and share of the digit counts of new ids."""
+        start = self.digit_bounds[rows, digits]
+        share = self.digit_bounds[rows, digits + 1] - start
+        self.digits[rows, digits] += DIGIT_GAIN
+        return start.astype(U), share.astype(U)
+
+    def update(self, choice: np.ndarray, number: np.ndarray) -> None:
+        change = TARGETS.take(choice, axis=0) - self.held
+        # the better table is the one whose bounds lie nearer to the choice
+        far = np.abs(change[1]) - np.abs(change[0])
+        far = (far[:, 1] + far[:, 2] + far[:, 3])[:, None]
+        self.weight = np.minimum(np.maximum(self.weight + np.sign(far), 1), 15)
+        self.tables[self.row] = (self.held + (change >> RATE)).view(np.int64)[..., 0]
+        self.past = (self.past * 4 + choice) & (RECORDS - 1)
+        self.follow[self.at] = number << 2 | (self.guess == number) * np.minimum(self.sure + 1, 3)
+        np.add(self.slots[0], (self.last * 1657 + number * 31) & (BLOCK_IDS - 1), out=self.at[0])
+        np.add(self.slots[1], number, out=self.at[1])
+        self.last = number
+        self.known += choice == NEW
+        self.counts.ravel()[self.lane * (GROUP * GROUP) + number] += 1
+        self.groups += ABOVE.take(number // GROUP, axis=0)
+        self.step += 1
+
+
+def _count_up_to(bounds: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Index of the last of 64 rising bounds that is not above each place."""
+    flags = bounds <= place.astype(np.int16)[:, None]
+    return np.maximum(np.bitwise_count(flags.view(U)).sum(axis=1, dtype=np.int64) - 1, 0)
 
 
 def _digits(ids: np.ndarray) -> np.ndarray:
@@ -87,39 +146,71 @@ def _digits(ids: np.ndarray) -> np.ndarray:
     return np.frexp(ids.astype(np.float64))[1]
 
 
+def _number(blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each id's number by first occurrence in its block (row), and where an id is new."""
+    order = blocks * BLOCK_IDS + np.arange(BLOCK_IDS)
+    order.sort(axis=1)
+    place = order & (BLOCK_IDS - 1)
+    start = np.ones(blocks.shape, bool)
+    start[:, 1:] = order[:, 1:] // BLOCK_IDS != order[:, :-1] // BLOCK_IDS
+    first = np.take_along_axis(place, np.maximum.accumulate(np.where(start, np.arange(BLOCK_IDS), 0), axis=1), axis=1)
+    new = np.zeros(blocks.shape, bool)
+    np.put_along_axis(new, place, start, axis=1)
+    numbers = np.empty_like(blocks)
+    np.put_along_axis(numbers, place, np.take_along_axis(np.cumsum(new, axis=1) - 1, first, axis=1), axis=1)
+    return numbers, new
+
+
+def _settle(low: np.ndarray, width: np.ndarray) -> np.ndarray:
+    """Blocks whose leading 16 bits can leave the coder; narrows those that have run out of width."""
+    settled = (low ^ (low + width)) < TOP
+    short = ~settled & (width < BOTTOM)
+    if short.any():
+        width[short] = (~low[short] + U(1)) & (BOTTOM - U(1))
+    return np.flatnonzero(settled | short)
+
+
 def encode_blocks(ids: np.ndarray) -> list[bytes]:
-    """Code ids in blocks of ``BLOCK_IDS``; each block holds its length, checksum and code."""
+    """Code ids below 2**32 in blocks of ``BLOCK_IDS``; each holds its length, checksum and code."""
     count = -(-len(ids) // BLOCK_IDS)
     if not count:
         return []
+    if ids.min() < 0 or ids.max() >> ID_BITS:
+        raise ValueError("token ids must lie between 0 and 2**32 - 1")
     sizes = np.full(count, BLOCK_IDS)
     sizes[-1] = len(ids) - BLOCK_IDS * (count - 1)
-    steps = np.zeros((count, BLOCK_IDS), np.int64)
-    steps.ravel()[:len(ids)] = ids
-    steps = np.ascontiguousarray(steps.T)
+    blocks = np.full((count, BLOCK_IDS), ids[BLOCK_IDS * (count - 1)], np.int64)
+    blocks.ravel()[:len(ids)] = ids
+    numbers, new, digits = np.empty(blocks.shape, np.int16), np.empty(blocks.shape, bool), np.empty(blocks.shape, np.int8)
+    for n in range(0, count, GROUP):
+        part = slice(n, n + GROUP)
+        numbers[part], new[part] = _number(blocks[part])
+        digits[part] = _digits(blocks[part])
     models, lane = Models(count), np.arange(count)
     low, width = np.zeros(count, U), np.full(count, (1 << 64) - 1, U)
     words, written = np.zeros((count, BLOCK_IDS * 3 + 8), ">u2"), np.zeros(count, np.int64)
-    for value in steps:
-        guess, chances = models.predict()
-        digits = _digits(value)
-        symbol = np.where(guess[0] == value, 0, np.where(guess[1] == value, 1, 2 + digits))
-        start, share = models.chances(symbol, chances)
+    new[:, 0] = False
+    for step, (number, fresh, size) in enumerate(zip(*(np.ascontiguousarray(x.T) for x in (numbers, new, digits)))):
+        number, guess = number.astype(np.int64), models.predict()
+        choice = np.where(guess[0] == number, 0, np.where(guess[1] == number, 1, np.where(fresh, NEW, SEEN)))
+        start, share = models.chosen(choice)
         width >>= U(TOTAL_BITS)
-        low += width * start.astype(U)
-        width *= share.astype(U)
-        spare = np.where(symbol < 2, 0, np.maximum(digits - 1, 0)).astype(U)
-        width >>= spare
-        low += width * (value.astype(U) & ((U(1) << spare) - U(1)))
-        models.update(symbol, value)
-        while True:
-            settled = (low ^ (low + width)) < TOP
-            short = ~settled & (width < BOTTOM)
-            if short.any():
-                width[short] = (~low[short] + U(1)) & (BOTTOM - U(1))
-            out = np.flatnonzero(settled | short)
-            if not len(out):
-                break
+        low += width * start
+        width *= share
+        rows = np.flatnonzero(choice == SEEN)
+        if len(rows):
+            start, share = models.seen_share(rows, number[rows])
+            part = width[rows] // U(step)
+            low[rows] += part * start
+            width[rows] = part * share
+        rows = np.flatnonzero(choice == NEW)
+        if len(rows):
+            part = width[rows] // models.digit_bounds[rows, -1].astype(U)
+            start, share = models.digit_share(rows, size[rows])
+            low[rows] += part * start
+            width[rows] = part * share
+        models.update(choice, number)
+        while len(out := _settle(low, width)):
             words[out, written[out]] = low[out] >> U(48)
             written[out] += 1
             low[out] <<= U(16)
@@ -128,59 +219,81 @@ def encode_blocks(ids: np.ndarray) -> list[bytes]:
         words[lane, written] = low >> U(48)
         written += 1
         low <<= U(16)
-    plain = ids.astype("<u4").tobytes()
-    return [int(size).to_bytes(4, "little") + zlib.crc32(plain[4 * BLOCK_IDS * n:4 * (BLOCK_IDS * n + size)]).to_bytes(4, "little")
-            + words[n, :written[n]].tobytes() for n, size in enumerate(sizes.tolist())]
+    result = []
+    for n, size in enumerate(sizes.tolist()):
+        fresh = blocks[n, new[n]]
+        places = np.unpackbits(fresh.astype(">u4").view(np.uint8).reshape(-1, 4), axis=1)
+        head = np.array((size, zlib.crc32(blocks[n, :size].astype("<u4").tobytes()), blocks[n, 0], written[n]), HEADER)
+        result.append(head.tobytes() + words[n, :written[n]].tobytes()
+                      + np.packbits(places[AFTER_FIRST[digits[n, new[n]]]]).tobytes())
+    return result
 
 
 def decode_blocks(blocks: list[bytes]) -> np.ndarray:
     """The ids of blocks in order; a block whose checksum does not match raises ValueError."""
     if not blocks:
         return np.empty(0, np.int64)
-    count = len(blocks)
-    sizes = np.array([int.from_bytes(b[:4], "little") for b in blocks])
-    codes = np.zeros((count, max(map(len, blocks)) // 2 + BLOCK_IDS * 3), np.uint16)
-    for n, block in enumerate(blocks):
-        codes[n, :len(block) // 2 - 4] = np.frombuffer(block, ">u2", offset=8)
+    count, lane = len(blocks), np.arange(len(blocks))
+    heads = np.array([np.frombuffer(b, HEADER, 1)[0] for b in blocks])
+    ends = HEADER.itemsize + 2 * heads["words"].astype(np.int64)
+    if heads["size"].max() > BLOCK_IDS or (ends > [len(b) for b in blocks]).any():
+        raise ValueError("a block of token ids is damaged")
+    codes = np.zeros((count, int(heads["words"].max()) + 1), np.uint16)
+    for n, (block, words) in enumerate(zip(blocks, heads["words"].tolist())):
+        codes[n, :words] = np.frombuffer(block, ">u2", words, HEADER.itemsize)
     models = Models(count)
     low, width, code = np.zeros(count, U), np.full(count, (1 << 64) - 1, U), np.zeros(count, U)
     for n in range(4):
         code = code << U(16) | codes[:, n]
     read = np.full(count, 4)
-    steps = np.zeros((int(sizes.max()), count), np.int64)
-    for n in range(len(steps)):
-        guess, chances = models.predict()
+    numbers, digits = np.zeros((2, int(heads["size"].max()), count), np.int16)
+    for step in range(len(numbers)):
+        guess = models.predict()
         width >>= U(TOTAL_BITS)
         place = np.minimum((code - low) // width, U((1 << TOTAL_BITS) - 1)).astype(np.int16)
-        symbol = np.add.reduce(chances[:, 1:] <= place[:, None], axis=1, dtype=np.uint8).astype(np.int64)
-        start, share = models.chances(symbol, chances)
-        low += width * start.astype(U)
-        width *= share.astype(U)
-        digits = np.maximum(symbol - 2, 0)
-        spare = np.where(symbol < 2, 0, np.maximum(digits - 1, 0)).astype(U)
-        width >>= spare
-        rest = np.minimum((code - low) // width, (U(1) << spare) - U(1))
-        low += width * rest
-        value = np.where(symbol == 0, guess[0], np.where(symbol == 1, guess[1],
-                         np.where(digits > 0, (1 << np.maximum(digits - 1, 0)) + rest.astype(np.int64), 0)))
-        steps[n] = value
-        models.update(symbol, value)
-        while True:
-            settled = (low ^ (low + width)) < TOP
-            short = ~settled & (width < BOTTOM)
-            if short.any():
-                width[short] = (~low[short] + U(1)) & (BOTTOM - U(1))
-            more = np.flatnonzero(settled | short)
-            if not len(more):
-                break
+        bounds = models.bounds[:-1].reshape(-1, CHOICES)
+        choice = (bounds[:, 1] <= place).astype(np.int64) + (bounds[:, 2] <= place) + (bounds[:, 3] <= place)
+        start, share = models.chosen(choice)
+        low += width * start
+        width *= share
+        number = np.where(choice == 0, guess[0], np.where(choice == 1, guess[1], models.known)).astype(np.int64)
+        rows = np.flatnonzero(choice == SEEN)
+        if len(rows):
+            part = width[rows] // U(max(step, 1))
+            found = models.find_seen(rows, np.minimum((code[rows] - low[rows]) // part, U(max(step, 1) - 1)))
+            number[rows] = found
+            start, share = models.seen_share(rows, found)
+            low[rows] += part * start
+            width[rows] = part * share
+        rows = np.flatnonzero(choice == NEW)
+        if len(rows):
+            part = width[rows] // models.digit_bounds[rows, -1].astype(U)
+            place = ((code[rows] - low[rows]) // part).astype(np.int64)
+            size = np.minimum((models.digit_bounds[rows, 1:] <= place[:, None]).sum(axis=1), ID_BITS)
+            digits[step, rows] = size
+            start, share = models.digit_share(rows, size)
+            low[rows] += part * start
+            width[rows] = part * share
+            number[rows] = np.minimum(number[rows], BLOCK_IDS - 1)
+        numbers[step] = number
+        digits[step, choice != NEW] = -1
+        models.update(choice, number)
+        while len(more := _settle(low, width)):
             code[more] = code[more] << U(16) | codes[more, np.minimum(read[more], codes.shape[1] - 1)]
             read[more] += 1
             low[more] <<= U(16)
             width[more] <<= U(16)
-    ids = np.concatenate([steps[:size, n] for n, size in enumerate(sizes.tolist())])
-    plain, at = ids.astype("<u4").tobytes(), 0
-    for size, block in zip(sizes.tolist(), blocks):
-        if zlib.crc32(plain[4 * at:4 * (at + size)]) != int.from_bytes(block[4:8], "little"):
+    result = []
+    for n, (block, end) in enumerate(zip(blocks, ends.tolist())):
+        size = int(heads["size"][n])
+        fresh = digits[:, n][digits[:, n] >= 0]
+        places, after = np.zeros((len(fresh), ID_BITS), np.uint8), AFTER_FIRST[fresh]
+        places[after] = np.unpackbits(np.frombuffer(block, np.uint8, offset=end), count=int(after.sum()))
+        leading = np.flatnonzero(fresh)
+        places[leading, ID_BITS - fresh[leading]] = 1
+        ids = np.append(heads["first"][n], np.packbits(places, axis=1).view(">u4").ravel()).astype("<u4")
+        ids = ids.take(numbers[:size, n], mode="clip")
+        if zlib.crc32(ids.tobytes()) != heads["checksum"][n]:
             raise ValueError("a block of token ids is damaged")
-        at += size
-    return ids
+        result.append(ids)
+    return np.concatenate(result).astype(np.int64)

@@ -25,7 +25,9 @@ from railpulse.session import scratch_path
 VOCABULARY = "byte_bpe_50k.json"
 END_ID = 0
 #: Ids that are coded together, which bounds a worker's memory.
-RUN_IDS = 2_000_000
+RUN_IDS = 4_000_000
+#: Runs whose places are sent to every executor; with more, they are joined by a shuffle.
+BROADCAST_RUNS = 1_000_000
 FILE_SCHEMA = "part int, run int, n_ids long, doc_ids array<long>, lengths array<long>, blocks array<binary>"
 
 
@@ -70,8 +72,9 @@ ARROW_SCHEMA = pa.schema({
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Rows ``doc_id, start, ids, ids_crc32`` of the files under ``path``.
 
-    The checksum is that of the ids as little-endian 32-bit numbers.  ``start`` counts the ids of all documents before this one.  It comes from the
-    runs' sizes, which are read without their blocks.
+    The checksum is that of the ids as little-endian 32-bit numbers.  ``start``
+    counts the ids of all documents before this one.  It comes from the runs'
+    sizes, which are read without their blocks.  An empty table has no rows.
     """
     files = spark.read.schema(FILE_SCHEMA).parquet(path)
     runs = files.select("part", "run", "n_ids")
@@ -94,11 +97,12 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.full(n, value["part"].as_py()), pa.int32()), pa.array(np.full(n, value["run"].as_py()), pa.int32()),
                     value["doc_ids"].values, pa.array(bounds[:-1]),
-                    pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32())),
+                    pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids)),
                     pa.array(sums, pa.int64())], names=["part", "run", "doc_id", "at", "ids", "ids_crc32"])
 
-    decoded = files.mapInArrow(run, "part int, run int, doc_id long, at long, ids array<int>, ids_crc32 long")
-    return decoded.join(F.broadcast(starts), ["part", "run"]).select("doc_id", (F.col("at") + F.col("before")).alias("start"), "ids", "ids_crc32")
+    decoded = files.mapInArrow(run, "part int, run int, doc_id long, at long, ids array<long>, ids_crc32 long")
+    placed = decoded.join(F.broadcast(starts) if runs.count() <= BROADCAST_RUNS else starts, ["part", "run"])
+    return placed.select("doc_id", (F.col("at") + F.col("before")).alias("start"), "ids", "ids_crc32")
 
 
 def token_file_report(spark: SparkSession, source_dir: str) -> DataFrame:

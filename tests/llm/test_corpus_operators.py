@@ -33,7 +33,7 @@ def test_mix_of_odd_rows(spark, odd_documents, no_documents):
     assert source_mix.sample_mix(spark, no_documents, "").count() == 0
 
 
-@pytest.mark.parametrize("ids", [[], [0], [5] * 5000, list(range(50000)), [1, 2, 3, 131071] * 900])
+@pytest.mark.parametrize("ids", [[], [0], [5] * 5000, list(range(50000)), [1, 2, 3, 131072, 2**32 - 1] * 900])
 def test_range_coder_round_trip(ids):
     blocks = range_coder.encode_blocks(np.array(ids, np.int64))
     assert range_coder.decode_blocks(blocks).tolist() == ids
@@ -43,6 +43,22 @@ def test_range_coder_round_trip(ids):
             range_coder.decode_blocks(broken)
 
 
+def test_range_coder_beats_plain_compression():
+    rng = np.random.default_rng(5)
+    ids = np.minimum(rng.zipf(1.3, 40000), 50000)
+    size = range_coder.BLOCK_IDS
+    plain = sum(len(zlib.compress(ids[i:i + size].astype("<u2").tobytes())) for i in range(0, len(ids), size))
+    assert sum(map(len, range_coder.encode_blocks(ids))) < plain
+    with pytest.raises(ValueError):
+        range_coder.encode_blocks(np.array([2**32]))
+
+
+def test_token_files_of_an_empty_table(spark, no_documents):
+    path = scratch_path(spark, "token-files-empty")
+    token_files.write_token_files(no_documents, path, byte_bpe.read_vocabulary(token_files.VOCABULARY))
+    assert token_files.read_token_files(spark, path).count() == 0
+
+
 def test_token_files_round_trip(spark, odd_documents):
     path, content = scratch_path(spark, "token-files-test"), byte_bpe.read_vocabulary(token_files.VOCABULARY)
     token_files.write_token_files(odd_documents.repartition(3), path, content)
