@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railpulse.operators import (
-    disruptions, network, percentiles, performance, quality, reports, routing, services, snapshots,
+    disruptions, matches, network, percentiles, performance, quality, reports, routing, services, snapshots, trends,
 )
 from railpulse.operators.silver import parse_stops
 from railpulse.plans.current_stops import delivered_stops
@@ -245,6 +245,28 @@ def station_code_repair(spark: SparkSession, source_dir: str) -> DataFrame:
     return disruptions.station_code_repair(star.silver_stops, star.dim_station)
 
 
+# real changes and their causes
+def punctuality_shifts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.punctuality_shifts(_star(spark, source_dir).silver_stops)
+
+
+def on_time_confidence(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.on_time_confidence(_star(spark, source_dir).silver_stops)
+
+
+def punctuality_change_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.punctuality_change_drivers(_star(spark, source_dir).silver_stops)
+
+
+def joint_cancellations(spark: SparkSession, source_dir: str) -> DataFrame:
+    shared_dir(spark)
+    return matches.joint_cancellations(_current(spark, source_dir))
+
+
+def misspelled_station_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    return matches.misspelled_station_names(_star(spark, source_dir).train_stops, tables.stations(spark, source_dir))
+
+
 # network analysis
 def network_components(spark: SparkSession, source_dir: str) -> DataFrame:
     return network.connected_components(station_network_edges(spark, source_dir))
