@@ -155,16 +155,16 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, source_dir: str) -> D
 
     Rows are told apart by id and a hash of all columns, so ids may be null or
     repeated; a null id comes last.  Rows that are the same in every column
-    are one document.
+    are one document.  Further columns may have any name.
     """
     row = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), F.xxhash64(*docs.columns).alias("hash"))
-    marked = docs.withColumn("_row", row)
+    marked = docs.select(F.struct("*").alias("doc"), "text", row.alias("_row"))
     found = settle(near_duplicates(marked, "_row").select("_row", (F.col("_row") == F.col("component_id")).alias("first")))
     repeated = settle(found.filter("first").groupBy("_row").count().filter("count > 1").select("_row"))
     kept = _matching(marked, found.filter("not first").select("_row").union(repeated), "left_anti")
     if not repeated.isEmpty():
         kept = kept.union(_matching(marked, repeated, "left_semi").dropDuplicates(["_row"]))
-    return kept.select(*docs.columns)
+    return kept.select("doc.*")
 
 
 def _matching(marked: DataFrame, rows: DataFrame, how: str) -> DataFrame:

@@ -61,14 +61,15 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS,
 
 def mix_sources(docs: DataFrame, size: str = "size", source: str = "source", key: str = "doc_id",
                 seed: int = SEED, slots: int = SLOTS) -> DataFrame:
-    """Add ``source_size``, ``target`` and ``copies`` to every row of ``docs``.
+    """Add ``source_size``, ``target`` and ``copies`` to every row of ``docs``, in place of columns of these names.
 
     ``size`` counts a row's words.  Null sources form one source.  Rows of size
     0 are sampled like others but take no words; a source without words has
     target 0 and no copies.  Repeated rows are sampled one by one.  The result
     depends on the rows and the seed only, never on their partitions.
     """
-    rows = docs.select(F.struct("*").alias("_row"), F.col(source).alias("source"),
+    kept = [F.col(f"`{name}`") for name in docs.columns if name not in ("source_size", "target", "copies")]
+    rows = docs.select(F.struct(*kept).alias("_row"), F.col(source).alias("source"),
                        F.col(size).alias("_size"), F.col(key).alias("_key"))
     rows = rows.withColumns({
         "_class": F.floor(F.log2(F.col("_size") + 1) * 4).cast("int"),

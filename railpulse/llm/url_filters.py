@@ -57,14 +57,18 @@ def filter_urls(captures: DataFrame, entries: DataFrame, key: str = "page_id", u
 
     Rows are told apart by ``key``, time and a hash of the URL, so that keys may
     be null or repeated.  Null or unreadable URLs and null times match nothing.
-    Only these three and patterns are shuffled.
+    Only these three and patterns are shuffled.  Columns of ``captures`` named
+    like the new ones are replaced; others may have any name.
     """
-    asked = captures.select(F.col(key).alias("_key"), F.col(fetched_at).alias("_at"), F.xxhash64(url).alias("_url"),
-                            F.explode(patterns_of(F.col(url))).alias("pattern"))
+    known = [F.col(key).alias("_key"), F.col(fetched_at).alias("_at"), F.xxhash64(url).alias("_url")]
+    asked = captures.select(*known, F.explode(patterns_of(F.col(url))).alias("pattern"))
     active = (F.col("_at") >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col("_at") < F.col("valid_to")))
     hits = asked.join(validity_intervals(entries), "pattern").filter(active)
-    found = hits.groupBy("_key", "_at", "_url").agg(F.sort_array(F.collect_set("category")).alias("categories"))
-    same = F.col(key).eqNullSafe(F.col("_key")) & (F.col(fetched_at) == F.col("_at")) & (F.xxhash64(url) == F.col("_url"))
-    return captures.drop("categories", "blocked").join(found, same, "left").drop("_key", "_at", "_url").withColumns({
-        "categories": F.coalesce("categories", F.array().cast("array<string>")),
-        "blocked": F.col("categories").isNotNull()})
+    found = hits.groupBy("_key", "_at", "_url").agg(F.sort_array(F.collect_set("category")).alias("categories")).alias("found")
+    rows = captures.select(F.struct(*[F.col(f"`{name}`") for name in captures.columns if name not in ("categories", "blocked")])
+                           .alias("capture"), *known).alias("rows")
+    same = (F.col("rows._key").eqNullSafe(F.col("found._key")) & (F.col("rows._at") == F.col("found._at"))
+            & (F.col("rows._url") == F.col("found._url")))
+    return rows.join(found, same, "left").select(
+        "capture.*", F.coalesce("categories", F.array().cast("array<string>")).alias("categories"),
+        F.col("categories").isNotNull().alias("blocked"))

@@ -5,9 +5,10 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from railpulse.llm import byte_bpe, range_coder, source_mix, token_files, toxicity, url_filters, vector_search
+from railpulse.llm import byte_bpe, range_coder, simhash, source_mix, token_files, toxicity, url_filters, vector_search
 from railpulse.session import scratch_path
 
 
@@ -168,3 +169,21 @@ def test_urls_with_long_paths_capitals_and_no_id(spark):
         (None, "http://bad.example/", time), (None, "http://good.example/", time)], "page_id long, url string, fetched_at timestamp")
     found = {r.url: r.categories for r in url_filters.filter_urls(pages, entries).collect()}
     assert list(map(found.get, [r.url for r in pages.collect()])) == [["deep"], ["case"], [], ["bad"], []]
+
+
+def test_columns_may_be_named_like_helpers(spark, odd_documents):
+    names = ["_row", "_hash", "_id", "_key", "_at", "_url", "_text", "_low", "fingerprint", "component_id", "root", "first", "count",
+             "source_size", "target", "copies", "_size", "_class", "_slot", "_rank", "pattern", "categories", "blocked", "doc", "rows"]
+    docs = odd_documents.withColumns({name: F.col("doc_id") + 100 for name in names})
+    for stage in (simhash.keep_one_of_each, source_mix.sample_mix):
+        few, many = stage(spark, odd_documents, ""), stage(spark, docs, "")
+        assert many.columns == docs.columns and many.where("_row <> doc_id + 100 OR copies <> doc_id + 100").isEmpty()
+        assert sorted(r.doc_id for r in few.collect()) == sorted(r.doc_id for r in many.collect())
+    mixed = source_mix.mix_sources(docs)
+    assert len(set(mixed.columns)) == len(mixed.columns) and mixed.where("copies > 3").isEmpty()
+    captures = docs.withColumns({"url": F.lit("http://bad.example/"), "fetched_at": F.lit(dt.datetime(2024, 1, 2))})
+    entries = spark.createDataFrame([("bad.example", "spam", True, dt.datetime(2024, 1, 1))],
+                                    "pattern string, category string, listed boolean, changed_at timestamp")
+    found = url_filters.filter_urls(captures, entries, key="doc_id")
+    assert found.where("blocked AND _key = doc_id + 100").count() == docs.count() and set(found.columns) == set(captures.columns)
+    assert url_filters.filter_urls(captures.limit(0), entries, key="doc_id").count() == 0
