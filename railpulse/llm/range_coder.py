@@ -21,7 +21,7 @@ import zlib
 import numpy as np
 
 GROUP = 64
-BLOCK_IDS = GROUP * GROUP
+BLOCK_IDS = GROUP * GROUP // 2
 #: The largest id has this many binary digits.
 ID_BITS = 32
 CHOICES = 4
