@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railpulse.functions.measures import n_rows
@@ -18,26 +18,38 @@ def joint_cancellations(current: DataFrame, min_hours: int = MIN_HOURS, min_shar
 
     Sets are counted level by level: only stations that were hit often enough
     form pairs, and only triples of which every pair is frequent are counted.
-    A pair keeps the hours it shares, so a triple needs no further look at the
-    stops.  ``lift`` compares with stations that are hit independently.  Callers
-    need a checkpoint folder.
+    Pairs are added up where they meet.  For triples, each station's hours are
+    held as bits, 64 to a number, so that the hours themselves are never copied
+    to every set.  ``lift`` compares with stations that are hit independently.
+    Callers need a checkpoint folder.
     """
     hour = F.floor(F.unix_timestamp(F.coalesce("stop_arrival_time", "stop_departure_time")) / 3600)
     hits = current.where("stop_arrival_cancelled OR stop_departure_cancelled").select(
         c("stop_station_code").alias("station"), hour.alias("hour")).dropna().distinct().checkpoint()
-    total = hits.agg(F.count_distinct("hour")).first()[0]
+    # one row for each clock hour with a cancellation, numbered without gaps
+    numbered = hits.select("hour").distinct().withColumn("at", F.row_number().over(Window.orderBy("hour")) - 1).checkpoint()
+    total = numbered.count()
     enough = max(min_hours, min_share * total)
     often = hits.groupBy("station").agg(n_rows().alias("n")).where(c("n") >= enough)
-    hit = hits.join(often, "station")
-    one, two = (hit.select("hour", c("station").alias(f"station_{x}"), c("n").alias(f"n_{x}")) for x in "ab")
-    pairs = one.join(two, "hour").where("station_a < station_b").groupBy("station_a", "station_b", "n_a", "n_b").agg(
-        F.collect_list("hour").alias("shared")).where(F.size("shared") >= enough).checkpoint()
-
-    third = pairs.select("station_a", c("station_b").alias("station_c"), c("n_b").alias("n_c"), c("shared").alias("others"))
-    last = pairs.select("station_b", c("station_a").alias("_b"), c("station_b").alias("_c")).drop("station_b")
-    triples = pairs.join(third, "station_a").where("station_b < station_c").join(
-        last, (c("station_b") == c("_b")) & (c("station_c") == c("_c")), "left_semi").withColumn(
-        "hours", F.size(F.array_intersect("shared", "others")).cast("long")).where(c("hours") >= enough)
+    hit = hits.join(often, "station").join(numbered, "hour").select("station", "n", "at").checkpoint()
+    one, two = (hit.select("at", c("station").alias(f"station_{x}"), c("n").alias(f"n_{x}")) for x in "ab")
+    pairs = one.join(two, "at").where("station_a < station_b").groupBy("station_a", "station_b", "n_a", "n_b").agg(
+        n_rows().alias("hours")).where(c("hours") >= enough).checkpoint()
+
+    blank = often.select("station", F.explode(F.sequence(F.lit(0), F.lit(max(total - 1, 0) // 64))).alias("word"), F.lit(0).cast("long").alias("bit"))
+    words = hit.select("station", F.expr("int(at div 64)").alias("word"), F.expr("shiftleft(1L, at % 64)").alias("bit")).union(blank) \
+        .groupBy("station", "word").agg(F.bit_or("bit").alias("bits"))
+    held = words.groupBy("station").agg(F.array_sort(F.collect_list(F.struct("word", "bits")))["bits"].alias("bits")).checkpoint()
+
+    sides = pairs.select("station_a", "station_b", "n_a", "n_b")
+    third = sides.select("station_a", c("station_b").alias("station_c"), c("n_b").alias("n_c"))
+    last = sides.select(c("station_a").alias("_b"), c("station_b").alias("_c"))
+    triples = sides.join(third, "station_a").where("station_b < station_c").join(
+        last, (c("station_b") == c("_b")) & (c("station_c") == c("_c")), "left_semi")
+    for x in "abc":
+        triples = triples.join(F.broadcast(held.select(c("station").alias(f"station_{x}"), c("bits").alias(f"bits_{x}"))), f"station_{x}")
+    together = F.zip_with(F.zip_with("bits_a", "bits_b", lambda x, y: x.bitwiseAND(y)), "bits_c", lambda x, y: F.bit_count(x.bitwiseAND(y)))
+    triples = triples.withColumn("hours", F.aggregate(together, F.lit(0).cast("long"), lambda n, more: n + more)).where(c("hours") >= enough)
 
     def lift(*stations: str) -> Column:
         expected = F.lit(1.0)
@@ -45,7 +57,7 @@ def joint_cancellations(current: DataFrame, min_hours: int = MIN_HOURS, min_shar
             expected = expected * c(f"n_{x}") / total
         return (c("hours") / total / expected).alias("lift")
 
-    return pairs.withColumn("hours", F.size("shared").cast("long")).select(
+    return pairs.select(
         "station_a", "station_b", F.lit(None).cast("string").alias("station_c"), "hours", lift("a", "b")).union(
         triples.select("station_a", "station_b", "station_c", "hours", lift("a", "b", "c")))
 

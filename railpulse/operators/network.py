@@ -46,6 +46,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbours, then the label of its label (pointer jumping), which halves
     distances and needs O(log diameter) extra rounds instead of O(diameter).
     """
+    edges = _materialize(edges.select("station_a", "station_b"))
     adj = _materialize(undirected_edges(edges))
     labels = _materialize(vertices(edges).select("v", c("v").alias("label")))
     while True:
@@ -72,6 +73,7 @@ def hops_from(edges: DataFrame, source: str | DataFrame) -> DataFrame:
     ``source`` is a code or a one-row DataFrame with column ``hub``.  Vertices
     not reachable get NULL.
     """
+    edges = _materialize(edges.select("station_a", "station_b"))
     adj = _materialize(undirected_edges(edges))
     verts = vertices(edges)
     if isinstance(source, str):
@@ -109,6 +111,7 @@ def page_rank(weights: DataFrame, damping: float = DAMPING, tol: float = 1e-12,
     next dangling mass.  Iterates until the L1 change is below ``tol``; without
     edges there are no scores.
     """
+    weights = _materialize(weights)
     out_w = weights.groupBy("src").agg(F.sum("w").alias("out_weight"))
     verts = _materialize(weights.select(c("src").alias("v")).unionByName(
         weights.select(c("dst").alias("v"))).distinct()

@@ -19,36 +19,36 @@ def earliest_arrivals(current: DataFrame, hub: str | None, start_hour: int = STA
 
     A traveller leaves the hub at ``start_hour`` local time or later and needs
     ``change_min`` minutes between trains.  Round k knows the earliest arrival
-    with up to k changes at every station; the next round lets travellers board
-    there and carries them down each train.  Only the arrivals, one row for each
-    date and station, pass from round to round.  Callers need a checkpoint folder.
+    with up to k changes at every station.  The next round lets travellers board
+    where the last one brought them earlier, and carries them down each train.
+    The calls are dealt by date and service once; after that only the arrivals
+    move, one row for each date and station.  Callers need a checkpoint folder.
     """
     day = c("service_date")
     start = F.make_timestamp(F.year(day), F.month(day), F.day(day), F.lit(start_hour), F.lit(0), F.lit(0), F.lit(LOCAL_ZONE))
+    run = Window.partitionBy("service_date", "service_id").orderBy("place")
     calls = current.withColumn("_start", start).select(
         "service_date", "service_id", c("stop_station_code").alias("station_code"), "_start",
         F.row_number().over(Window.partitionBy("service_id").orderBy(*stop_order())).alias("place"),
         F.when(~c("stop_arrival_cancelled"), c("stop_arrival_time")).alias("arrives"),
         F.when(~c("stop_departure_cancelled"), c("stop_departure_time")).alias("leaves")).where(
-        "arrives >= _start OR leaves >= _start").checkpoint()
-    known = calls.select("service_date", F.lit(hub).alias("station_code"), c("_start").alias("ready"),
-                         F.lit(None).cast("timestamp").alias("arrival_time"), F.lit(-1).alias("changes")).distinct()
-    earlier = Window.partitionBy("service_date", "service_id").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
-    changes = 0
+        "arrives >= _start OR leaves >= _start").drop("_start").checkpoint()
+    news = calls.select("service_date").distinct().select(
+        "service_date", F.lit(hub).alias("station_code"), start.alias("ready")).checkpoint()
+    known, changes = None, 0
     while True:
-        boarded = calls.join(known.select("service_date", "station_code", "ready"), ["service_date", "station_code"], "left")
-        caught = F.min(F.when(c("leaves") >= c("ready"), c("leaves"))).over(earlier)
+        boarded = calls.join(F.broadcast(news), ["service_date", "station_code"], "left")
+        caught = F.min(F.when(c("leaves") >= c("ready"), c("leaves"))).over(run.rowsBetween(Window.unboundedPreceding, -1))
         found = boarded.withColumn("_caught", caught).where(
             (c("arrives") >= c("_caught")) & c("station_code").isNotNull() & (c("station_code") != F.lit(hub))).groupBy(
-            "service_date", "station_code").agg(F.min("arrives").alias("_new"))
-        better = c("_new").isNotNull() & (c("arrival_time").isNull() | (c("_new") < c("arrival_time"))) & (c("changes") != -1)
-        better = F.coalesce(better, F.lit(True))
-        known = known.join(found, ["service_date", "station_code"], "full").select(
-            "service_date", "station_code",
-            F.when(better, c("_new") + F.make_dt_interval(mins=F.lit(change_min))).otherwise(c("ready")).alias("ready"),
-            F.when(better, c("_new")).otherwise(c("arrival_time")).alias("arrival_time"),
-            F.when(better, F.lit(changes)).otherwise(c("changes")).alias("changes")).checkpoint()
-        if known.where(c("changes") == changes).isEmpty():
-            break
+            "service_date", "station_code").agg(F.min("arrives").alias("arrival_time")).withColumn("changes", F.lit(changes))
+        if known is not None:
+            # of equally early arrivals, the one with fewer changes stays
+            found = known.union(found.select(*known.columns)).groupBy("service_date", "station_code").agg(
+                F.min(F.struct("arrival_time", "changes")).alias("a")).select("service_date", "station_code", "a.*")
+        known = found.checkpoint()
+        news = known.where(c("changes") == changes).select(
+            "service_date", "station_code", (c("arrival_time") + F.make_dt_interval(mins=F.lit(change_min))).alias("ready"))
+        if news.isEmpty():
+            return known
         changes += 1
-    return known.where("changes >= 0").select("service_date", "station_code", "arrival_time", "changes")

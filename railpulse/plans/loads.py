@@ -19,18 +19,18 @@ from railpulse.operators import dimensions, facts, performance, silver
 from railpulse.operators.facts import FACT_STOPS_SQL
 from railpulse.operators.performance import DAILY_STATION_PERFORMANCE_SQL
 from railpulse.operators.silver import SILVER_STOPS_SQL
-from railpulse.plans.storage import is_complete, list_dirs, new_version_name
+from railpulse.plans.storage import is_complete, layout, list_dirs, new_version_name
 from railpulse.session import scratch_path
 from railpulse.sources import tables
 
 c = F.col
 RUN_DATES = "run_dates"
-# by table: the service date of a row, and the order in which rows are stored
+# by table: the service date of a row
 TABLE_DATES = {
-    "stops": ("service_date", ["service_date", "stop_rdt_id"]),
-    "silver_stops": ("service_date", ["service_date", "stop_id"]),
-    "fact_stops": ("to_date(string(date_key), 'yyyyMMdd')", ["date_key", "station_key", "stop_id"]),
-    "daily_station_performance": ("full_date", ["date_key", "station_key"]),
+    "stops": "service_date",
+    "silver_stops": "service_date",
+    "fact_stops": "to_date(string(date_key), 'yyyyMMdd')",
+    "daily_station_performance": "full_date",
 }
 
 
@@ -46,26 +46,29 @@ def read_current(spark: SparkSession, warehouse: str, table: str) -> DataFrame |
             *[f"{warehouse}/{name}/{run}" for run in runs])
 
     latest = stored(RUN_DATES).groupBy(c("service_date").alias("_date")).agg(F.max("run").alias("_run"))
-    service_date, _ = TABLE_DATES[table]
-    return stored(table).join(latest, (c("run") == c("_run")) & (F.expr(service_date) == c("_date")), "left_semi").drop("run")
+    return stored(table).join(latest, (c("run") == c("_run")) & (F.expr(TABLE_DATES[table]) == c("_date")), "left_semi").drop("run")
 
 
 def replace_dates(spark: SparkSession, warehouse: str, stops: DataFrame, dates: DataFrame, stations: DataFrame,
                   at: datetime | None = None) -> None:
-    """Rebuild every table for the service ``dates``, of which ``stops`` are all raw rows."""
+    """Rebuild every table for the service ``dates``, of which ``stops`` are all raw rows.
+
+    The raw rows are arranged by date and station once.  The silver and fact
+    rows made from the stored ones keep that order, without a further shuffle.
+    """
     run = f"run={new_version_name()}"
 
     def store(df: DataFrame, table: str) -> DataFrame:
-        _, order = TABLE_DATES[table]
         path = f"{warehouse}/{table}/{run}"
-        df.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(path)
+        df.write.parquet(path)
         return spark.read.schema(df.schema).parquet(path)
 
     dim_station = dimensions.dim_station(silver.silver_stations(silver.bronze_stations(stations, at), at), at)
-    cleaned = store(silver.silver_stops(store(stops, "stops"), at), "silver_stops")
+    arranged = layout(stops, ["service_date"], ["stop_station_code", "stop_rdt_id"])
+    cleaned = store(silver.silver_stops(store(arranged, "stops"), at), "silver_stops")
     fact = store(facts.fact_stops(cleaned, dim_station, at), "fact_stops")
-    store(performance.daily_station_performance(fact, dimensions.dim_date(spark), dim_station, at),
-          "daily_station_performance")
+    daily = performance.daily_station_performance(fact, dimensions.dim_date(spark), dim_station, at)
+    store(layout(daily, ["date_key"], ["station_key"]), "daily_station_performance")
     dates.write.parquet(f"{warehouse}/{RUN_DATES}/{run}")
 
 
@@ -93,7 +96,7 @@ def load_report(spark: SparkSession, warehouse: str) -> DataFrame:
         F.count_distinct("ingest_datetime").alias("loads"), F.max("ingest_datetime").alias("last_load"))
     counts = {"silver_rows": "silver_stops", "fact_rows": "fact_stops", "daily_rows": "daily_station_performance"}
     for name, table in counts.items():
-        rows = read_current(spark, warehouse, table).groupBy(F.expr(TABLE_DATES[table][0]).alias("service_date")) \
+        rows = read_current(spark, warehouse, table).groupBy(F.expr(TABLE_DATES[table]).alias("service_date")) \
             .agg(F.count(F.lit(1)).alias(name))
         report = report.join(rows, "service_date", "left")
     return report.fillna(0, list(counts))

@@ -2,27 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from railpulse.operators.services import stop_order
 from railpulse.plans.ingest import FILE_AGE
-from railpulse.streaming.stops import run_stream
+from railpulse.streaming.stops import batch_partition, run_stream
 
 c = F.col
 GRACE_MIN = 5
 #: How far reports may arrive out of order.
-DISORDER = "10 minutes"
-#: A train is forgotten this long after the last report or alert about it.
+DISORDER_MS = 10 * 60 * 1000
+#: A departure or an arrival is forgotten this long after its time.
 FORGET_MS = 3 * 24 * 3600 * 1000
 REPORT_SCHEMA = "stop_id long, service_id long, event string, delay_min int, reported_at timestamp"
-_STATE = "stops array<long>, calls array<long>, limits array<long>, raised array<boolean>, came array<long>, times array<long>"
 _ALERT = "stop_id long, service_id long, next_stop_id long, overdue_ms long, arrived_ms long"
-_CLOCK = -1
+# a departure awaits ``call`` until ``at_ms``; an arrival at ``call`` has no stop_id; the clock has neither
+_WATCHED = "call long, stop_id long, service_id long, at_ms long, raised boolean, arrived_ms long, alert boolean, keep boolean"
 
 
 def next_calls(current: DataFrame) -> DataFrame:
@@ -36,34 +32,31 @@ def next_calls(current: DataFrame) -> DataFrame:
         "stop_id", c("n.stop_id").alias("next_stop_id"), c("n.stop_arrival_time").alias("next_arrival_time"))
 
 
-def _watch(key: tuple, reports: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """One train's departures that await a call, against its arrivals and the time that has passed."""
-    if key[0] == _CLOCK:
-        return
-    held = [list(v) for v in state.get] if state.exists else [[] for _ in range(6)]
-    waiting, arrived, now = list(zip(*held[:4])), dict(zip(*held[4:])), state.getCurrentWatermarkMs()
-    for frame in reports:
-        for stop, call, at in zip(frame["left_stop"].tolist(), frame["call"].tolist(), frame["at_ms"].tolist()):
-            if stop == _CLOCK:
-                arrived[call] = min(at, arrived.get(call, at))
-            else:
-                waiting.append((stop, call, at, False))
-    found, left = [], []
-    for stop, call, limit, raised in waiting:
-        at = arrived.get(call)
-        if (at is not None and at > limit) or (at is None and limit <= now and not raised):
-            found.append((stop, key[0], call, limit, at))
-        if at is None:
-            left.append((stop, call, limit, raised or limit <= now))
-    if found:
-        yield pd.DataFrame(found, columns=["stop_id", "service_id", "next_stop_id", "overdue_ms", "arrived_ms"]).astype({"arrived_ms": "Int64"})
-    timers = [limit for _, _, limit, raised in left if not raised]
-    if state.hasTimedOut and not timers and not found:
-        state.remove()
-        return
-    columns = [list(v) for v in zip(*left)] or [[], [], [], []]
-    state.update((*columns, list(arrived), list(arrived.values())))
-    state.setTimeoutTimestamp(max(min(timers, default=now + FORGET_MS), now + 1))
+def _watch(reports: DataFrame, timetable: DataFrame, watched: DataFrame, grace_min: int) -> DataFrame:
+    """All that is watched after a batch of reports, with the alerts that it raises.
+
+    Departures meet arrivals at the call they await.  A departure that is still
+    without one is overdue once the time of all reports has passed its limit.
+    """
+    due = F.unix_millis("next_arrival_time") + (c("delay_min") + grace_min) * 60_000
+    none, no = F.lit(None).cast("long"), F.lit(False)
+    told = reports.agg((F.max(F.unix_millis("reported_at")) - DISORDER_MS).alias("now"))
+    clock = watched.where("call IS NULL").select(c("at_ms").alias("now")).union(told).agg(F.max("now")).first()[0] or 0
+    waiting = watched.where("keep AND stop_id IS NOT NULL").select("call", "stop_id", "service_id", "at_ms", "raised").union(
+        reports.where("event = 'departure'").join(timetable, "stop_id").select(
+            "next_stop_id", "stop_id", "service_id", due, no))
+    came = watched.where("keep AND stop_id IS NULL AND call IS NOT NULL").select("call", c("at_ms").alias("arrived_ms")).union(
+        reports.where("event = 'arrival'").select("stop_id", F.unix_millis("reported_at"))).groupBy("call").agg(
+        F.min("arrived_ms").alias("arrived_ms"))
+    overdue, recent = c("at_ms") <= clock, c("at_ms") > clock - FORGET_MS
+    missing = c("arrived_ms").isNull()
+    trains = waiting.join(came, "call", "left").select(
+        "call", "stop_id", "service_id", "at_ms", (c("raised") | overdue).alias("raised"), "arrived_ms",
+        F.when(missing, overdue & ~c("raised")).otherwise(c("arrived_ms") > c("at_ms")).alias("alert"),
+        (missing & recent).alias("keep")).where("alert OR keep")
+    arrivals = came.select("call", none, none, c("arrived_ms").alias("at_ms"), no, none, no, F.lit(True)).where(recent)
+    time = reports.sparkSession.range(1).select(none, none, none, F.lit(clock).cast("long"), no, none, no, F.lit(True))
+    return trains.union(arrivals).union(time)
 
 
 def stream_overdue_trains(spark: SparkSession, landing: str, timetable: DataFrame, target: str, checkpoint: str,
@@ -73,24 +66,25 @@ def stream_overdue_trains(spark: SparkSession, landing: str, timetable: DataFram
     A train is due at its scheduled arrival plus the delay it left with.
     ``landing`` receives Parquet files of reports (``REPORT_SCHEMA``); an event is
     'arrival', 'departure', or 'clock' for a message that only tells the time.
-    Alerts are raised by timers once the time of all reports has passed, so a
-    silent train is noticed too.  Running trains, timers and raised alerts are
-    state of the stream, and the file sink adds each batch once.  A late arrival
-    adds its time to the alert.
+    Alerts are raised once the time of all reports has passed, so a silent train
+    is noticed too.  What is watched is stored beside the checkpoint after each
+    batch: running trains, recent arrivals, the clock and which alerts were
+    raised.  A batch reads what the one before it left and writes its own
+    folder, so a replay changes nothing.  A late arrival adds its time to the alert.
     """
-    reports = spark.readStream.schema(REPORT_SCHEMA).option("maxFileAge", FILE_AGE).parquet(landing) \
-        .withWatermark("reported_at", DISORDER)
-    ms = F.unix_millis("reported_at")
-    due = F.unix_millis("next_arrival_time") + (c("delay_min") + grace_min) * 60_000
-    clock = F.lit(_CLOCK).cast("long")
-    left = reports.where("event = 'departure'").join(timetable, "stop_id").select(
-        c("next_stop_id").alias("call"), c("stop_id").alias("left_stop"), "service_id", due.alias("at_ms"), "reported_at")
-    came = reports.where("event != 'departure'").select(
-        F.coalesce("stop_id", clock).alias("call"), clock.alias("left_stop"), F.coalesce("service_id", clock).alias("service_id"),
-        ms.alias("at_ms"), "reported_at")
-    alerts = left.union(came).groupBy("service_id").applyInPandasWithState(
-        _watch, _ALERT, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    run_stream(alerts.writeStream.format("parquet").option("path", target).outputMode("append"), checkpoint, trigger)
+    reports = spark.readStream.schema(REPORT_SCHEMA).option("maxFileAge", FILE_AGE).parquet(landing)
+
+    def folder(batch_id: int) -> str:
+        return f"{checkpoint}/watched/batch-{batch_id}"
+
+    def raise_alerts(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        before = session.read.schema(_WATCHED).parquet(folder(batch_id - 1)) if batch_id else session.createDataFrame([], _WATCHED)
+        _watch(batch, timetable, before, grace_min).write.mode("overwrite").parquet(folder(batch_id))
+        batch_partition(session.read.schema(_WATCHED).parquet(folder(batch_id)).where("alert").select(
+            "stop_id", "service_id", c("call").alias("next_stop_id"), c("at_ms").alias("overdue_ms"), "arrived_ms"), batch_id, target)
+
+    run_stream(reports.writeStream.foreachBatch(raise_alerts), checkpoint, trigger)
     return read_alerts(spark, target)
 
 
