@@ -4,6 +4,7 @@ import datetime as dt
 import random
 from collections import defaultdict
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from railpulse.operators import percentiles, routing
@@ -83,3 +84,12 @@ def test_percentiles_have_the_right_rank(spark, odd):
 def test_percentile_job_counts_every_delay(spark, odd):
     years = reports.period_delay_percentiles(spark, odd).where("period = 'year'").agg(F.sum("n")).first()[0]
     assert years == StarSchema(spark, odd).silver_stops.where("stop_station_code IS NOT NULL AND stop_arrival_delay IS NOT NULL").count()
+
+
+def test_rounds_do_not_shuffle_the_calls(spark, sf0001):
+    stored = routing.store_calls(reports._current(spark, sf0001), F.to_timestamp("service_date"), 5)
+    along = Window.partitionBy("service_date", "service_id").orderBy("place")
+    ridden = spark.table(stored).withColumn("before", F.lag("leaves").over(along))
+    text = spark._jvm.PythonSQLUtils.explainString(ridden._jdf.queryExecution(), "formatted")
+    assert "Window" in text and "Exchange" not in text
+    assert ridden.count()
