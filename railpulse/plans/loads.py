@@ -46,7 +46,7 @@ def read_current(spark: SparkSession, warehouse: str, table: str) -> DataFrame |
             *[f"{warehouse}/{name}/{run}" for run in runs])
 
     latest = stored(RUN_DATES).groupBy(c("service_date").alias("_date")).agg(F.max("run").alias("_run"))
-    return stored(table).join(latest, (c("run") == c("_run")) & (F.expr(TABLE_DATES[table]) == c("_date")), "left_semi").drop("run")
+    return stored(table).join(F.broadcast(latest), (c("run") == c("_run")) & (F.expr(TABLE_DATES[table]) == c("_date")), "left_semi").drop("run")
 
 
 def replace_dates(spark: SparkSession, warehouse: str, stops: DataFrame, dates: DataFrame, stations: DataFrame,
@@ -81,12 +81,13 @@ def add_loads(spark: SparkSession, warehouse: str, loads: DataFrame, stations: D
     """
     current = read_current(spark, warehouse, "stops")
     if current is not None:
-        loads = loads.join(current.select("ingest_datetime").distinct(), "ingest_datetime", "left_anti")
+        # without the hint, Spark shuffles every column of the delivered rows before it sees how few the loads are
+        loads = loads.join(F.broadcast(current.select("ingest_datetime").distinct()), "ingest_datetime", "left_anti")
     if loads.isEmpty():
         return
     dates = loads.select("service_date").distinct()
     stops = loads if current is None else \
-        loads.unionByName(current.join(dates, "service_date", "left_semi"))
+        loads.unionByName(current.join(F.broadcast(dates), "service_date", "left_semi"))
     replace_dates(spark, warehouse, stops, dates, stations, at)
 
 
@@ -114,7 +115,7 @@ def withdraw_loads(spark: SparkSession, warehouse: str, stations: DataFrame, fir
     withdrawn = cal.utc_date(c("ingest_datetime")).between(F.lit(first), F.lit(last))
     dates = before.where(withdrawn).select("service_date").distinct()
     if not dates.isEmpty():
-        remaining = before.where(~withdrawn).join(dates, "service_date", "left_semi")
+        remaining = before.where(~withdrawn).join(F.broadcast(dates), "service_date", "left_semi")
         replace_dates(spark, warehouse, remaining, dates, stations, at)
 
     # the rows of finished runs are never changed, so the former state can still be read

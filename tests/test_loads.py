@@ -45,6 +45,20 @@ def test_loads_arrive_in_runs_and_a_period_is_withdrawn(spark, odd):
     assert loads.withdraw_loads(spark, warehouse, star.stations, FIRST, LAST).isEmpty()
 
 
+def test_new_loads_are_found_without_shuffling_the_stops(spark, sf0001, monkeypatch):
+    star, warehouse, rebuilt = StarSchema(spark, sf0001), scratch_path(spark, "large-tables"), []
+    early = star.train_stops.where("ingest_datetime < '2025-09-01'")
+    loads.add_loads(spark, warehouse, early, star.stations)
+    monkeypatch.setattr(loads, "replace_dates", lambda spark, warehouse, stops, *rest: rebuilt.append(stops))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # plans joins as for tables above the limit
+    try:
+        loads.add_loads(spark, warehouse, star.train_stops, star.stations)
+        plan = rebuilt[0]._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def _files(warehouse):
     return {path: os.stat(path).st_mtime_ns for path in glob.glob(f"{warehouse.replace('file:', '')}/*/run=*/*")}
 
