@@ -13,6 +13,7 @@ import base64
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -30,7 +31,7 @@ MULTI_RANKS = "byte_bpe_multi_50k.tiktoken"
 #: Bytes of text that are encoded at a time, which bounds a worker's memory.
 SLICE_BYTES = 2 << 20
 #: Distinct pre-tokens whose ids a worker remembers before it starts afresh.
-MEMORY = 200_000
+MEMORY = 400_000
 LETTER, NUMBER, OTHER, SPACE = range(4)
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 WHITE_SPACE = "\t\n\v\f\r \x85\xa0  -     　"
@@ -102,19 +103,33 @@ def pre_tokens(data: bytes, ends: np.ndarray) -> tuple[pa.DictionaryArray, np.nd
     return words.dictionary_encode(), np.searchsorted(cuts, ends)
 
 
+class WordIds(dict):
+    """Numbers of the pre-tokens seen so far; their ids lie end to end in ``ids``."""
+
+    def __init__(self, model: BPE):
+        super().__init__()
+        self.model, self.characters = model, "".join(byte_characters())
+        self.ids, self.ends = array("i"), array("i", [0])
+
+    def __missing__(self, word: bytes) -> int:
+        self.ids.extend([t.id for t in self.model.tokenize(word.decode("latin-1").translate(self.characters))])
+        self.ends.append(len(self.ids))
+        number = self[word] = len(self)
+        return number
+
+
 class Codec:
     """Encodes and decodes with one byte-level BPE vocabulary."""
 
     def __init__(self, vocabulary: dict[str, int], merges: list[tuple[str, str]]):
         self.model = BPE(vocab=vocabulary, merges=merges, cache_capacity=0)
-        self.characters = byte_characters()
-        code = {c: b for b, c in enumerate(self.characters)}
+        code = {c: b for b, c in enumerate(byte_characters())}
         table = [b""] * (max(vocabulary.values()) + 1)
         for token, number in vocabulary.items():
             if all(c in code for c in token):
                 table[number] = bytes(code[c] for c in token)
         self.bytes_of = pa.array(table, pa.binary())
-        self.known: dict[bytes, list[int]] = {}
+        self.known = WordIds(self.model)
 
     @classmethod
     def from_ranks(cls, ranks: dict[bytes, int]) -> Codec:
@@ -126,19 +141,15 @@ class Codec:
                   for cut in range(1, len(token)) if token[:cut] in ranks and token[cut:] in ranks]
         return cls({text[token]: rank for token, rank in ranks.items()}, merges)
 
-    def _ids(self, word: bytes) -> list[int]:
-        found = self.known.get(word)
-        if found is None:
-            if len(self.known) >= MEMORY:
-                self.known.clear()
-            found = [t.id for t in self.model.tokenize("".join([self.characters[b] for b in word]))]
-            self.known[word] = found
-        return found
-
     def encode(self, data: bytes, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of texts laid end to end in ``data``, and where each text's ids end."""
         words, stops = pre_tokens(data, ends)
-        ids = pa.array([self._ids(w) for w in words.dictionary.to_pylist()], pa.list_(pa.int32())).take(words.indices)
+        if len(self.known) >= MEMORY:
+            self.known = WordIds(self.model)
+        distinct = words.dictionary.to_pylist()
+        numbers = np.fromiter(map(self.known.__getitem__, distinct), np.int32, len(distinct))
+        known = pa.ListArray.from_arrays(*(pa.array(np.array(x, np.int32)) for x in (self.known.ends, self.known.ids)))
+        ids = known.take(pa.array(numbers[words.indices.to_numpy()]))
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[stops].astype(np.int64)
 
     def decode(self, ids: np.ndarray) -> tuple[bytes, np.ndarray]:

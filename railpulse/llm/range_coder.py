@@ -1,17 +1,17 @@
 """Context-mixing range coder for token ids, run over many blocks in step.
 
-A block of ids is coded on its own: models start afresh and a checksum closes
-it.  Ids are numbered by their first occurrence in the block, and three models
-predict the next number: what followed the last two, what followed the last
-one, and how often each number has occurred.  First comes the choice of the
-model: its chances adapt in two tables, one by how often the guesses were right
-lately and one by the last two choices, mixed by weights that follow the better
-table.  The third model then codes the number by its share of all ids so far.
-An id that is new to its block is coded by its count of binary digits, whose
-chances adapt too; the digits themselves follow the code of the block.
+Three models predict the next id of a block: what followed the last two ids,
+what followed the last one, and how often each id was needed when neither guess
+was right.  First comes the choice of the model.  Its chances mix what holds for
+blocks whose guesses were as often right lately with what holds for blocks with
+the same last choices.  The third model then codes the id by its share.  An id
+that is new to it is marked as new and stored plainly after the block's code.
 
 All blocks of a batch advance together, one id at a time, so that each step is
-a few array operations.
+a few array operations.  They teach the same models, so what one block has seen
+helps all others, and they are decoded together.  The coder is the range variant
+of asymmetric numeral systems: ids are coded from last to first and come back
+from first to last.
 """
 
 from __future__ import annotations
@@ -20,154 +20,160 @@ import zlib
 
 import numpy as np
 
-GROUP = 64
-BLOCK_IDS = GROUP * GROUP // 2
+BLOCK_IDS = 2048
+#: Blocks that share their models.
+BATCH = 4096
 #: The largest id has this many binary digits.
 ID_BITS = 32
-CHOICES = 4
-SEEN, NEW = 2, 3
-TOTAL_BITS = 11
-RATE = 4
-#: Chances of digit counts are summed anew after this many ids.
-REFRESH = 32
-DIGIT_GAIN = 8
-HEADER = np.dtype([("size", "<u4"), ("checksum", "<u4"), ("first", "<u4"), ("words", "<u4")])
-TOP, BOTTOM = np.uint64(1 << 48), np.uint64(1 << 32)
+FIRST, SECOND, SHARE = range(3)
+TOTAL_BITS = 12
+#: The least share of a choice.
+LEAST = 4
+#: Contexts of a choice: both guesses' records and whether they agree, and the last three choices.
+RECORDS, PASTS = 32, 64
+#: How many choices a pair of contexts must have seen to count as much as both contexts by themselves.
+TRUST = 16
+#: Places for what followed a context.
+MOST_SLOTS = 1 << 18
+#: Ids that the third model knows at most, and the binary digits of its total.
+MOST_KNOWN, SHARE_BITS = 1 << 18, 20
+#: Below this, ids are found by a table instead of a search.
+TABLE_IDS = 1 << 22
+HEADER = np.dtype([("size", "<u4"), ("checksum", "<u4"), ("state", "<u8"), ("words", "<u4"), ("fresh", "<u4")])
 U = np.uint64
-
-#: For each choice (row), where the shares of a table that always saw it begin; no share becomes 0.
-TARGETS = np.array([[0] + [place + ((1 << TOTAL_BITS) - 2 * CHOICES if place > choice else CHOICES)
-                           for place in range(1, CHOICES)] for choice in range(CHOICES)], np.int16)
-EVEN = (np.arange(CHOICES) * (1 << TOTAL_BITS) // CHOICES).astype(np.int16)
-#: Slots of a block in the tables of choices: 16 recent records of right guesses, then 16 pairs of choices.
-RECORDS = 16
-#: Row n marks the places above, or below, n.
-ABOVE = (np.arange(GROUP) > np.arange(GROUP)[:, None]).astype(np.int16)
-BELOW = np.ascontiguousarray(ABOVE.T)
-#: Row n marks the last n - 1 of 32 binary places: the digits after the leading 1.
-AFTER_FIRST = np.arange(ID_BITS) > ID_BITS - np.arange(ID_BITS + 1)[:, None]
+#: Every block's state before its last id is coded; less than this takes in another word.
+START = U(1 << 32)
+#: What a right guess (last four) or a wrong one adds to its record of 0 to 3.
+CHANGE = np.array([0, -1, -1, -1, 1, 1, 1, 0])
 
 
 class Models:
-    """The adaptive models of many blocks; ``known`` counts the ids numbered so far.
+    """The adaptive models that the blocks of a batch share.
 
-    A slot of ``follow`` holds the number that came last after a context, and
-    in its lowest two bits how often in a row that number was right.
+    A slot of ``follow`` holds the id expected after a context, and in its
+    lowest two bits how well that id has done.
     """
 
-    def __init__(self, blocks: int):
-        self.lane = np.arange(blocks)
-        self.follow = np.zeros(2 * blocks * BLOCK_IDS, np.int16)
-        self.slots = np.stack([self.lane, self.lane + blocks]) * BLOCK_IDS
-        self.at = self.slots.copy()
-        self.last = np.zeros(blocks, np.int64)
-        # the four 16-bit bounds of a table's row lie in one 64-bit number
-        self.tables = np.full(2 * blocks * RECORDS, EVEN.view(np.int64)[0])
-        self.rows = np.stack([self.lane, self.lane + blocks]) * RECORDS
-        self.row = self.rows.copy()
-        self.past = np.zeros(blocks, np.int64)
-        self.weight = np.full((blocks, 1), 8, np.int16)
-        self.bounds = np.zeros(blocks * CHOICES + 1, np.int16)
-        self.known = np.ones(blocks, np.int64)
-        self.counts = np.zeros((blocks * GROUP, GROUP), np.int16)
-        self.groups = np.zeros((blocks, GROUP), np.int16)
-        self.digits = np.ones((blocks, ID_BITS + 1), np.int64)
-        self.digit_bounds = np.zeros((blocks, ID_BITS + 2), np.int64)
-        self.step = 0
+    def __init__(self, blocks: int, largest: int = TABLE_IDS):
+        self.slots = min(MOST_SLOTS, 1 << (blocks * BLOCK_IDS).bit_length())
+        self.follow = np.zeros(2 * self.slots, np.int64)
+        self.at = np.zeros((2, blocks), np.int64)
+        self.at[1] = self.slots
+        self.last, self.past = np.zeros((2, blocks), np.int64)
+        self.seen = np.zeros((RECORDS, PASTS, 4), np.int64)
+        self.ids, self.counts = np.zeros((2, 0), np.int64)
+        self.table = np.zeros(largest + 1, np.int32) if largest < TABLE_IDS else None
+        self.choices: list[np.ndarray] = []
+        self.needed: list[np.ndarray] = []
+        self.step = self.due = 0
+
+    def learn(self) -> None:
+        """Bring the chances of choices and the shares of ids up to date."""
+        if self.step:
+            self.seen += np.bincount(np.concatenate(self.choices), minlength=self.seen.size).reshape(self.seen.shape)
+        seen = self.seen[..., :SHARE + 1]
+        alone = [(n + 1) / (n + 1).sum(axis=2, keepdims=True) for n in (seen.sum(axis=1, keepdims=True), seen.sum(axis=0, keepdims=True))]
+        mixed = (seen + TRUST * (alone[0] + alone[1]) / 2) / (seen.sum(axis=2, keepdims=True) + TRUST)
+        bounds = np.zeros(self.seen.shape, np.int64)
+        bounds[..., 1:] = np.cumsum(LEAST + (mixed * ((1 << TOTAL_BITS) - 4 * LEAST)).astype(np.int64), axis=2)
+        bounds[..., -1] = 1 << TOTAL_BITS
+        self.bounds = bounds.ravel().astype(U)
+
+        needed = np.concatenate([self.ids[:0], *self.needed])
+        found, counts = np.unique(needed, return_counts=True)
+        at = np.searchsorted(self.ids, found)
+        new = np.append(self.ids, -1)[at] != found
+        self.counts[at[~new]] += counts[~new]
+        fresh = int(counts[new].sum())
+        self.ids, self.counts = np.insert(self.ids, at[new], found[new]), np.insert(self.counts, at[new], counts[new])
+        if len(self.ids) > MOST_KNOWN:
+            kept = np.sort(np.argsort(-self.counts, kind="stable")[:MOST_KNOWN])
+            self.ids, self.counts = self.ids[kept], self.counts[kept]
+        # the first share is that of new ids
+        weights = np.append(max(1, int(self.counts.sum()) * fresh // max(1, len(needed))), self.counts)
+        self.bits = min(SHARE_BITS, max(int(weights.sum()), 4 * len(weights)).bit_length())
+        shares = 1 + weights * ((1 << self.bits) - len(weights)) // weights.sum()
+        shares[0] += (1 << self.bits) - shares.sum()
+        self.places = np.repeat(np.arange(len(shares), dtype=np.int32), shares)
+        self.shares, self.starts = shares.astype(U), (np.cumsum(shares) - shares).astype(U)
+        if self.table is not None:
+            self.table[:] = 0
+            self.table[self.ids] = np.arange(1, len(shares))
+        self.choices, self.needed = [], []
+        self.due = self.step + max(1, self.step // 4)
 
     def predict(self) -> np.ndarray:
-        """Guessed numbers; sets the bounds of the choices."""
-        if self.step % REFRESH == 0:
-            np.cumsum(self.digits, axis=1, out=self.digit_bounds[:, 1:])
-        held = self.follow.take(self.at)
-        self.guess, self.sure = held >> 2, held & 3
-        np.add(self.rows[0], self.sure[0] * 4 + self.sure[1], out=self.row[0])
-        np.add(self.rows[1], self.past, out=self.row[1])
-        self.held = self.tables.take(self.row).view(np.int16).reshape(2, -1, CHOICES)
-        luck, past = self.held
-        self.bounds[:-1].reshape(-1, CHOICES)[:] = past + ((luck - past) * self.weight >> 4)
+        """Both guesses of every block; finds the contexts of the choices."""
+        if self.step == self.due:
+            self.learn()
+        self.held = self.follow.take(self.at)
+        self.guess, self.sure = self.held >> 2, self.held & 3
+        record = (self.sure[0] << 2) + self.sure[1] + ((self.guess[0] == self.guess[1]) << 4)
+        self.context = ((record << 6) + self.past) << 2
         return self.guess
 
-    def chosen(self, choice: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Start and share of each block's choice."""
-        at = self.lane * CHOICES + choice
-        start = self.bounds.take(at)
-        # after a block's last bound comes the 0 of the next block, which stands for the total
-        share = (self.bounds.take(at + 1) - start) & ((1 << TOTAL_BITS) - 1)
-        return start.astype(U), share.astype(U)
-
-    def seen_share(self, rows: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Start and share of known numbers among the ids so far."""
-        group, place = number // GROUP, number % GROUP
-        counts = self.counts.take(rows * GROUP + group, axis=0)
-        before = np.einsum("ij,ij->i", counts, BELOW.take(place, axis=0))
-        return (self.groups[rows, group] + before).astype(U), counts[np.arange(len(rows)), place].astype(U)
-
-    def find_seen(self, rows: np.ndarray, place: np.ndarray) -> np.ndarray:
-        """The numbers in whose share the places lie."""
-        group = _count_up_to(self.groups.take(rows, axis=0), place)
-        counts = self.counts.take(rows * GROUP + group, axis=0)
-        before = np.cumsum(counts, axis=1, dtype=np.int16) - counts
-        return group * GROUP + _count_up_to(before, place.astype(np.int64) - self.groups[rows, group])
-
-    def digit_share(self, rows: np.ndarray, digits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Start and share of the digit counts of new ids."""
-        start = self.digit_bounds[rows, digits]
-        share = self.digit_bounds[rows, digits + 1] - start
-        self.digits[rows, digits] += DIGIT_GAIN
-        return start.astype(U), share.astype(U)
-
-    def update(self, choice: np.ndarray, number: np.ndarray) -> None:
-        change = TARGETS.take(choice, axis=0) - self.held
-        # the better table is the one whose bounds lie nearer to the choice
-        far = np.abs(change[1]) - np.abs(change[0])
-        far = (far[:, 1] + far[:, 2] + far[:, 3])[:, None]
-        self.weight = np.minimum(np.maximum(self.weight + np.sign(far), 1), 15)
-        self.tables[self.row] = (self.held + (change >> RATE)).view(np.int64)[..., 0]
-        self.past = (self.past * 4 + choice) & (RECORDS - 1)
-        self.follow[self.at] = number << 2 | (self.guess == number) * np.minimum(self.sure + 1, 3)
-        np.add(self.slots[0], (self.last * 1657 + number * 31) & (BLOCK_IDS - 1), out=self.at[0])
-        np.add(self.slots[1], number, out=self.at[1])
-        self.last = number
-        self.known += choice == NEW
-        self.counts.ravel()[self.lane * (GROUP * GROUP) + number] += 1
-        self.groups += ABOVE.take(number // GROUP, axis=0)
+    def place_of(self, ids: np.ndarray) -> np.ndarray:
+        """Places of ids among the shares; 0 for new ones."""
+        if self.table is not None:
+            return self.table.take(ids)
+        at = np.searchsorted(self.ids, ids)
+        return np.where(np.append(self.ids, -1)[at] == ids, at + 1, 0)
+
+    def update(self, choice: np.ndarray, ids: np.ndarray, needed: np.ndarray) -> None:
+        """Learn from every block's next id; ``needed`` are those that neither guess gave."""
+        self.needed.append(needed)
+        self.choices.append(self.context + choice)
+        right = self.guess == ids
+        # a wrong guess loses trust first and its slot after that
+        self.follow[self.at] = np.where(right | (self.sure > 0), self.held + CHANGE.take((right << 2) + self.sure), ids << 2)
+        self.past = ((self.past << 2) + choice) & (PASTS - 1)
+        self.at[0] = (self.last * 0x9E3779B1 + ids * 0x85EBCA6B >> 15) & (self.slots - 1)
+        self.at[1] = self.slots + (ids & (self.slots - 1))
+        self.last = ids
         self.step += 1
 
 
-def _count_up_to(bounds: np.ndarray, place: np.ndarray) -> np.ndarray:
-    """Index of the last of 64 rising bounds that is not above each place."""
-    flags = bounds <= place.astype(np.int16)[:, None]
-    return np.maximum(np.bitwise_count(flags.view(U)).sum(axis=1, dtype=np.int64) - 1, 0)
-
-
-def _digits(ids: np.ndarray) -> np.ndarray:
-    """Number of binary digits; 0 for id 0."""
-    return np.frexp(ids.astype(np.float64))[1]
-
-
-def _number(blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each id's number by first occurrence in its block (row), and where an id is new."""
-    order = blocks * BLOCK_IDS + np.arange(BLOCK_IDS)
-    order.sort(axis=1)
-    place = order & (BLOCK_IDS - 1)
-    start = np.ones(blocks.shape, bool)
-    start[:, 1:] = order[:, 1:] // BLOCK_IDS != order[:, :-1] // BLOCK_IDS
-    first = np.take_along_axis(place, np.maximum.accumulate(np.where(start, np.arange(BLOCK_IDS), 0), axis=1), axis=1)
-    new = np.zeros(blocks.shape, bool)
-    np.put_along_axis(new, place, start, axis=1)
-    numbers = np.empty_like(blocks)
-    np.put_along_axis(numbers, place, np.take_along_axis(np.cumsum(new, axis=1) - 1, first, axis=1), axis=1)
-    return numbers, new
-
-
-def _settle(low: np.ndarray, width: np.ndarray) -> np.ndarray:
-    """Blocks whose leading 16 bits can leave the coder; narrows those that have run out of width."""
-    settled = (low ^ (low + width)) < TOP
-    short = ~settled & (width < BOTTOM)
-    if short.any():
-        width[short] = (~low[short] + U(1)) & (BOTTOM - U(1))
-    return np.flatnonzero(settled | short)
+def _encode(blocks: np.ndarray, sizes: np.ndarray) -> list[bytes]:
+    count, steps = len(blocks), int(sizes.max())
+    models, new, coded = Models(count, int(blocks.max())), np.zeros((steps, count), bool), []
+    for step, ids in enumerate(np.ascontiguousarray(blocks.T[:steps])):
+        guess = models.predict()
+        choice = np.where(guess[0] == ids, FIRST, np.where(guess[1] == ids, SECOND, SHARE))
+        at = models.context + choice
+        start = models.bounds.take(at)
+        rows = np.flatnonzero(choice == SHARE)
+        needed = ids[rows]
+        place = models.place_of(needed)
+        new[step, rows] = place == 0
+        coded.append((start.astype(np.uint16), (models.bounds.take(at + 1) - start).astype(np.uint16), rows.astype(np.int32),
+                      models.starts.take(place).astype(np.uint32), models.shares.take(place).astype(np.uint32), U(models.bits)))
+        models.update(choice, ids, needed)
+
+    state = np.full(count, START)
+    words, written = np.zeros((steps, count), "<u4"), np.zeros(count, np.int64)
+    while coded:
+        start, share, rows, place, part, bits = coded.pop()
+        share, part = share.astype(U), part.astype(U)
+        most = share << U(52)
+        most[rows] = share[rows] * part << U(52) - bits
+        out = np.flatnonzero(state >= most)
+        words[written[out], out] = state[out] & U(0xFFFFFFFF)
+        written[out] += 1
+        state[out] >>= U(32)
+        held = state[rows]
+        whole = held // part
+        state[rows] = (whole << bits) + (held - whole * part) + place
+        whole = state // share
+        state = (whole << U(TOTAL_BITS)) + (state - whole * share) + start
+    words, new = np.ascontiguousarray(words.T), np.ascontiguousarray(new.T)
+    result = []
+    for n, size in enumerate(sizes.tolist()):
+        fresh = blocks[n, :steps][new[n]].astype("<u4")
+        wide = bool((fresh >> 16).any())
+        plain = fresh.tobytes() if wide else fresh.astype("<u2").tobytes()
+        head = np.array((size, zlib.crc32(blocks[n, :size].astype("<u4").tobytes()), state[n], written[n], len(plain) << 1 | wide), HEADER)
+        result.append(head.tobytes() + words[n, :written[n]][::-1].tobytes() + plain)
+    return result
 
 
 def encode_blocks(ids: np.ndarray) -> list[bytes]:
@@ -179,121 +185,64 @@ def encode_blocks(ids: np.ndarray) -> list[bytes]:
         raise ValueError("token ids must lie between 0 and 2**32 - 1")
     sizes = np.full(count, BLOCK_IDS)
     sizes[-1] = len(ids) - BLOCK_IDS * (count - 1)
+    # the last block is filled up with its first id
     blocks = np.full((count, BLOCK_IDS), ids[BLOCK_IDS * (count - 1)], np.int64)
     blocks.ravel()[:len(ids)] = ids
-    numbers, new, digits = np.empty(blocks.shape, np.int16), np.empty(blocks.shape, bool), np.empty(blocks.shape, np.int8)
-    for n in range(0, count, GROUP):
-        part = slice(n, n + GROUP)
-        numbers[part], new[part] = _number(blocks[part])
-        digits[part] = _digits(blocks[part])
-    models, lane = Models(count), np.arange(count)
-    low, width = np.zeros(count, U), np.full(count, (1 << 64) - 1, U)
-    words, written = np.zeros((count, BLOCK_IDS * 3 + 8), ">u2"), np.zeros(count, np.int64)
-    new[:, 0] = False
-    for step, (number, fresh, size) in enumerate(zip(*(np.ascontiguousarray(x.T) for x in (numbers, new, digits)))):
-        number, guess = number.astype(np.int64), models.predict()
-        choice = np.where(guess[0] == number, 0, np.where(guess[1] == number, 1, np.where(fresh, NEW, SEEN)))
-        start, share = models.chosen(choice)
-        width >>= U(TOTAL_BITS)
-        low += width * start
-        width *= share
-        rows = np.flatnonzero(choice == SEEN)
-        if len(rows):
-            start, share = models.seen_share(rows, number[rows])
-            part = width[rows] // U(step)
-            low[rows] += part * start
-            width[rows] = part * share
-        rows = np.flatnonzero(choice == NEW)
-        if len(rows):
-            part = width[rows] // models.digit_bounds[rows, -1].astype(U)
-            start, share = models.digit_share(rows, size[rows])
-            low[rows] += part * start
-            width[rows] = part * share
-        models.update(choice, number)
-        while len(out := _settle(low, width)):
-            words[out, written[out]] = low[out] >> U(48)
-            written[out] += 1
-            low[out] <<= U(16)
-            width[out] <<= U(16)
-    for _ in range(4):
-        words[lane, written] = low >> U(48)
-        written += 1
-        low <<= U(16)
-    result = []
-    for n, size in enumerate(sizes.tolist()):
-        fresh = blocks[n, new[n]]
-        places = np.unpackbits(fresh.astype(">u4").view(np.uint8).reshape(-1, 4), axis=1)
-        head = np.array((size, zlib.crc32(blocks[n, :size].astype("<u4").tobytes()), blocks[n, 0], written[n]), HEADER)
-        result.append(head.tobytes() + words[n, :written[n]].tobytes()
-                      + np.packbits(places[AFTER_FIRST[digits[n, new[n]]]]).tobytes())
-    return result
+    return [block for n in range(0, count, BATCH) for block in _encode(blocks[n:n + BATCH], sizes[n:n + BATCH])]
+
+
+def _decode(blocks: list[bytes]) -> np.ndarray:
+    damaged = ValueError("a block of token ids is damaged")
+    if min(map(len, blocks)) < HEADER.itemsize:
+        raise damaged
+    count, heads = len(blocks), np.array([np.frombuffer(b, HEADER, 1)[0] for b in blocks])
+    sizes, lengths, fresh = (heads[c].astype(np.int64) for c in ("size", "words", "fresh"))
+    ends = HEADER.itemsize + 4 * lengths
+    if max(sizes.max(), lengths.max()) > BLOCK_IDS or (ends + (fresh >> 1) != [len(b) for b in blocks]).any():
+        raise damaged
+    codes, plain = np.zeros((count, int(lengths.max()) + 1), U), np.zeros((count, BLOCK_IDS), np.int64)
+    for n, (block, end) in enumerate(zip(blocks, ends.tolist())):
+        codes[n, :lengths[n]] = np.frombuffer(block, "<u4", lengths[n], HEADER.itemsize)
+        kind = np.dtype("<u4" if fresh[n] & 1 else "<u2")
+        ids = np.frombuffer(block, kind, min(BLOCK_IDS, (len(block) - end) // kind.itemsize), end)
+        plain[n, :len(ids)] = ids
+    codes = np.ascontiguousarray(codes.T)
+    models, state = Models(count), heads["state"].astype(U)
+    read, taken = np.zeros((2, count), np.int64)
+    found = np.zeros((int(sizes.max()), count), np.int64)
+    for step in range(len(found)):
+        guess, context = models.predict(), models.context
+        place = state & U((1 << TOTAL_BITS) - 1)
+        choice = (models.bounds.take(context + 1) <= place).astype(np.int64) + (models.bounds.take(context + 2) <= place)
+        at = context + choice
+        start = models.bounds.take(at)
+        state = (models.bounds.take(at + 1) - start) * (state >> U(TOTAL_BITS)) + (place - start)
+        ids = np.where(choice == FIRST, guess[0], guess[1])
+        rows = np.flatnonzero(choice == SHARE)
+        held = state[rows]
+        place = held & U((1 << models.bits) - 1)
+        at = models.places.take(place.astype(np.int64))
+        state[rows] = models.shares.take(at) * (held >> U(models.bits)) + (place - models.starts.take(at))
+        needed = np.append(0, models.ids).take(at)
+        new = np.flatnonzero(at == 0)
+        if len(new):
+            needed[new] = plain[rows[new], taken[rows[new]]]
+            taken[rows[new]] += 1
+        ids[rows] = needed
+        found[step] = ids
+        models.update(choice, ids, needed)
+        more = np.flatnonzero(state < START)
+        state[more] = state[more] << U(32) | codes[np.minimum(read[more], len(codes) - 1), more]
+        read[more] += 1
+    found = np.ascontiguousarray(found.T)
+    if (state != START).any() or any(zlib.crc32(found[n, :size].astype("<u4").tobytes()) != heads["checksum"][n]
+                                     for n, size in enumerate(sizes.tolist())):
+        raise damaged
+    return np.concatenate([row[:size] for row, size in zip(found, sizes)])
 
 
 def decode_blocks(blocks: list[bytes]) -> np.ndarray:
-    """The ids of blocks in order; a block whose checksum does not match raises ValueError."""
+    """The ids of all blocks that were coded together, in order; damaged ones raise ValueError."""
     if not blocks:
         return np.empty(0, np.int64)
-    count, lane = len(blocks), np.arange(len(blocks))
-    heads = np.array([np.frombuffer(b, HEADER, 1)[0] for b in blocks])
-    ends = HEADER.itemsize + 2 * heads["words"].astype(np.int64)
-    if heads["size"].max() > BLOCK_IDS or (ends > [len(b) for b in blocks]).any():
-        raise ValueError("a block of token ids is damaged")
-    codes = np.zeros((count, int(heads["words"].max()) + 1), np.uint16)
-    for n, (block, words) in enumerate(zip(blocks, heads["words"].tolist())):
-        codes[n, :words] = np.frombuffer(block, ">u2", words, HEADER.itemsize)
-    models = Models(count)
-    low, width, code = np.zeros(count, U), np.full(count, (1 << 64) - 1, U), np.zeros(count, U)
-    for n in range(4):
-        code = code << U(16) | codes[:, n]
-    read = np.full(count, 4)
-    numbers, digits = np.zeros((2, int(heads["size"].max()), count), np.int16)
-    for step in range(len(numbers)):
-        guess = models.predict()
-        width >>= U(TOTAL_BITS)
-        place = np.minimum((code - low) // width, U((1 << TOTAL_BITS) - 1)).astype(np.int16)
-        bounds = models.bounds[:-1].reshape(-1, CHOICES)
-        choice = (bounds[:, 1] <= place).astype(np.int64) + (bounds[:, 2] <= place) + (bounds[:, 3] <= place)
-        start, share = models.chosen(choice)
-        low += width * start
-        width *= share
-        number = np.where(choice == 0, guess[0], np.where(choice == 1, guess[1], models.known)).astype(np.int64)
-        rows = np.flatnonzero(choice == SEEN)
-        if len(rows):
-            part = width[rows] // U(max(step, 1))
-            found = models.find_seen(rows, np.minimum((code[rows] - low[rows]) // part, U(max(step, 1) - 1)))
-            number[rows] = found
-            start, share = models.seen_share(rows, found)
-            low[rows] += part * start
-            width[rows] = part * share
-        rows = np.flatnonzero(choice == NEW)
-        if len(rows):
-            part = width[rows] // models.digit_bounds[rows, -1].astype(U)
-            place = ((code[rows] - low[rows]) // part).astype(np.int64)
-            size = np.minimum((models.digit_bounds[rows, 1:] <= place[:, None]).sum(axis=1), ID_BITS)
-            digits[step, rows] = size
-            start, share = models.digit_share(rows, size)
-            low[rows] += part * start
-            width[rows] = part * share
-            number[rows] = np.minimum(number[rows], BLOCK_IDS - 1)
-        numbers[step] = number
-        digits[step, choice != NEW] = -1
-        models.update(choice, number)
-        while len(more := _settle(low, width)):
-            code[more] = code[more] << U(16) | codes[more, np.minimum(read[more], codes.shape[1] - 1)]
-            read[more] += 1
-            low[more] <<= U(16)
-            width[more] <<= U(16)
-    result = []
-    for n, (block, end) in enumerate(zip(blocks, ends.tolist())):
-        size = int(heads["size"][n])
-        fresh = digits[:, n][digits[:, n] >= 0]
-        places, after = np.zeros((len(fresh), ID_BITS), np.uint8), AFTER_FIRST[fresh]
-        places[after] = np.unpackbits(np.frombuffer(block, np.uint8, offset=end), count=int(after.sum()))
-        leading = np.flatnonzero(fresh)
-        places[leading, ID_BITS - fresh[leading]] = 1
-        ids = np.append(heads["first"][n], np.packbits(places, axis=1).view(">u4").ravel()).astype("<u4")
-        ids = ids.take(numbers[:size, n], mode="clip")
-        if zlib.crc32(ids.tobytes()) != heads["checksum"][n]:
-            raise ValueError("a block of token ids is damaged")
-        result.append(ids)
-    return np.concatenate(result).astype(np.int64)
+    return np.concatenate([_decode(blocks[n:n + BATCH]) for n in range(0, len(blocks), BATCH)])

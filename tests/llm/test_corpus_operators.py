@@ -54,6 +54,15 @@ def test_range_coder_beats_plain_compression():
         range_coder.encode_blocks(np.array([2**32]))
 
 
+def test_blocks_share_what_they_have_learned():
+    # made-up ids: every block repeats the same rare ones, each at another place
+    ids = np.random.default_rng(8).integers(0, 50000, range_coder.BLOCK_IDS)
+    repeated = np.concatenate([np.roll(ids, 16 * n) for n in range(64)])
+    blocks = range_coder.encode_blocks(repeated)
+    assert (range_coder.decode_blocks(blocks) == repeated).all()
+    assert sum(map(len, blocks)) < 16 * len(range_coder.encode_blocks(ids)[0])
+
+
 def test_token_files_of_an_empty_table(spark, no_documents):
     path = scratch_path(spark, "token-files-empty")
     token_files.write_token_files(no_documents, path, byte_bpe.read_vocabulary(token_files.VOCABULARY))
